@@ -47,18 +47,21 @@ def match_direct(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
     return direct_pairs(workpacks, kept)
 
 
-def interval_pairs(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
+def interval_pairs(workpacks: DataFrame, kept: DataFrame, exclude_booked: bool = True) -> DataFrame:
     """Candidate pairs of unkeyed kept lines and visits without a direct match.
 
     Same station exactly and start_date <= del_date <= end_date.  Carries the
     line values the totals need and the pair's tier:
     1 same registration, 2 receiver names the registration, 3 otherwise.
+    With ``exclude_booked`` false, visits with a direct match are paired too
+    (a stream cannot know yet whether a keyed line will still arrive).
     """
-    booked = kept.filter(F.col("wpno_i").isNotNull()).select("wpno_i").distinct()
-    visits = (workpacks
-              .filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-                      & (F.col("end_date") >= F.col("start_date")))
-              .join(booked, "wpno_i", "left_anti")
+    visits = workpacks.filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+                              & (F.col("end_date") >= F.col("start_date")))
+    if exclude_booked:
+        booked = kept.filter(F.col("wpno_i").isNotNull()).select("wpno_i").distinct()
+        visits = visits.join(booked, "wpno_i", "left_anti")
+    visits = (visits
               .select("wpno_i", "station", "start_date", "end_date",
                       F.col("ac_registr").alias("visit_ac_registr"),
                       F.explode(F.sequence(_day_bin(F.col("start_date")),
@@ -98,7 +101,8 @@ def match_narrow(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
             .select("wpno_i", "movement_id", F.col("match_tier").cast("int")))
 
 
-def _station_partials(pairs: DataFrame, keys: list[str]) -> DataFrame:
+def station_partials(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Mergeable totals per key and station: counts, sums, first and last date."""
     cat = F.col("material_category")
     return (pairs.groupBy(*keys, "station").agg(
         F.count(F.lit(1)).alias("n"),
@@ -124,16 +128,30 @@ def _tier_totals(partials: DataFrame, keys: list[str]) -> DataFrame:
         .alias("mode_station"))
 
 
+def tier_contributions(workpacks: DataFrame, kept: DataFrame, exclude_booked: bool = True) -> DataFrame:
+    """Every attributed (visit, tier, line): tier 0 direct, 1-3 by interval."""
+    cols = ["wpno_i", "tier", "qty", "average_price", "del_date", "station", "material_category"]
+    direct = direct_pairs(workpacks, kept).withColumn("tier", F.lit(0)).select(*cols)
+    narrow = (interval_pairs(workpacks, kept, exclude_booked)
+              .withColumnRenamed("pair_tier", "tier").select(*cols))
+    return direct.unionByName(narrow)
+
+
 def matched_consumption(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
     """Consumption totals of each visit with at least one attributed line."""
-    direct = _tier_totals(
-        _station_partials(direct_pairs(workpacks, kept).withColumn("tier", F.lit(0)),
-                          ["wpno_i", "tier"]), ["wpno_i", "tier"])
-    narrow = _tier_totals(
-        _station_partials(interval_pairs(workpacks, kept).withColumnRenamed("pair_tier", "tier"),
-                          ["wpno_i", "tier"]), ["wpno_i", "tier"])
-    value_cols = [c for c in direct.columns if c not in ("wpno_i", "tier")]
-    best = (direct.unionByName(narrow)
+    partials = station_partials(tier_contributions(workpacks, kept), ["wpno_i", "tier"])
+    return totals_from_partials(partials)
+
+
+def totals_from_partials(partials: DataFrame) -> DataFrame:
+    """Per-visit totals of the lowest tier, from (visit, tier, station) partials.
+
+    Tier 0 (direct) beats any interval tier, and among interval tiers the
+    lowest present wins, which is the tier the narrowing keeps.
+    """
+    totals = _tier_totals(partials, ["wpno_i", "tier"])
+    value_cols = [c for c in totals.columns if c not in ("wpno_i", "tier")]
+    best = (totals
             .groupBy("wpno_i")
             .agg(F.min_by(F.struct("tier", *value_cols), F.col("tier")).alias("t"))
             .select("wpno_i", "t.*"))
