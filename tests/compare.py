@@ -1,6 +1,7 @@
 """Compare a Spark result with a DuckDB reference statement."""
 
 import decimal
+import os
 import math
 
 import duckdb
@@ -13,7 +14,12 @@ TABLES = ["workpacks", "utilization", "consumption", "planned_material",
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for table in TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
+        path = f"{data_dir}/{table}.parquet"
+        if not os.path.exists(path):
+            continue
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
