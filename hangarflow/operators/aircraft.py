@@ -139,3 +139,84 @@ def top_parts_by_type(workpacks: DataFrame, kept: DataFrame, k: int = 10) -> Dat
         F.sum("consumed_qty").cast("decimal(28,3)").alias("total_qty"),
         F.coalesce(F.sum("consumed_cost"), F.lit(0)).cast("decimal(28,2)").alias("total_cost"))
     return top_k(groups, ["ac_typ"], [F.desc("frequency"), F.asc("partno"), F.asc("ata_chapter")], k)
+
+
+def _sql():
+    from hangarflow.operators.master import with_checks
+    from hangarflow.sources.tables import KEPT_LINES_SQL
+
+    means = """avg(aircraft_hours) AS avg_hours, avg(aircraft_cycles) AS avg_cycles,
+       avg(consumed_cost::DOUBLE) AS avg_cost, avg(consumed_parts_count::DOUBLE) AS avg_parts,
+       avg(duration_days) AS avg_duration, avg(planning_accuracy) AS avg_accuracy"""
+    rows = """
+, r AS (SELECT ac_typ, aircraft_hours AS h, aircraft_cycles AS c, consumed_parts_count::DOUBLE AS y
+        FROM checks WHERE ac_typ IS NOT NULL AND aircraft_hours IS NOT NULL
+          AND consumed_parts_count IS NOT NULL),
+ty AS (SELECT ac_typ FROM r GROUP BY ac_typ HAVING count(*) >= 6)"""
+
+    def pearson(x, y):
+        return (f"CASE WHEN stddev_samp({x}) > 0 AND stddev_samp({y}) > 0 "
+                f"THEN covar_samp({x}, {y}) / (stddev_samp({x}) * stddev_samp({y})) END")
+
+    def strength(r):
+        return (f"CASE WHEN abs({r}) > 0.5 THEN 'Strong' WHEN abs({r}) > 0.3 THEN 'Moderate' "
+                f"ELSE 'Weak' END")
+
+    issued = f"""
+SELECT movement_id, wpno_i, partno, abs(qty) AS consumed_qty, average_price AS consumed_cost,
+       del_date, station, ata_chapter, material_category
+FROM ({KEPT_LINES_SQL}) WHERE qty < 0"""
+    by_type = f"""
+WITH l AS (SELECT i.*, w.ac_typ FROM ({issued}) i
+           JOIN workpacks w ON w.wpno_i = i.wpno_i AND w.is_c_check = 1 AND w.ac_typ IS NOT NULL)"""
+    return {
+        "aircraft_type_summary": with_checks(f"""
+SELECT ac_typ, count(*) AS checks, count(consumed_parts_count) AS with_consumption,
+       count(consumed_parts_count) * 100.0 / count(*) AS with_consumption_pct, {means}
+FROM checks WHERE ac_typ IS NOT NULL GROUP BY ac_typ"""),
+        "aircraft_type_comparison": with_checks(f"""
+, s AS (SELECT ac_typ, count(*) AS checks, {means} FROM checks WHERE ac_typ IS NOT NULL GROUP BY ac_typ)
+SELECT *, CAST(row_number() OVER (ORDER BY checks DESC, ac_typ) AS INTEGER) AS rank FROM s"""),
+        "utilization_correlation": with_checks(rows + f"""
+, s AS (SELECT ac_typ, count(*) AS n_rows, {pearson('h', 'y')} AS r_hours,
+               {pearson('c', 'CASE WHEN c IS NOT NULL THEN y END')} AS r_cycles
+        FROM r WHERE ac_typ IN (SELECT ac_typ FROM ty) GROUP BY ac_typ)
+SELECT ac_typ, n_rows, r_hours, {strength('r_hours')} AS strength_hours,
+       r_cycles, {strength('r_cycles')} AS strength_cycles FROM s"""),
+        "utilization_trendline": with_checks(rows + f"""
+, l AS (SELECT ac_typ, 'aircraft_hours' AS x, h AS xv, y FROM r
+        UNION ALL SELECT ac_typ, 'aircraft_cycles', c, y FROM r),
+s AS (SELECT ac_typ, x, count(*) AS n_points, covar_pop(xv, y) AS cxy, var_pop(xv) AS vx,
+             avg(xv) AS mx, avg(y) AS my, {pearson('xv', 'y')} AS rr
+      FROM l WHERE xv IS NOT NULL AND ac_typ IN (SELECT ac_typ FROM ty) GROUP BY ac_typ, x)
+SELECT ac_typ, x, n_points,
+       CASE WHEN n_points >= 2 AND vx > 0 THEN cxy / vx END AS slope,
+       CASE WHEN n_points >= 2 AND vx > 0 THEN my - cxy / vx * mx END AS intercept,
+       CASE WHEN n_points >= 2 AND vx > 0 THEN rr * rr END AS r2
+FROM s"""),
+        "latest_aircraft_state": with_checks("""
+, l AS (SELECT *, row_number() OVER (PARTITION BY ac_registr
+                                     ORDER BY start_date DESC NULLS LAST, wpno_i) AS rn
+        FROM checks WHERE ac_registr IS NOT NULL)
+SELECT ac_registr, wpno_i, coalesce(ac_typ, 'A320S') AS ac_typ, station, is_eol,
+       coalesce(aircraft_hours, 10000.0) AS aircraft_hours,
+       coalesce(aircraft_cycles, 5000.0) AS aircraft_cycles
+FROM l WHERE rn = 1"""),
+        "issued_lines": issued,
+        "issued_lines_by_type": by_type + """
+SELECT ac_typ, movement_id, wpno_i, partno, ata_chapter, consumed_qty, consumed_cost,
+       count(*) OVER (PARTITION BY ac_typ) AS lines_of_type
+FROM l""",
+        "top_parts_by_type": by_type + """,
+g AS (SELECT ac_typ, partno, ata_chapter, count(*) AS frequency, sum(consumed_qty) AS total_qty,
+             coalesce(sum(consumed_cost), 0) AS total_cost
+      FROM l WHERE partno IS NOT NULL AND ata_chapter IS NOT NULL GROUP BY ALL),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY ac_typ
+                                        ORDER BY frequency DESC, partno, ata_chapter) AS INTEGER) AS rank
+      FROM g)
+SELECT * FROM k WHERE rank <= 10""",
+    }
+
+
+#: Reference SQL (DuckDB) of the aircraft reports, by report name.
+AIRCRAFT_SQL = _sql()

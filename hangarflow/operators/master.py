@@ -107,3 +107,14 @@ MASTER_VIEW_SQL = _master_sql()
 
 #: Reference SQL (DuckDB) for the C-checks of the master view, with no filter.
 CHECKS_SQL = f"SELECT * FROM ({MASTER_VIEW_SQL}) WHERE is_c_check = 1"
+
+
+def with_checks(sql: str) -> str:
+    """Prefix a statement with the master view and its C-checks as CTEs."""
+    return (f"WITH master AS ({MASTER_VIEW_SQL}),\n"
+            f"checks AS (SELECT * FROM master WHERE is_c_check = 1)\n{sql}")
+
+
+#: Reference SQL (DuckDB) for the display label of a visit row ``w``.
+LABEL_SQL = ("w.wpno || ' - ' || coalesce(w.ac_registr, 'nan') || ' (' || coalesce(w.ac_typ, 'nan')"
+             " || ') - ' || coalesce(strftime(w.start_date, '%Y-%m-%d'), 'N/A')")

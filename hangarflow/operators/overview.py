@@ -294,3 +294,149 @@ def report_labels(master: DataFrame) -> DataFrame:
                          compact_currency("planned_cost").alias("planned_cost_label"),
                          compact_number("consumed_parts_count").alias("parts_label"),
                          percent_label("planning_accuracy").alias("accuracy_label"))
+
+
+def _sql():
+    from hangarflow.operators.master import LABEL_SQL, with_checks
+
+    both = "consumed_parts_count IS NOT NULL AND planned_parts_count IS NOT NULL"
+    hist = """
+, v AS ({values}),
+s AS (SELECT min(x) AS lo, max(x) AS hi FROM v HAVING count(*) > 0),
+b AS (SELECT CASE WHEN s.hi > s.lo THEN least({n} - 1, floor({n} * (v.x - s.lo) / (s.hi - s.lo)))
+                  ELSE 0 END AS bin FROM v, s),
+g AS (SELECT s.lo, s.hi, g.generate_series AS bin
+      FROM s, generate_series(0, CASE WHEN s.hi > s.lo THEN {n} - 1 ELSE 0 END) g)
+SELECT CAST(g.bin AS INTEGER) AS bin, g.lo + g.bin * (g.hi - g.lo) / {n} AS bin_lo,
+       g.lo + (g.bin + 1) * (g.hi - g.lo) / {n} AS bin_hi,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS count
+FROM g"""
+    return {
+        "filter_checks": with_checks(
+            "SELECT wpno_i, ac_typ, check_type, station, planning_accuracy, consumed_cost, "
+            "planned_cost FROM checks"),
+        "check_labels": f"SELECT wpno_i, {LABEL_SQL} AS label FROM workpacks w",
+        "comparable_checks": with_checks(f"""
+SELECT c.wpno_i, {LABEL_SQL} AS label,
+       (SELECT count(*) FROM checks WHERE {both}) AS comparable_total,
+       (SELECT count(*) FROM checks) AS checks_total
+FROM checks c JOIN workpacks w ON w.wpno_i = c.wpno_i
+WHERE c.consumed_parts_count IS NOT NULL AND c.planned_parts_count IS NOT NULL"""),
+        "check_scorecard": with_checks(f"""
+, x AS (
+  SELECT c.*, {LABEL_SQL} AS label,
+         CASE WHEN c.consumed_parts_count IS NOT NULL AND c.planned_parts_count IS NOT NULL
+              THEN 'both' WHEN c.planned_parts_count IS NOT NULL THEN 'planned only'
+              WHEN c.consumed_parts_count IS NOT NULL THEN 'consumed only' ELSE 'neither' END
+             AS coverage,
+         CASE WHEN c.planned_cost > 0 THEN c.cost_variance::DOUBLE / c.planned_cost * 100
+              ELSE 0 END AS pct
+  FROM checks c JOIN workpacks w ON w.wpno_i = c.wpno_i)
+SELECT wpno_i, label, ac_registr, ac_typ, station, check_type, start_date, duration_days,
+       aircraft_hours, aircraft_cycles, coverage, planned_parts_count, consumed_parts_count,
+       parts_variance, planned_cost, consumed_cost, cost_variance, planning_accuracy,
+       CASE WHEN coverage <> 'both' THEN NULL WHEN planning_accuracy >= 80 THEN 'green'
+            WHEN planning_accuracy >= 60 THEN 'orange' ELSE 'red' END AS accuracy_band,
+       CASE WHEN coverage = 'both' THEN pct END AS cost_variance_pct,
+       CASE WHEN coverage <> 'both' THEN NULL WHEN abs(pct) < 10 THEN 'green'
+            WHEN abs(pct) < 20 THEN 'orange' ELSE 'red' END AS cost_band
+FROM x""".replace("\n, x AS (", ", x AS (", 1)),
+        "plan_vs_actual_long": with_checks(f"""
+, c AS (SELECT * FROM checks WHERE {both})
+SELECT wpno_i, 'Parts Count' AS category, 'Planned' AS type, planned_parts_count::DOUBLE AS value FROM c
+UNION ALL SELECT wpno_i, 'Parts Count', 'Consumed', consumed_parts_count::DOUBLE FROM c
+UNION ALL SELECT wpno_i, 'Total Cost', 'Planned', planned_cost::DOUBLE FROM c
+UNION ALL SELECT wpno_i, 'Total Cost', 'Consumed', consumed_cost::DOUBLE FROM c"""),
+        "data_completeness": with_checks("""
+SELECT count(*) AS total_workpacks, count(*) FILTER (WHERE is_c_check = 1) AS c_checks,
+       CASE WHEN count(*) > 0 THEN count(aircraft_hours) * 100.0 / count(*) END AS with_utilization_pct,
+       CASE WHEN count(*) > 0 THEN count(consumed_parts_count) * 100.0 / count(*) END AS with_consumption_pct,
+       CASE WHEN count(*) > 0 THEN count(planned_parts_count) * 100.0 / count(*) END AS with_planned_pct,
+       count(*) FILTER (WHERE is_c_check = 1 AND consumed_parts_count IS NOT NULL) AS c_checks_with_consumption,
+       count(*) FILTER (WHERE is_c_check = 1 AND planned_parts_count IS NOT NULL) AS c_checks_with_planned
+FROM master"""),
+        "overview_kpis": with_checks("""
+, a AS (
+  SELECT count(*) AS checks, avg(planning_accuracy) AS avg_accuracy,
+         count(consumed_parts_count) AS with_consumption, count(planned_parts_count) AS with_planned,
+         avg(consumed_cost::DOUBLE) AS avg_cost, avg(consumed_parts_count::DOUBLE) AS avg_parts,
+         avg(duration_days) AS avg_duration, coalesce(sum(cost_variance), 0) AS tcv
+  FROM checks)
+SELECT checks, CASE WHEN (SELECT count(*) FROM checks) > 0
+                    THEN checks * 100.0 / (SELECT count(*) FROM checks) END AS share_pct,
+       avg_accuracy, avg_accuracy - 100 AS accuracy_gap,
+       with_consumption, CASE WHEN checks > 0 THEN with_consumption * 100.0 / checks END AS with_consumption_pct,
+       with_planned, CASE WHEN checks > 0 THEN with_planned * 100.0 / checks END AS with_planned_pct,
+       avg_cost, avg_parts, avg_duration, tcv AS total_cost_variance, abs(tcv) AS abs_cost_variance,
+       CASE WHEN tcv > 0 THEN 'Over' ELSE 'Under' END AS variance_direction
+FROM a""".replace("\n, a AS (", ", a AS (", 1)),
+        "check_counts": with_checks("""
+, p AS (SELECT 'ac_typ' AS dimension, ac_typ AS value FROM checks WHERE ac_typ IS NOT NULL
+        UNION ALL SELECT 'check_type', check_type FROM checks WHERE check_type IS NOT NULL),
+c AS (SELECT dimension, value, count(*) AS checks FROM p GROUP BY ALL)
+SELECT dimension, value, checks,
+       CAST(row_number() OVER (PARTITION BY dimension ORDER BY checks DESC, value) AS INTEGER) AS rank
+FROM c""".replace("\n, p AS (", ", p AS (", 1)),
+        "checks_per_month": with_checks("""
+SELECT strftime(start_date, '%Y-%m') AS month, count(*) AS checks
+FROM checks WHERE start_date IS NOT NULL GROUP BY 1"""),
+        "station_overview": with_checks("""
+, s AS (SELECT station, count(*) AS checks, round_even(avg(consumed_parts_count::DOUBLE), 0) AS avg_parts,
+               avg(consumed_cost::DOUBLE) AS avg_cost, avg(planning_accuracy) AS avg_accuracy
+        FROM checks GROUP BY station)
+SELECT *, CAST(row_number() OVER (ORDER BY checks DESC, station) AS INTEGER) AS rank FROM s
+""".replace("\n, s AS (", ", s AS (", 1)),
+        "data_availability": with_checks("""
+, a AS (SELECT count(*) AS n, count(aircraft_hours) AS u, count(consumed_parts_count) AS c,
+               count(planned_parts_count) AS p,
+               count(*) FILTER (WHERE aircraft_hours IS NOT NULL AND consumed_parts_count IS NOT NULL
+                                AND planned_parts_count IS NOT NULL) AS al FROM checks)
+SELECT 'Aircraft Utilization' AS data_type, u AS available,
+       CASE WHEN n > 0 THEN u * 100.0 / n END AS percentage FROM a
+UNION ALL SELECT 'Material Consumption', c, CASE WHEN n > 0 THEN c * 100.0 / n END FROM a
+UNION ALL SELECT 'Planned Material', p, CASE WHEN n > 0 THEN p * 100.0 / n END FROM a
+UNION ALL SELECT 'Complete Records (All Data)', al, CASE WHEN n > 0 THEN al * 100.0 / n END FROM a
+""".replace("\n, a AS (", ", a AS (", 1)),
+        "material_totals": with_checks("""
+, s AS (SELECT 'consumed' AS side, consumed_parts_count AS parts, consumed_cost AS cost
+        FROM checks WHERE consumed_parts_count IS NOT NULL
+        UNION ALL SELECT 'planned', planned_parts_count, planned_cost
+        FROM checks WHERE planned_parts_count IS NOT NULL),
+sides AS (SELECT 'consumed' AS side UNION ALL SELECT 'planned'),
+t AS (SELECT count(*) AS n FROM checks)
+SELECT sides.side, count(s.parts) AS checks_with_data, t.n AS checks_total,
+       CASE WHEN t.n > 0 THEN count(s.parts) * 100.0 / t.n END AS coverage_pct,
+       sum(s.parts) AS total_parts, avg(s.parts::DOUBLE) AS avg_parts,
+       median(s.parts::DOUBLE) AS median_parts, sum(s.cost) AS total_cost,
+       avg(s.cost::DOUBLE) AS avg_cost, median(s.cost::DOUBLE) AS median_cost
+FROM sides LEFT JOIN s ON s.side = sides.side, t
+GROUP BY sides.side, t.n""".replace("\n, s AS (", ", s AS (", 1)),
+        "variance_summary": with_checks(f"""
+, a AS (SELECT count(*) AS n, avg(parts_variance::DOUBLE) AS pv, avg(cost_variance::DOUBLE) AS cv,
+               avg(planning_accuracy) AS acc FROM checks WHERE {both})
+SELECT n AS comparable_checks, pv AS avg_parts_variance,
+       CASE WHEN pv IS NULL THEN NULL WHEN pv < 0 THEN 'Under planned' ELSE 'Over planned' END
+           AS parts_direction,
+       cv AS avg_cost_variance,
+       CASE WHEN cv IS NULL THEN NULL WHEN cv < 0 THEN 'Under budget' ELSE 'Over budget' END
+           AS cost_direction,
+       acc AS avg_accuracy, acc - 100 AS accuracy_gap
+FROM a""".replace("\n, a AS (", ", a AS (", 1)),
+        "accuracy_histogram": with_checks(hist.format(
+            values="SELECT planning_accuracy AS x FROM checks WHERE planning_accuracy IS NOT NULL",
+            n=20)),
+        "parts_variance_histogram": with_checks(hist.format(
+            values=f"SELECT parts_variance::DOUBLE AS x FROM checks WHERE {both}", n=20)),
+        "check_type_categories": """
+SELECT check_type,
+       CASE WHEN check_type IS NULL THEN 'Unknown'
+            WHEN contains(check_type, '6') OR contains(check_type, '72') THEN '6-year'
+            WHEN contains(check_type, '4') THEN '4-year'
+            WHEN contains(check_type, '2') THEN '2-year' ELSE 'Other' END AS category,
+       count(*) AS workpacks
+FROM workpacks GROUP BY check_type""",
+    }
+
+
+#: Reference SQL (DuckDB) of the overview reports, by report name.
+OVERVIEW_SQL = _sql()

@@ -109,3 +109,73 @@ def station_performance(master: DataFrame) -> DataFrame:
         F.avg("duration_days").alias("avg_duration"))
     w = Window.orderBy(F.desc_nulls_last("avg_accuracy"), F.asc("station"))  # one row per station
     return stats.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def _sql():
+    from hangarflow.operators.master import with_checks
+
+    periods = """
+, p AS (
+  SELECT c.*, g.grain,
+         CASE g.grain WHEN 'month' THEN strftime(c.start_date, '%Y-%m')
+                      WHEN 'quarter' THEN strftime(c.start_date, '%Y') || 'Q' || quarter(c.start_date)
+                      ELSE strftime(c.start_date, '%Y') END AS period
+  FROM checks c, (VALUES ('month'), ('quarter'), ('year')) g(grain)
+  WHERE c.start_date IS NOT NULL)"""
+    acc = periods + """
+, t AS (SELECT grain, period, avg(planning_accuracy) AS avg_accuracy, count(*) AS checks
+        FROM p WHERE planning_accuracy IS NOT NULL GROUP BY ALL)"""
+    cost = periods + """
+, t AS (SELECT grain, period, avg(consumed_cost::DOUBLE) AS avg_cost, count(*) AS checks
+        FROM p WHERE consumed_cost IS NOT NULL GROUP BY ALL)"""
+    return {
+        "accuracy_trend": with_checks(acc + "\nSELECT * FROM t"),
+        "cost_trend": with_checks(cost + "\nSELECT * FROM t"),
+        "cost_trend_by_type": with_checks(periods + """
+SELECT grain, period, ac_typ, avg(consumed_cost::DOUBLE) AS avg_cost, count(*) AS checks
+FROM p WHERE consumed_cost IS NOT NULL AND ac_typ IS NOT NULL GROUP BY ALL"""),
+        "parts_trend": with_checks(periods + """
+SELECT grain, period, avg(consumed_parts_count::DOUBLE) AS avg_parts,
+       min(consumed_parts_count) AS min_parts, max(consumed_parts_count) AS max_parts,
+       count(*) AS checks
+FROM p WHERE consumed_parts_count IS NOT NULL GROUP BY ALL"""),
+        "trend_totals": with_checks("""
+SELECT avg(planning_accuracy) AS overall_accuracy, avg(consumed_cost::DOUBLE) AS avg_cost,
+       max(consumed_cost) AS max_cost, avg(consumed_parts_count::DOUBLE) AS avg_parts,
+       stddev_samp(consumed_parts_count::DOUBLE) AS std_parts,
+       max(consumed_parts_count) - min(consumed_parts_count) AS parts_range
+FROM checks"""),
+        "accuracy_direction": with_checks(acc + """
+, b AS (SELECT grain, period, avg_accuracy,
+               row_number() OVER (PARTITION BY grain ORDER BY avg_accuracy DESC, period) AS rn FROM t)
+SELECT t.grain, min(period) AS first_period, max(period) AS last_period,
+       CASE WHEN arg_max(avg_accuracy, period) > arg_min(avg_accuracy, period)
+            THEN 'Improving' ELSE 'Declining' END AS direction,
+       any_value(b.period) AS best_period, any_value(b.avg_accuracy) AS best_accuracy
+FROM t JOIN (SELECT grain, period, avg_accuracy FROM b WHERE rn = 1) b ON b.grain = t.grain
+GROUP BY t.grain""".replace("any_value(b.period)", "any_value(b.period)")
+                                          .replace("min(period)", "min(t.period)")
+                                          .replace("max(period)", "max(t.period)")
+                                          .replace("arg_max(avg_accuracy, period)",
+                                                   "arg_max(t.avg_accuracy, t.period)")
+                                          .replace("arg_min(avg_accuracy, period)",
+                                                   "arg_min(t.avg_accuracy, t.period)")),
+        "cost_change": with_checks(cost + """
+SELECT grain, min(period) AS first_period, max(period) AS last_period,
+       CASE WHEN count(*) = 1 THEN 0.0
+            WHEN arg_min(avg_cost, period) <> 0
+            THEN (arg_max(avg_cost, period) / arg_min(avg_cost, period) - 1) * 100 END
+           AS cost_change_pct
+FROM t GROUP BY grain"""),
+        "station_performance": with_checks("""
+, s AS (SELECT station, count(*) AS checks, avg(planning_accuracy) AS avg_accuracy,
+               avg(consumed_cost::DOUBLE) AS avg_cost, avg(consumed_parts_count::DOUBLE) AS avg_parts,
+               avg(duration_days) AS avg_duration
+        FROM checks WHERE planning_accuracy IS NOT NULL OR consumed_cost IS NOT NULL GROUP BY station)
+SELECT *, CAST(row_number() OVER (ORDER BY avg_accuracy DESC NULLS LAST, station) AS INTEGER) AS rank
+FROM s"""),
+    }
+
+
+#: Reference SQL (DuckDB) of the trend reports, by report name.
+TRENDS_SQL = _sql()
