@@ -85,3 +85,46 @@ SELECT wpno_i, count(partno) AS planned_parts_count,
            AS planned_avg_price
 FROM planned_material WHERE wpno_i IS NOT NULL GROUP BY wpno_i
 """
+
+
+def _sql():
+    from hangarflow.sources.tables import KEPT_LINES_SQL
+
+    kept = f"({KEPT_LINES_SQL})"
+    return {
+        "consumption_by_workpack": f"""
+WITH k AS (SELECT * FROM {kept} WHERE wpno_i IS NOT NULL),
+s AS (SELECT wpno_i, station FROM (
+        SELECT wpno_i, station, row_number() OVER (PARTITION BY wpno_i ORDER BY count(*) DESC, station) AS rn
+        FROM k WHERE station IS NOT NULL GROUP BY wpno_i, station) WHERE rn = 1)
+SELECT k.wpno_i, count(partno) AS consumed_parts_count, coalesce(sum(abs(qty)), 0) AS consumed_qty,
+       coalesce(sum(average_price), 0) AS consumed_cost, min(del_date) AS consumption_start_date,
+       max(del_date) AS consumption_end_date, any_value(s.station) AS consumption_station,
+       CASE WHEN count(partno) > 0 THEN coalesce(sum(average_price), 0)::DOUBLE / count(partno) END
+           AS consumed_avg_price
+FROM k LEFT JOIN s ON s.wpno_i = k.wpno_i GROUP BY k.wpno_i""",
+        "consumption_by_category": f"""
+WITH a AS (
+  SELECT count(*) AS total_records,
+         count(*) FILTER (WHERE material_category = 'consumable') AS consumable_records,
+         count(*) FILTER (WHERE material_category = 'rotable') AS rotable_records,
+         coalesce(sum(average_price) FILTER (WHERE material_category = 'consumable'), 0) AS consumable_cost,
+         coalesce(sum(average_price) FILTER (WHERE material_category = 'rotable'), 0) AS rotable_cost,
+         coalesce(sum(abs(qty)) FILTER (WHERE material_category = 'consumable'), 0) AS consumable_qty,
+         coalesce(sum(abs(qty)) FILTER (WHERE material_category = 'rotable'), 0) AS rotable_qty,
+         count(wpno_i) AS records_with_wpno_i, count(*) - count(wpno_i) AS records_without_wpno_i
+  FROM {kept})
+SELECT *, CASE WHEN total_records > 0 THEN consumable_records * 100.0 / total_records END AS consumable_pct,
+       CASE WHEN total_records > 0 THEN rotable_records * 100.0 / total_records END AS rotable_pct,
+       CASE WHEN total_records > 0 THEN records_with_wpno_i * 100.0 / total_records END AS with_wpno_pct
+FROM a""",
+        "voucher_mode_counts": f"""
+SELECT m.vm, m.material_category, count(k.vm) AS records
+FROM (VALUES ('AA', 'consumable'), ('EA', 'consumable'), ('AS', 'consumable'), ('ES', 'consumable'),
+             ('YA', 'rotable'), ('YE', 'rotable')) m(vm, material_category)
+LEFT JOIN {kept} k ON k.vm = m.vm GROUP BY m.vm, m.material_category""",
+    }
+
+
+#: Reference SQL (DuckDB) of the per-key and per-category aggregates, by name.
+AGGREGATES_SQL = _sql()

@@ -374,3 +374,78 @@ def choose_forecast(intervals: DataFrame, req_features: DataFrame, stats: DataFr
                          pred.cast("bigint").alias("predicted_parts"),
                          lower.cast("bigint").alias("lower"), upper.cast("bigint").alias("upper"),
                          confidence.alias("confidence"))
+
+
+def _sql():
+    from hangarflow.operators.master import MASTER_VIEW_SQL
+
+    base = f"WITH master AS ({MASTER_VIEW_SQL}),\ntr AS (SELECT * FROM master WHERE consumed_parts_count IS NOT NULL)"
+    dictionaries = """,
+dict AS (SELECT feature, value, CAST(row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS INTEGER) AS code
+         FROM (SELECT DISTINCT 'ac_typ' AS feature, coalesce(ac_typ, 'Unknown') AS value FROM tr
+               UNION SELECT DISTINCT 'station', coalesce(station, 'Unknown') FROM tr))"""
+    features = dictionaries + """,
+med AS (SELECT median(aircraft_hours) AS h, median(aircraft_cycles) AS c, median(hours_per_cycle) AS r,
+               median(duration_days) AS d FROM tr),
+tf AS (SELECT tr.wpno_i, tr.consumed_parts_count AS label,
+              coalesce(dt.code, 0) AS ac_typ_code,
+              coalesce(tr.aircraft_hours, med.h) AS aircraft_hours,
+              coalesce(tr.aircraft_cycles, med.c) AS aircraft_cycles,
+              coalesce(tr.hours_per_cycle, med.r) AS hours_per_cycle,
+              CAST(coalesce(tr.is_eol, 0) AS INTEGER) AS is_eol,
+              coalesce(ds.code, 0) AS station_code,
+              coalesce(tr.duration_days, med.d) AS duration_days,
+              coalesce(tr.planned_parts_count, 0) AS planned_parts_count,
+              coalesce(tr.planned_cost::DOUBLE, 0.0) AS planned_cost
+       FROM tr CROSS JOIN med
+       LEFT JOIN dict dt ON dt.feature = 'ac_typ' AND dt.value = coalesce(tr.ac_typ, 'Unknown')
+       LEFT JOIN dict ds ON ds.feature = 'station' AND ds.value = coalesce(tr.station, 'Unknown'))"""
+    scaled = ", ".join(
+        f"(tf.{c}::DOUBLE - (SELECT avg({c}::DOUBLE) FROM tf)) / "
+        f"CASE WHEN (SELECT stddev_pop({c}::DOUBLE) FROM tf) > 0 "
+        f"THEN (SELECT stddev_pop({c}::DOUBLE) FROM tf) ELSE 1 END AS {c}" for c in FEATURES)
+    return {
+        "encode_labels": base + dictionaries + "\nSELECT * FROM dict",
+        "training_features": base + features + "\nSELECT * FROM tf",
+        "standardize_features": base + features + f"\nSELECT wpno_i, {scaled} FROM tf",
+        "training_stats": base + features + """
+SELECT count(*) AS n, avg(label::DOUBLE) AS label_mean, stddev_samp(label::DOUBLE) AS label_std,
+       min(label) AS label_min, max(label) AS label_max FROM tf""",
+        "accuracy_factor": f"""
+WITH master AS ({MASTER_VIEW_SQL})
+SELECT count(*) AS rows_used,
+       coalesce(median(consumed_parts_count::DOUBLE / planned_parts_count::DOUBLE), 1.0) AS factor
+FROM master WHERE consumed_parts_count IS NOT NULL AND planned_parts_count > 0""",
+        "request_features": base + dictionaries + """,
+r AS (SELECT request_id, coalesce(ac_typ, 'A320S') AS t, coalesce(station, 'TLLM') AS s,
+             coalesce(aircraft_hours, 10000.0) AS h, coalesce(aircraft_cycles, 5000.0) AS c,
+             coalesce(duration_days, 18.0) AS d,
+             CASE WHEN coalesce(is_eol, 0) <> 0 THEN 1 ELSE 0 END AS e,
+             coalesce(planned_parts_count, 0) AS pp, coalesce(planned_cost::DOUBLE, 0.0) AS pc
+      FROM forecast_requests)
+SELECT request_id, coalesce(dt.code, 0) AS ac_typ_code, h AS aircraft_hours, c AS aircraft_cycles,
+       h / greatest(c, 1.0) AS hours_per_cycle, CAST(e AS INTEGER) AS is_eol,
+       coalesce(ds.code, 0) AS station_code, d AS duration_days, pp AS planned_parts_count,
+       pc AS planned_cost
+FROM r LEFT JOIN dict dt ON dt.feature = 'ac_typ' AND dt.value = r.t
+       LEFT JOIN dict ds ON ds.feature = 'station' AND ds.value = r.s""",
+        # brute force: every request against every candidate
+        "similar_checks": f"""
+WITH master AS ({MASTER_VIEW_SQL}),
+c AS (SELECT m.*, w.wpno FROM master m JOIN workpacks w ON w.wpno_i = m.wpno_i
+      WHERE m.is_c_check = 1 AND m.consumed_parts_count IS NOT NULL),
+s AS (SELECT r.request_id, c.*,
+             CAST(CASE WHEN r.ac_typ = c.ac_typ THEN 50 ELSE 0 END
+                  + CASE WHEN r.station = c.station THEN 20 ELSE 0 END
+                  + CASE WHEN r.is_eol = c.is_eol THEN 10 ELSE 0 END AS INTEGER) AS similarity_score
+      FROM forecast_requests r CROSS JOIN c),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY similarity_score DESC, wpno_i)
+                     AS INTEGER) AS rank FROM s)
+SELECT request_id, rank, wpno_i, wpno, ac_registr, ac_typ, station, consumed_parts_count,
+       consumed_cost, similarity_score
+FROM k WHERE rank <= 5""",
+    }
+
+
+#: Reference SQL (DuckDB) of the deterministic forecasting steps, by name.
+FORECAST_SQL = _sql()

@@ -60,3 +60,35 @@ def top_consumed_lines(workpacks: DataFrame, kept: DataFrame, k: int = 10) -> Da
     """The k costliest issued lines booked to each C-check."""
     ranked = top_k(_check_issued_lines(workpacks, kept), ["wpno_i"], _issue_order(), k)
     return ranked.select("wpno_i", "rank", "movement_id", "partno", "consumed_cost")
+
+
+def _sql():
+    from hangarflow.sources.tables import KEPT_LINES_SQL
+
+    checks = "(SELECT wpno_i FROM workpacks WHERE is_c_check = 1)"
+    plan = f"""
+SELECT wpno_i, CAST(row_number() OVER (PARTITION BY wpno_i
+                                       ORDER BY average_price DESC NULLS LAST, plan_line_id)
+                    AS INTEGER) AS rank,
+       plan_line_id, partno, description, qty, confirmed_qty, average_price,
+       count(*) OVER (PARTITION BY wpno_i) AS lines
+FROM planned_material WHERE wpno_i IN {checks}"""
+    used = f"""
+SELECT wpno_i, CAST(row_number() OVER (PARTITION BY wpno_i
+                                       ORDER BY average_price DESC NULLS LAST, movement_id)
+                    AS INTEGER) AS rank,
+       movement_id, partno, abs(qty) AS consumed_qty, average_price AS consumed_cost, del_date,
+       ata_chapter, count(*) OVER (PARTITION BY wpno_i) AS lines
+FROM ({KEPT_LINES_SQL}) WHERE qty < 0 AND wpno_i IN {checks}"""
+    return {
+        "planned_material_list": plan,
+        "consumed_material_list": used,
+        "top_planned_lines": f"SELECT wpno_i, rank, plan_line_id, partno, average_price FROM ({plan}) "
+                             "WHERE rank <= 10",
+        "top_consumed_lines": f"SELECT wpno_i, rank, movement_id, partno, consumed_cost FROM ({used}) "
+                              "WHERE rank <= 10",
+    }
+
+
+#: Reference SQL (DuckDB) of the line lists, by name.
+LINE_LISTS_SQL = _sql()

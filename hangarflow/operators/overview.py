@@ -440,3 +440,39 @@ FROM workpacks GROUP BY check_type""",
 
 #: Reference SQL (DuckDB) of the overview reports, by report name.
 OVERVIEW_SQL = _sql()
+
+
+def _more_sql():
+    from hangarflow.operators.master import with_checks
+    from hangarflow.operators.reconcile import RECONCILE_SQL
+
+    def compact(v: str, prefix: str) -> str:
+        a = f"abs({v})"
+        return (f"CASE WHEN {v} IS NULL THEN 'N/A' ELSE (CASE WHEN {v} < 0 THEN '-' ELSE '' END) || '{prefix}' || "
+                f"CASE WHEN {a} >= 1000000 THEN format('{{:.1f}}', {a} / 1e6) || 'M' "
+                f"WHEN {a} >= 10000 THEN format('{{:.0f}}', {a} / 1e3) || 'K' "
+                f"WHEN {a} >= 1000 THEN format('{{:.1f}}', {a} / 1e3) || 'K' "
+                f"ELSE format('{{:,.0f}}', {a}) END END")
+
+    return {
+        "report_labels": with_checks(f"""
+SELECT wpno_i, {compact('consumed_cost::DOUBLE', '€')} AS consumed_cost_label,
+       {compact('planned_cost::DOUBLE', '€')} AS planned_cost_label,
+       {compact('consumed_parts_count::DOUBLE', '')} AS parts_label,
+       CASE WHEN planning_accuracy IS NULL THEN 'N/A'
+            ELSE format('{{:.1f}}', planning_accuracy) || '%' END AS accuracy_label
+FROM master"""),
+        "filter_domains": with_checks(f"""
+, recon AS (SELECT * FROM ({RECONCILE_SQL['reconcile_parts']})),
+d AS (SELECT DISTINCT 'ac_typ' AS dimension, ac_typ AS value FROM checks
+      UNION SELECT DISTINCT 'check_type', check_type FROM checks
+      UNION SELECT DISTINCT 'station', station FROM checks
+      UNION SELECT DISTINCT 'ac_registr', ac_registr FROM checks
+      UNION SELECT DISTINCT 'category', category FROM recon)
+SELECT dimension, value,
+       CAST(row_number() OVER (PARTITION BY dimension ORDER BY value) AS INTEGER) AS position
+FROM d WHERE value IS NOT NULL"""),
+    }
+
+
+OVERVIEW_SQL.update(_more_sql())

@@ -269,3 +269,145 @@ def provisioning_breakdown(workpacks: DataFrame, planned: DataFrame) -> DataFram
             .agg(F.count("partno").alias("part_count"),
                  F.coalesce(F.sum("average_price"), F.lit(0)).cast("decimal(28,2)")
                  .alias("total_cost")))
+
+
+def _sql():
+    from hangarflow.sources.tables import KEPT_LINES_SQL
+
+    recon = f"""
+WITH kept AS ({KEPT_LINES_SQL}),
+e AS (SELECT wpno_i FROM workpacks WHERE is_c_check = 1
+        AND wpno_i IN (SELECT wpno_i FROM planned_material)
+        AND wpno_i IN (SELECT wpno_i FROM kept)),
+pl AS (SELECT wpno_i, partno, sum(qty) AS pq, sum(average_price) AS pc,
+              arg_min(description, plan_line_id) FILTER (WHERE description IS NOT NULL) AS description,
+              arg_min(tool, plan_line_id) FILTER (WHERE tool IS NOT NULL) AS tool,
+              arg_min(mat_class, plan_line_id) FILTER (WHERE mat_class IS NOT NULL) AS mat_class
+       FROM planned_material WHERE partno IS NOT NULL AND wpno_i IN (SELECT wpno_i FROM e)
+       GROUP BY ALL),
+us AS (SELECT wpno_i, partno, sum(abs(qty)) AS uq, sum(average_price) AS uc,
+              arg_min(ata_chapter, movement_id) FILTER (WHERE ata_chapter IS NOT NULL) AS ata_chapter
+       FROM kept WHERE qty < 0 AND partno IS NOT NULL AND wpno_i IN (SELECT wpno_i FROM e)
+       GROUP BY ALL),
+j AS (SELECT coalesce(pl.wpno_i, us.wpno_i) AS wpno_i, coalesce(pl.partno, us.partno) AS partno,
+             pl.description, pl.tool, pl.mat_class, us.ata_chapter,
+             coalesce(pq, 0) AS planned_qty, coalesce(pc, 0) AS planned_cost,
+             coalesce(uq, 0) AS consumed_qty, coalesce(uc, 0) AS consumed_cost
+      FROM pl FULL JOIN us ON pl.wpno_i = us.wpno_i AND pl.partno = us.partno),
+c AS (SELECT *, consumed_qty - planned_qty AS qty_variance, consumed_cost - planned_cost AS cost_variance,
+             CASE WHEN planned_qty > 0 AND consumed_qty > 0 THEN '{BOTH}'
+                  WHEN planned_qty > 0 AND consumed_qty = 0 THEN '{PLANNED_ONLY}'
+                  WHEN planned_qty = 0 AND consumed_qty > 0 THEN '{USED_ONLY}' END AS category
+      FROM j)
+SELECT * FROM c WHERE category IS NOT NULL"""
+
+    def on_recon(body: str) -> str:
+        return f"WITH recon AS ({recon})\n{body}"
+
+    qacc = "consumed_qty::DOUBLE / planned_qty::DOUBLE * 100"
+    hist = """
+, v AS ({values}),
+s AS (SELECT wpno_i, min(x) AS lo, max(x) AS hi FROM v GROUP BY wpno_i),
+b AS (SELECT v.wpno_i, CASE WHEN s.hi > s.lo THEN least({n} - 1, floor({n} * (v.x - s.lo) / (s.hi - s.lo)))
+                            ELSE 0 END AS bin FROM v JOIN s USING (wpno_i)),
+cnt AS (SELECT wpno_i, bin, count(*) AS c FROM b GROUP BY ALL),
+g AS (SELECT s.wpno_i, s.lo, s.hi, g.generate_series AS bin
+      FROM s, generate_series(0, CASE WHEN s.hi > s.lo THEN {n} - 1 ELSE 0 END) g)
+SELECT g.wpno_i, CAST(g.bin AS INTEGER) AS bin, g.lo + g.bin * (g.hi - g.lo) / {n} AS bin_lo,
+       g.lo + (g.bin + 1) * (g.hi - g.lo) / {n} AS bin_hi, coalesce(cnt.c, 0) AS count
+FROM g LEFT JOIN cnt ON cnt.wpno_i = g.wpno_i AND cnt.bin = g.bin"""
+
+    def top(where: str, order: str, k: int) -> str:
+        return on_recon(f"""
+, t AS (SELECT *, CAST(row_number() OVER (PARTITION BY wpno_i ORDER BY {order}) AS INTEGER) AS rank
+        FROM recon WHERE {where})
+SELECT wpno_i, rank, partno, category, planned_cost, consumed_cost, cost_variance
+FROM t WHERE rank <= {k}""")
+
+    plan_lines = ("(SELECT * FROM planned_material WHERE wpno_i IN "
+                  "(SELECT wpno_i FROM workpacks WHERE is_c_check = 1))")
+    gaps = f"""
+SELECT wpno_i, partno,
+       arg_min(description, plan_line_id) FILTER (WHERE description IS NOT NULL) AS description,
+       arg_min(externally_provisioned, plan_line_id) FILTER (WHERE externally_provisioned IS NOT NULL)
+           AS externally_provisioned,
+       coalesce(sum(qty), 0) AS qty, coalesce(sum(confirmed_qty), 0) AS confirmed_qty,
+       coalesce(sum(average_price), 0) AS cost,
+       coalesce(sum(qty), 0) - coalesce(sum(confirmed_qty), 0) AS gap,
+       CASE WHEN coalesce(sum(qty), 0) <> 0
+            THEN coalesce(sum(confirmed_qty), 0)::DOUBLE / coalesce(sum(qty), 0)::DOUBLE * 100
+            WHEN coalesce(sum(confirmed_qty), 0) = 0 THEN 0.0 END AS rate
+FROM {plan_lines} WHERE partno IS NOT NULL GROUP BY wpno_i, partno"""
+    return {
+        "reconcile_parts": recon,
+        "part_category_counts": on_recon(f"""
+SELECT wpno_i, count(*) FILTER (WHERE category = '{BOTH}') AS both_parts,
+       count(*) FILTER (WHERE category = '{PLANNED_ONLY}') AS planned_only_parts,
+       count(*) FILTER (WHERE category = '{USED_ONLY}') AS used_only_parts,
+       count(*) AS total_parts
+FROM recon GROUP BY wpno_i"""),
+        "cost_impact": on_recon("""
+SELECT wpno_i, coalesce(sum(cost_variance) FILTER (WHERE cost_variance > 0), 0) AS total_over,
+       abs(coalesce(sum(cost_variance) FILTER (WHERE cost_variance < 0), 0)) AS total_under,
+       coalesce(sum(cost_variance), 0) AS net_variance,
+       CASE WHEN sum(planned_cost) > 0 THEN sum(cost_variance)::DOUBLE / sum(planned_cost) * 100
+            ELSE 0.0 END AS net_pct
+FROM recon GROUP BY wpno_i"""),
+        "cost_by_part_category": on_recon("""
+SELECT wpno_i, category, sum(planned_cost) AS planned_cost, sum(consumed_cost) AS consumed_cost
+FROM recon GROUP BY ALL"""),
+        "matching_parts_summary": on_recon(f"""
+SELECT wpno_i, count(*) AS matching_parts, avg({qacc}) AS avg_qty_accuracy,
+       sum(consumed_cost) AS matching_cost
+FROM recon WHERE category = '{BOTH}' GROUP BY wpno_i"""),
+        "part_cost_variance_histogram": on_recon(hist.format(
+            values="SELECT wpno_i, cost_variance::DOUBLE AS x FROM recon WHERE cost_variance <> 0",
+            n=30)),
+        "quantity_accuracy_histogram": on_recon(hist.format(
+            values=f"SELECT wpno_i, least(greatest({qacc}, 0.0), 200.0) AS x FROM recon "
+                   f"WHERE category = '{BOTH}'", n=20)),
+        "top_matching_parts": top(f"category = '{BOTH}'", "consumed_cost DESC, partno", 10),
+        "top_cost_parts": top("TRUE", "consumed_cost DESC, partno", 20),
+        "top_over_consumed": top("cost_variance > 0", "cost_variance DESC, partno", 10),
+        "top_under_consumed": top("cost_variance < 0", "cost_variance, partno", 10),
+        "cost_hierarchy": on_recon("""
+, t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wpno_i
+                                                    ORDER BY consumed_cost DESC, partno) AS rn
+                       FROM recon) WHERE rn <= 20)
+SELECT wpno_i, 'top20' AS view, 'part' AS level, category, partno, consumed_cost FROM t
+UNION ALL SELECT wpno_i, 'top20', 'category', category, NULL, sum(consumed_cost) FROM t GROUP BY ALL
+UNION ALL SELECT wpno_i, 'all', 'category', category, NULL, sum(consumed_cost) FROM recon GROUP BY ALL"""),
+        "parts_table": on_recon("""
+SELECT wpno_i, CAST(row_number() OVER (PARTITION BY wpno_i ORDER BY cost_variance DESC, partno)
+                    AS INTEGER) AS rank,
+       partno, coalesce(description, 'N/A') AS description, category, planned_qty, consumed_qty,
+       qty_variance, planned_cost, consumed_cost, cost_variance,
+       coalesce(ata_chapter, 'N/A') AS ata_chapter, coalesce(mat_class, 'N/A') AS mat_class
+FROM recon"""),
+        "provisioning_rates": f"""
+SELECT wpno_i, count(*) AS planned_lines, count(*) FILTER (WHERE confirmed_qty > 0) AS confirmed_lines,
+       count(*) FILTER (WHERE confirmed_qty > 0) * 100.0 / count(*) AS confirmed_pct,
+       count(*) FILTER (WHERE externally_provisioned = 'Y') AS external_lines,
+       count(*) FILTER (WHERE externally_provisioned = 'Y') * 100.0 / count(*) AS external_pct
+FROM {plan_lines} GROUP BY wpno_i""",
+        "confirmation_gap": gaps,
+        "confirmation_gap_total": f"""
+SELECT wpno_i, sum(gap) AS total_gap, sum(qty) AS total_qty,
+       CASE WHEN sum(qty) > 0 THEN sum(gap)::DOUBLE / sum(qty) * 100 ELSE 0.0 END AS gap_pct,
+       count(*) FILTER (WHERE gap > 0) = 0 AS all_confirmed
+FROM ({gaps}) GROUP BY wpno_i""",
+        "top_confirmation_gaps": f"""
+SELECT * FROM (
+  SELECT wpno_i, CAST(row_number() OVER (PARTITION BY wpno_i ORDER BY gap DESC, partno) AS INTEGER) AS rank,
+         partno, coalesce(description, 'N/A') AS description, qty, confirmed_qty, gap,
+         coalesce(externally_provisioned, 'N') AS externally_provisioned, cost
+  FROM ({gaps}) WHERE gap > 0) WHERE rank <= 10""",
+        "provisioning_breakdown": f"""
+SELECT wpno_i, externally_provisioned, count(partno) AS part_count,
+       coalesce(sum(average_price), 0) AS total_cost
+FROM {plan_lines} WHERE externally_provisioned IS NOT NULL GROUP BY ALL""",
+    }
+
+
+#: Reference SQL (DuckDB) of the reconciliation and its reports, by name.
+RECONCILE_SQL = _sql()

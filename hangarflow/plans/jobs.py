@@ -358,3 +358,16 @@ def top_planned_lines(spark, tables_dir, k=10):
 def top_consumed_lines(spark, tables_dir, k=10):
     t = _t(spark, tables_dir)
     return material_lists.top_consumed_lines(t.workpacks, t.kept, k)
+
+
+#: Reference SQL (DuckDB) of the row counts reported by load_typed_tables.
+LOAD_TYPED_TABLES_SQL = """
+SELECT 'workpacks' AS table_name, count(*) AS rows_read, count(*) AS rows_written, 0 AS rows_dropped
+FROM workpacks
+UNION ALL SELECT 'utilization', count(*), count(*), 0 FROM utilization
+UNION ALL SELECT 'consumption', count(*),
+                 count(*) FILTER (WHERE vm IN ('AA', 'EA', 'AS', 'ES', 'YA', 'YE')),
+                 count(*) FILTER (WHERE vm IS NULL OR vm NOT IN ('AA', 'EA', 'AS', 'ES', 'YA', 'YE'))
+          FROM consumption
+UNION ALL SELECT 'planned_material', count(*), count(*), 0 FROM planned_material
+"""

@@ -120,3 +120,41 @@ def current_files(report: DataFrame, manifest: DataFrame) -> DataFrame:
     tables = F.create_map(*[x for k, v in ROLE_TABLES.items() for x in (F.lit(k), F.lit(v))])
     return (report.filter(F.col("is_current"))
             .select("role", tables[F.col("role")].alias("table_name"), "upload_id", "file_name"))
+
+
+def _sql():
+    cases = []
+    for role, required in REQUIRED.items():
+        items = ", ".join(f"'{c}'" for c in required)
+        cases.append(f"WHEN role = '{role}' THEN list_filter([{items}], lambda x: NOT list_contains(column_names, x))")
+    names = " ".join(f"WHEN role = '{k}' THEN '{v}'" for k, v in ROLE_NAMES.items())
+    return f"""
+WITH r AS (
+  SELECT *, CASE WHEN list_contains(column_names, 'is_c_check') AND list_contains(column_names, 'wpno')
+                 THEN 'workpacks'
+                 WHEN list_contains(column_names, 'tah') AND list_contains(column_names, 'tac')
+                 THEN 'utilization'
+                 WHEN list_contains(column_names, 'vm') AND list_contains(column_names, 'del_date')
+                 THEN 'consumption'
+                 WHEN list_contains(column_names, 'partno') AND list_contains(column_names, 'wpno_i')
+                      AND NOT list_contains(column_names, 'vm') THEN 'planned' END AS role
+  FROM upload_manifest),
+m AS (SELECT *, coalesce(CASE {' '.join(cases)} END, []::VARCHAR[]) AS missing_columns,
+             CASE {names} END AS role_name FROM r),
+s AS (SELECT *, CASE WHEN read_error IS NULL AND role IS NOT NULL AND len(missing_columns) = 0
+                     THEN 'success' ELSE 'error' END AS status FROM m),
+cur AS (SELECT role, arg_max(upload_id, (uploaded_at, upload_id)) AS cur FROM s
+        WHERE status = 'success' GROUP BY role)
+SELECT upload_id, file_name, s.role, missing_columns, status,
+       CASE WHEN read_error IS NOT NULL THEN 'Error loading: ' || read_error
+            WHEN s.role IS NULL THEN 'Could not detect file type based on columns'
+            WHEN len(missing_columns) > 0
+            THEN 'Missing columns for ' || role_name || ': ' || array_to_string(missing_columns, ', ')
+            ELSE 'Recognized as: ' || role_name || ' (' || coalesce(row_count::VARCHAR, '0') || ' rows)'
+       END AS message,
+       coalesce(upload_id = cur.cur, false) AS is_current
+FROM s LEFT JOIN cur ON cur.role = s.role"""
+
+
+#: Reference SQL (DuckDB) of the upload classification.
+INGEST_UPLOADS_SQL = _sql()

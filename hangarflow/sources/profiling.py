@@ -81,3 +81,16 @@ def profile_values(df: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("column_name", "value", "count", "rank")
+
+
+#: Reference SQL (DuckDB) of the value frequencies on the visit table, whose
+#: name-chosen columns are description (top 10), station and check_type.
+PROFILE_WORKPACK_VALUES_SQL = """
+WITH p AS (SELECT 'description' AS column_name, description AS value FROM workpacks
+           UNION ALL SELECT 'station', station FROM workpacks
+           UNION ALL SELECT 'check_type', check_type FROM workpacks),
+c AS (SELECT column_name, value, count(*) AS count FROM p WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) AS INTEGER)
+                AS rank FROM c)
+SELECT * FROM r WHERE column_name <> 'description' OR rank <= 10
+"""

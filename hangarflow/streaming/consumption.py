@@ -120,3 +120,14 @@ def workpack_totals(spark: SparkSession, out_dir: str) -> DataFrame:
                .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
                .select(*keys, "v.*"))
     return matching.totals_from_partials(current)
+
+
+#: Reference SQL (DuckDB): what the kept/quarantine sinks hold, summarised
+#: per stored voucher mode, computed in one batch over the whole table.
+KEPT_CONSUMPTION_SUMMARY_SQL = """
+SELECT vm, coalesce(vm IN ('AA', 'EA', 'AS', 'ES', 'YA', 'YE'), false) AS kept,
+       CASE WHEN vm IN ('AA', 'EA', 'AS', 'ES') THEN 'consumable'
+            WHEN vm IN ('YA', 'YE') THEN 'rotable' END AS material_category,
+       count(*) AS rows, min(posted_at) AS first_posted, max(posted_at) AS last_posted
+FROM consumption GROUP BY vm
+"""

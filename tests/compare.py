@@ -5,6 +5,7 @@ import os
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["workpacks", "utilization", "consumption", "planned_material",
@@ -32,6 +33,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             return _norm(v.item())
