@@ -21,6 +21,16 @@ from pyspark.sql import functions as F
 _ID_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null equals null, keeping one copy of each key."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def top_k(df: DataFrame, keys: list[str], order: list[Column], k: int,
           rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each group by ``order`` (ties must be broken)."""
@@ -43,7 +53,7 @@ def number_within_groups(df: DataFrame, keys: list[str], order: list[Column],
     earlier = (Window.partitionBy(*keys).orderBy("_part")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = ordered.join(offsets.drop("_n"), ["_part", *keys] if keys else ["_part"])
+    joined = join_on_keys(ordered, offsets.drop("_n"), ["_part", *keys])
     return (joined.withColumn(rank_col,
                               (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int"))
             .drop("_rid", "_part", "_first", "_before"))
@@ -67,7 +77,7 @@ def exact_median(df: DataFrame, value: str, keys: list[str] | None = None,
     ranked = number_within_groups(vals, group, [F.col("_v").asc()], "_pos")
     lo = F.floor((F.col("_cnt") + 1) / 2)
     hi = F.floor(F.col("_cnt") / 2) + 1
-    middle = (ranked.join(sizes, group)
+    middle = (join_on_keys(ranked, sizes, group)
               .filter((F.col("_pos") == lo) | (F.col("_pos") == hi))
               .groupBy(*group).agg(F.avg("_v").alias(alias)))
     return middle.drop("_g") if not keys else middle
