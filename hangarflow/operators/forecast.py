@@ -20,7 +20,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hangarflow.operators.ranking import exact_median, number_within_groups, top_k
+from hangarflow.operators.ranking import exact_median, join_on_keys, number_within_groups, top_k
 from hangarflow.session import shared_dir
 
 #: Feature columns in model order, with their readable names.
@@ -258,6 +258,13 @@ def feature_importance(model: PipelineModel, k: int = 10) -> DataFrame:
     return frame.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
 
 
+def _all_present(df: DataFrame, cols: list[str]) -> Column:
+    cond = F.col(cols[0]).isNotNull()
+    for c in cols[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def similar_checks(master: DataFrame, workpacks: DataFrame, requests: DataFrame,
                    k: int = 5) -> DataFrame:
     """The k past C-checks with consumption most similar to each request.
@@ -272,33 +279,36 @@ def similar_checks(master: DataFrame, workpacks: DataFrame, requests: DataFrame,
     joined, on equal attributes only, to the k smallest candidates of each
     attribute combination, plus the k smallest overall: at most 8k rows.
     """
-    attrs = {"ac_typ": "ac_typ", "station": "station", "is_eol": "is_eol"}
+    attrs = ["ac_typ", "station", "is_eol"]
     candidates = (master.filter((F.col("is_c_check") == 1)
                                 & F.col("consumed_parts_count").isNotNull())
                   .join(workpacks.select("wpno_i", "wpno"), "wpno_i", "left")
                   .select("wpno_i", "wpno", "ac_registr", "ac_typ", "station", "is_eol",
                           "consumed_parts_count", "consumed_cost"))
-    req = requests.select("request_id", *[F.col(c).alias(f"r_{c}") for c in attrs])
-    pools = []
-    for size in (1, 2, 3):
-        for subset in combinations(attrs, size):
-            keys = list(subset)
-            present = F.col(keys[0]).isNotNull()
-            for c in keys[1:]:
-                present = present & F.col(c).isNotNull()
-            smallest = top_k(candidates.filter(present), keys, [F.asc("wpno_i")], k, "_r").drop("_r")
-            cond = None
-            for c in keys:
-                term = F.col(f"r_{c}") == F.col(c)
-                cond = term if cond is None else cond & term
-            pools.append(req.join(smallest, cond).select("request_id", *candidates.columns, *req.columns[1:]))
-    overall = top_k(candidates.withColumn("_g", F.lit(0)), ["_g"], [F.asc("wpno_i")], k, "_r").drop("_g", "_r")
-    pools.append(req.join(F.broadcast(overall), how="cross")  # at most k rows
-                 .select("request_id", *candidates.columns, *req.columns[1:]))
-    pool = pools[0]
-    for p in pools[1:]:
-        pool = pool.unionByName(p)
-    pool = pool.dropDuplicates(["request_id", "wpno_i"])
+    subsets = [s for n in (1, 2, 3) for s in combinations(attrs, n)]
+
+    def keyed(df: DataFrame, prefix: str) -> Column:
+        # one (subset, key) per attribute subset whose attributes are all present
+        return F.explode(F.array(*[
+            F.when(_all_present(df, [f"{prefix}{a}" for a in s]),
+                   F.struct(F.lit(i).alias("subset"),
+                            *[(F.col(f"{prefix}{a}") if a in s else F.lit(None)).cast("string")
+                              .alias(f"k_{a}") for a in attrs]))
+            for i, s in enumerate(subsets)]))
+
+    cand_keys = (candidates.select("*", keyed(candidates, "").alias("key"))
+                 .filter(F.col("key").isNotNull()).select("*", "key.*").drop("key"))
+    pruned = top_k(cand_keys, ["subset", *[f"k_{a}" for a in attrs]], [F.asc("wpno_i")], k, "_r")
+    req = requests.select("request_id", *[F.col(a).alias(f"r_{a}") for a in attrs])
+    req_keys = (req.select("*", keyed(req, "r_").alias("key"))
+                .filter(F.col("key").isNotNull()).select("*", "key.*").drop("key"))
+    matched = (join_on_keys(req_keys, pruned.drop("_r"), ["subset", *[f"k_{a}" for a in attrs]])
+               .select("request_id", *candidates.columns, *[f"r_{a}" for a in attrs]))
+    overall = top_k(candidates.withColumn("_g", F.lit(0)), ["_g"], [F.asc("wpno_i")], k, "_r") \
+        .drop("_g", "_r")
+    anything = (req.join(F.broadcast(overall), how="cross")  # at most k rows
+                .select("request_id", *candidates.columns, *[f"r_{a}" for a in attrs]))
+    pool = matched.unionByName(anything).dropDuplicates(["request_id", "wpno_i"])
 
     def eq(c: str) -> Column:
         return F.coalesce(F.col(f"r_{c}") == F.col(c), F.lit(False))

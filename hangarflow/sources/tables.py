@@ -126,17 +126,25 @@ class Tables:
     def uploads(self) -> DataFrame:
         return self.raw("upload_manifest").select(*schemas.UPLOAD_MANIFEST.fieldNames())
 
+    def _saved(self, df: DataFrame) -> DataFrame:
+        # written once to the shared checkpoint folder: every report built from
+        # this instance reads the saved rows instead of recomputing the joins
+        from hangarflow.session import shared_dir
+
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def master(self) -> DataFrame:
         from hangarflow.operators.master import master_view
 
-        return master_view(self.workpacks, self.utilization, self.kept, self.planned)
+        return self._saved(master_view(self.workpacks, self.utilization, self.kept, self.planned))
 
     @cached_property
     def recon(self) -> DataFrame:
         from hangarflow.operators.reconcile import reconcile_parts
 
-        return reconcile_parts(self.workpacks, self.planned, self.kept)
+        return self._saved(reconcile_parts(self.workpacks, self.planned, self.kept))
 
     def checks(self, ac_typ: str = "All", check_type: str = "All",
                station: str = "All") -> DataFrame:
