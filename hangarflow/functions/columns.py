@@ -102,6 +102,14 @@ def compact_currency(value: ColumnOrName) -> Column:
     return compact_number(value, "€")
 
 
+def currency_label(value: ColumnOrName, places: int = 2) -> Column:
+    """Fixed euro text such as '€1,234.50' or '-€12.00'; null gives 'N/A'."""
+    v = _col(value).cast("double")
+    sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
+    return F.when(v.isNull(), F.lit("N/A")).otherwise(
+        F.concat(sign, F.lit("€"), _fixed(F.abs(v), places, True)))
+
+
 def percent_label(value: ColumnOrName, places: int = 1) -> Column:
     """'12.3%'; null gives 'N/A'."""
     v = _col(value).cast("double")

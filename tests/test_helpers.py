@@ -84,6 +84,13 @@ def test_compact_labels(spark):
     assert [r[0] for r in df.select(percent_label("v")).collect()][4] == "N/A"
 
 
+def test_fixed_currency_label(spark):
+    from hangarflow.functions.columns import currency_label
+
+    df = spark.createDataFrame([(1234.5,), (-12.0,), (None,)], "v double")
+    assert [r[0] for r in df.select(currency_label("v")).collect()] == ["€1,234.50", "-€12.00", "N/A"]
+
+
 def test_check_type_categories(spark):
     df = spark.createDataFrame([("72M",), ("C-24M",), ("6Y",), ("2Y",), ("EOL",), (None,)], "c string")
     got = [r[0] for r in df.select(check_type_category("c")).collect()]
