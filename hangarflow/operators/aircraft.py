@@ -9,7 +9,8 @@ from hangarflow.functions.columns import pct
 from hangarflow.operators.ranking import top_k
 from hangarflow.sources.tables import issued_lines
 
-#: Defaults of a forecast request when the aircraft has no known state.
+#: Defaults of a forecast request when the aircraft's latest check has no
+#: hours or cycles; an aircraft without any check would start from type A320S.
 DEFAULT_HOURS = 10000.0
 DEFAULT_CYCLES = 5000.0
 DEFAULT_TYPE = "A320S"
@@ -109,7 +110,7 @@ def latest_aircraft_state(master: DataFrame) -> DataFrame:
         F.struct("wpno_i", "ac_typ", "station", "is_eol", "aircraft_hours", "aircraft_cycles"),
         latest).alias("s"))
     return state.select(
-        "ac_registr", "s.wpno_i", F.coalesce(F.col("s.ac_typ"), F.lit(DEFAULT_TYPE)).alias("ac_typ"),
+        "ac_registr", "s.wpno_i", "s.ac_typ",
         "s.station", "s.is_eol",
         F.coalesce(F.col("s.aircraft_hours"), F.lit(DEFAULT_HOURS)).alias("aircraft_hours"),
         F.coalesce(F.col("s.aircraft_cycles"), F.lit(DEFAULT_CYCLES)).alias("aircraft_cycles"))
@@ -198,7 +199,7 @@ FROM s"""),
 , l AS (SELECT *, row_number() OVER (PARTITION BY ac_registr
                                      ORDER BY start_date DESC NULLS LAST, wpno_i) AS rn
         FROM checks WHERE ac_registr IS NOT NULL)
-SELECT ac_registr, wpno_i, coalesce(ac_typ, 'A320S') AS ac_typ, station, is_eol,
+SELECT ac_registr, wpno_i, ac_typ, station, is_eol,
        coalesce(aircraft_hours, 10000.0) AS aircraft_hours,
        coalesce(aircraft_cycles, 5000.0) AS aircraft_cycles
 FROM l WHERE rn = 1"""),

@@ -340,7 +340,7 @@ def forecast_budget(forecasts: DataFrame, master: DataFrame) -> DataFrame:
     return (forecasts.join(F.broadcast(cpp), how="left")  # one-row table
             .select("request_id", "cost_per_part",
                     (F.col("predicted_parts").cast("double") * F.col("cost_per_part")).alias("budget"),
-                    F.floor((F.col("upper") - F.col("lower")) / 2).cast("bigint").alias("buffer"),
+                    ((F.col("upper") - F.col("lower")) / 2).cast("bigint").alias("buffer"),  # toward zero
                     confidence_level(F.col("confidence")).alias("confidence_level")))
 
 

@@ -64,7 +64,10 @@ def fit_forecaster(spark: SparkSession, tables_dir: str, model_path: str) -> For
     version = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
     vdir = f"{model_path}/versions/{version}"
 
-    tables.master.write.mode("errorifexists").parquet(f"{vdir}/master")
+    from hangarflow.operators.master import master_view
+
+    (master_view(tables.workpacks, tables.utilization, tables.kept, tables.planned)
+     .write.mode("errorifexists").parquet(f"{vdir}/master"))
     master = spark.read.parquet(f"{vdir}/master")
     n = forecast.training_rows(master).count()
     if n < forecast.MIN_TRAINING_ROWS:

@@ -98,8 +98,11 @@ def voucher_mode_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_master_view(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the master table, one row per visit, and return it."""
+    from hangarflow.operators.master import master_view as build
+
+    t = _t(spark, tables_dir)
     out = out_dir or new_output_dir(spark, "master_view")
-    _t(spark, tables_dir).master.write.mode("errorifexists").parquet(out)
+    build(t.workpacks, t.utilization, t.kept, t.planned).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -260,8 +263,10 @@ def top_parts_by_type(spark, tables_dir, k=10):
 
 def reconcile_parts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the part reconciliation of every eligible C-check and return it."""
+    t = _t(spark, tables_dir)
     out = out_dir or new_output_dir(spark, "reconcile_parts")
-    _t(spark, tables_dir).recon.write.mode("errorifexists").parquet(out)
+    (reconcile.reconcile_parts(t.workpacks, t.planned, t.kept)
+     .write.mode("errorifexists").parquet(out))
     return spark.read.parquet(out)
 
 
