@@ -6,9 +6,9 @@ partition before any task sees it whole.
 
 ``number_within_groups`` numbers every row of its group without putting a group
 in one task: rows are range-partitioned on (group, order), so a hot group is
-split over several partitions; inside a partition the rows are sorted and take
-consecutive ids; a small table of per-(partition, group) counts gives each
-piece the number of rows of its group in earlier partitions.
+split over several partitions; inside a partition the sorted rows are numbered
+in one vectorised Arrow pass; a group continued from earlier partitions adds
+the number of its rows there.
 
 ``exact_median`` picks the middle row(s) of each group from that numbering.
 """
@@ -17,9 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-_ID_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
-
+from pyspark.sql import types as T
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where null equals null, keeping one copy of each key."""
@@ -40,23 +38,79 @@ def top_k(df: DataFrame, keys: list[str], order: list[Column], k: int,
             .withColumn(rank_col, F.col(rank_col).cast("int")))
 
 
+def _run_numbers(keys: list[str]):
+    """Arrow function numbering rows 1, 2, ... within runs of equal keys.
+
+    Rows arrive sorted by (keys, order) within a partition; numbering carries
+    across batches of the same partition.
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def same_as_previous(col: pa.Array) -> np.ndarray:
+        a, b = col.slice(1), col.slice(0, len(col) - 1)
+        eq = pc.fill_null(pc.equal(a, b), False)
+        both_null = pc.and_(pc.is_null(a), pc.is_null(b))
+        return np.asarray(pc.or_(eq, both_null).to_numpy(zero_copy_only=False), dtype=bool)
+
+    def run(batches):
+        last_key, last_count = None, 0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                yield batch.append_column("_local", pa.array([], pa.int64()))
+                continue
+            cols = [batch.column(k) for k in keys]
+            starts = np.ones(n, dtype=bool)
+            if n > 1:
+                same = np.ones(n - 1, dtype=bool)
+                for c in cols:
+                    same &= same_as_previous(c)
+                starts[1:] = ~same
+            first_key = tuple(c[0].as_py() for c in cols)
+            continues = last_key is not None and first_key == last_key
+            idx = np.arange(n)
+            run_start = np.maximum.accumulate(np.where(starts, idx, 0))
+            local = idx - run_start + 1
+            if continues:
+                head = run_start == 0
+                local[head] += last_count
+            last_key = tuple(c[n - 1].as_py() for c in cols)
+            last_count = int(local[-1])
+            yield batch.append_column("_local", pa.array(local, pa.int64()))
+
+    return run
+
+
 def number_within_groups(df: DataFrame, keys: list[str], order: list[Column],
                          rank_col: str = "rank") -> DataFrame:
-    """Number every row of each group 1..n by ``order``, skew-safe."""
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    ordered = (df.repartitionByRange(*sort_cols)
+    """Number every row of each group 1..n by ``order``, skew-safe.
+
+    One range shuffle on (keys, order) splits any hot group over several
+    partitions; each partition numbers its sorted rows in one vectorised pass;
+    a group that continues from earlier partitions adds the count of its rows
+    there.  Only the first group of a partition can continue, so that carry
+    table has at most one row per partition and is broadcast.
+    """
+    keyed = df.withColumn("_g", F.lit(0)) if not keys else df
+    group = keys or ["_g"]
+    sort_cols = [F.col(k).asc_nulls_first() for k in group] + list(order)
+    ordered = (keyed.repartitionByRange(*sort_cols)
                .sortWithinPartitions(*sort_cols)
-               .withColumn("_rid", F.monotonically_increasing_id())
-               .withColumn("_part", F.shiftright(F.col("_rid"), _ID_BITS)))
-    pieces = (ordered.groupBy("_part", *keys)
-              .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    earlier = (Window.partitionBy(*keys).orderBy("_part")
+               .withColumn("_part", F.spark_partition_id()))
+    schema = T.StructType(ordered.schema.fields + [T.StructField("_local", T.LongType(), False)])
+    numbered = ordered.mapInArrow(_run_numbers(group), schema)
+    pieces = ordered.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy(*group).orderBy("_part")
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = join_on_keys(ordered, offsets.drop("_n"), ["_part", *keys])
-    return (joined.withColumn(rank_col,
-                              (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int"))
-            .drop("_rid", "_part", "_first", "_before"))
+    carry = (pieces.withColumn("_before", F.sum("_n").over(earlier))
+             .filter(F.col("_before") > 0).drop("_n"))
+    joined = join_on_keys(numbered, F.broadcast(carry), ["_part", *group], "left")
+    out = (joined.withColumn(rank_col, (F.col("_local") + F.coalesce(F.col("_before"), F.lit(0)))
+                             .cast("int"))
+           .drop("_local", "_part", "_before"))
+    return out.drop("_g") if not keys else out
 
 
 def exact_median(df: DataFrame, value: str, keys: list[str] | None = None,

@@ -105,3 +105,19 @@ def test_check_label(spark):
                                "wpno string, ac_registr string, ac_typ string, start_date timestamp_ntz")
     got = [r[0] for r in df.select(check_label()).collect()]
     assert got == ["A/H-1 - QA-X (NB220) - 2021-03-04", "B/H-2 - nan (nan) - N/A"]
+
+
+def test_numbering_carries_across_partitions(spark, skewed):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "23")
+        order = [F.asc("v"), F.asc("id")]
+        got = number_within_groups(skewed, ["g"], order).select("g", "id", "rank")
+        w = Window.partitionBy("g").orderBy(*order)
+        want = skewed.select("g", "id", F.row_number().over(w).alias("rank"))
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    finally:
+        spark.conf.set(key, before)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
