@@ -95,6 +95,11 @@ def utilization_trendline(master: DataFrame, min_rows: int = 6) -> DataFrame:
         F.count(F.lit(1)).alias("n_points"),
         F.covar_pop(xv, y).alias("_cxy"), F.var_pop(xv).alias("_vx"),
         F.avg(xv).alias("_mx"), F.avg(y).alias("_my"), _pearson(xv, y).alias("_r"))
+    # two rows per type, even when one x has no values
+    frame = types.select("ac_typ", F.explode(F.array(F.lit("aircraft_hours"),
+                                                     F.lit("aircraft_cycles"))).alias("x"))
+    stats = (frame.join(stats, ["ac_typ", "x"], "left")
+             .withColumn("n_points", F.coalesce(F.col("n_points"), F.lit(0)).cast("bigint")))
     ok = (F.col("n_points") >= 2) & (F.col("_vx") > 0)
     slope = F.when(ok, F.col("_cxy") / F.col("_vx"))
     return stats.select("ac_typ", "x", "n_points", slope.alias("slope"),
@@ -187,9 +192,12 @@ SELECT ac_typ, n_rows, r_hours, {strength('r_hours')} AS strength_hours,
         "utilization_trendline": with_checks(rows + f"""
 , l AS (SELECT ac_typ, 'aircraft_hours' AS x, h AS xv, y FROM r
         UNION ALL SELECT ac_typ, 'aircraft_cycles', c, y FROM r),
-s AS (SELECT ac_typ, x, count(*) AS n_points, covar_pop(xv, y) AS cxy, var_pop(xv) AS vx,
+a AS (SELECT ac_typ, x, count(*) AS n_points, covar_pop(xv, y) AS cxy, var_pop(xv) AS vx,
              avg(xv) AS mx, avg(y) AS my, {pearson('xv', 'y')} AS rr
-      FROM l WHERE xv IS NOT NULL AND ac_typ IN (SELECT ac_typ FROM ty) GROUP BY ac_typ, x)
+      FROM l WHERE xv IS NOT NULL AND ac_typ IN (SELECT ac_typ FROM ty) GROUP BY ac_typ, x),
+s AS (SELECT ty.ac_typ, xs.x, coalesce(a.n_points, 0) AS n_points, a.cxy, a.vx, a.mx, a.my, a.rr
+      FROM ty CROSS JOIN (VALUES ('aircraft_hours'), ('aircraft_cycles')) xs(x)
+      LEFT JOIN a ON a.ac_typ = ty.ac_typ AND a.x = xs.x)
 SELECT ac_typ, x, n_points,
        CASE WHEN n_points >= 2 AND vx > 0 THEN cxy / vx END AS slope,
        CASE WHEN n_points >= 2 AND vx > 0 THEN my - cxy / vx * mx END AS intercept,

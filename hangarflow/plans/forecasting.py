@@ -117,35 +117,43 @@ def train_material_model(spark: SparkSession, tables_dir: str, model_path: str |
 # ---------------------------------------------------------------- features
 
 def encode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code dictionaries of aircraft type and station."""
     return forecast.encode_labels(Tables(spark, tables_dir).master)
 
 
 def training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecaster's training matrix."""
     return forecast.training_features(Tables(spark, tables_dir).master)
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training features scaled to zero mean and unit variance."""
     return forecast.standardize_features(training_features(spark, tables_dir))
 
 
 def training_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of the training label."""
     return forecast.training_stats(training_features(spark, tables_dir))
 
 
 def accuracy_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median consumed/planned parts ratio."""
     return forecast.accuracy_factor(Tables(spark, tables_dir).master)
 
 
 def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows of the forecast requests."""
     t = Tables(spark, tables_dir)
     return forecast.request_features(t.requests, forecast.encode_labels(t.master))
 
 
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated R² of the forecaster."""
     return forecast.cross_validate(training_features(spark, tables_dir))
 
 
 def similar_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most similar past C-checks of each request."""
     t = Tables(spark, tables_dir)
     return forecast.similar_checks(t.master, t.workpacks, t.requests)
 
@@ -154,6 +162,7 @@ def similar_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_with_interval(spark: SparkSession, tables_dir: str,
                           model_path: str | None = None) -> DataFrame:
+    """Forest prediction, interval and confidence per request."""
     f = fit_or_load(spark, tables_dir, model_path)
     t = Tables(spark, tables_dir)
     return forecast.predict_with_interval(f.model, forecast.request_features(t.requests, f.dictionaries))
@@ -161,6 +170,7 @@ def predict_with_interval(spark: SparkSession, tables_dir: str,
 
 def feature_importance(spark: SparkSession, tables_dir: str,
                        model_path: str | None = None) -> DataFrame:
+    """Importance of each forecaster feature."""
     return forecast.feature_importance(fit_or_load(spark, tables_dir, model_path).model)
 
 
@@ -175,12 +185,14 @@ def _forecasts(spark: SparkSession, tables_dir: str, model_path: str | None):
 
 
 def forecast_budget(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Budget, buffer and confidence level per request."""
     t, _, chosen = _forecasts(spark, tables_dir, model_path)
     return forecast.forecast_budget(chosen, t.master)
 
 
 def forecast_vs_similar(spark: SparkSession, tables_dir: str,
                         model_path: str | None = None) -> DataFrame:
+    """Forecast against similar past checks per request."""
     t, _, chosen = _forecasts(spark, tables_dir, model_path)
     return forecast.forecast_vs_similar(chosen, forecast.similar_checks(t.master, t.workpacks, t.requests))
 

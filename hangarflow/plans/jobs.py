@@ -56,43 +56,52 @@ def load_typed_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
 # ---------------------------------------------------------------- attribution
 
 def utilization_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft hours and cycles of each visit at its start (as-of join)."""
     t = _t(spark, tables_dir)
     return asof.utilization_asof(t.workpacks, t.utilization)
 
 
 def match_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept lines paired with the visit whose key they are booked to."""
     t = _t(spark, tables_dir)
     return matching.match_direct(t.workpacks, t.kept)
 
 
 def match_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unkeyed kept lines paired with unbooked visits by station and window."""
     t = _t(spark, tables_dir)
     return matching.match_interval(t.workpacks, t.kept)
 
 
 def match_narrow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interval pairs narrowed to each visit's first non-empty tier."""
     t = _t(spark, tables_dir)
     return matching.match_narrow(t.workpacks, t.kept)
 
 
 def matched_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumption totals of each visit from its attributed lines."""
     t = _t(spark, tables_dir)
     return matching.matched_consumption(t.workpacks, t.kept)
 
 
 def consumption_by_workpack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of keyed kept lines per booked visit key."""
     return aggregates.consumption_by_workpack(_t(spark, tables_dir).kept)
 
 
 def planned_by_workpack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan totals per visit key."""
     return aggregates.planned_by_workpack(_t(spark, tables_dir).planned)
 
 
 def consumption_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, cost and quantity of consumables and rotables."""
     return aggregates.consumption_by_category(_t(spark, tables_dir).kept)
 
 
 def voucher_mode_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept lines per voucher mode, all six listed."""
     return aggregates.voucher_mode_counts(_t(spark, tables_dir).kept)
 
 
@@ -114,147 +123,181 @@ def master_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- overview
 
 def filter_checks(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
+    """The C-checks of the master view, optionally filtered."""
     return overview.filter_checks_report(_t(spark, tables_dir).master, ac_typ, check_type, station)
 
 
 def comparable_checks(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
+    """C-checks with consumption and a plan, and their share."""
     t = _t(spark, tables_dir)
     return overview.comparable_checks(t.master, t.workpacks, ac_typ, check_type, station)
 
 
 def check_scorecard(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
+    """Scorecard per C-check: coverage, variances and colour bands."""
     t = _t(spark, tables_dir)
     return overview.check_scorecard(t.master, t.workpacks, ac_typ, check_type, station)
 
 
 def plan_vs_actual_long(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
+    """Planned and consumed parts and cost of comparable checks, long form."""
     return overview.plan_vs_actual_long(_t(spark, tables_dir).master, ac_typ, check_type, station)
 
 
 def data_completeness(spark, tables_dir):
+    """Data coverage over all visits and C-checks."""
     return overview.data_completeness(_t(spark, tables_dir).master)
 
 
 def filter_domains(spark, tables_dir):
+    """Sorted choices of each selection dimension."""
     t = _t(spark, tables_dir)
     return overview.filter_domains(t.master, t.recon)
 
 
 def overview_kpis(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
+    """Headline figures of the selected C-checks."""
     return overview.overview_kpis(_t(spark, tables_dir).master, ac_typ, check_type, station)
 
 
 def check_counts(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
+    """C-checks per aircraft type and check type, largest first."""
     return overview.check_counts(_t(spark, tables_dir).master, ac_typ, check_type, station)
 
 
 def checks_per_month(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
+    """C-checks per start month."""
     return overview.checks_per_month(_t(spark, tables_dir).master, ac_typ, check_type, station)
 
 
 def station_overview(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
+    """Checks, parts, cost and accuracy per station, busiest first."""
     return overview.station_overview(_t(spark, tables_dir).master, ac_typ, check_type, station)
 
 
 def data_availability(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
+    """Selected checks with utilization, consumption, plan and all three."""
     return overview.data_availability(_t(spark, tables_dir).master, ac_typ, check_type, station)
 
 
 def material_totals(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
+    """Consumed and planned totals, means and exact medians."""
     return overview.material_totals(_t(spark, tables_dir).master, ac_typ, check_type, station)
 
 
 def variance_summary(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
+    """Mean variances and accuracy of comparable checks with directions."""
     return overview.variance_summary(_t(spark, tables_dir).master, ac_typ, check_type, station)
 
 
 def accuracy_histogram(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
+    """Planning accuracy in 20 equal-width bins."""
     return overview.accuracy_histogram(_t(spark, tables_dir).master, ac_typ, check_type, station)
 
 
 def parts_variance_histogram(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
+    """Parts variance of comparable checks in 20 bins."""
     return overview.parts_variance_histogram(_t(spark, tables_dir).master, ac_typ, check_type,
                                              station)
 
 
 def check_labels(spark, tables_dir):
+    """Display label of every visit."""
     return overview.check_labels(_t(spark, tables_dir).workpacks)
 
 
 def check_type_categories(spark, tables_dir):
+    """Check-type codes grouped into year categories."""
     return overview.check_type_categories(_t(spark, tables_dir).workpacks)
 
 
 def report_labels(spark, tables_dir):
+    """Compact display labels of each visit's cost, parts and accuracy."""
     return overview.report_labels(_t(spark, tables_dir).master)
 
 
 # ---------------------------------------------------------------- trends
 
 def accuracy_trend(spark, tables_dir, ac_typ=ALL):
+    """Mean accuracy per month, quarter and year."""
     return trends.accuracy_trend(_t(spark, tables_dir).master, ac_typ)
 
 
 def cost_trend(spark, tables_dir, ac_typ=ALL):
+    """Mean consumed cost per month, quarter and year."""
     return trends.cost_trend(_t(spark, tables_dir).master, ac_typ)
 
 
 def cost_trend_by_type(spark, tables_dir, ac_typ=ALL):
+    """Mean consumed cost per period and aircraft type."""
     return trends.cost_trend_by_type(_t(spark, tables_dir).master, ac_typ)
 
 
 def parts_trend(spark, tables_dir, ac_typ=ALL):
+    """Mean, least and greatest parts count per period."""
     return trends.parts_trend(_t(spark, tables_dir).master, ac_typ)
 
 
 def trend_totals(spark, tables_dir, ac_typ=ALL):
+    """Accuracy, cost and parts statistics over all selected checks."""
     return trends.trend_totals(_t(spark, tables_dir).master, ac_typ)
 
 
 def accuracy_direction(spark, tables_dir, ac_typ=ALL):
+    """Whether accuracy improved, and the best period, per grain."""
     return trends.accuracy_direction(_t(spark, tables_dir).master, ac_typ)
 
 
 def cost_change(spark, tables_dir, ac_typ=ALL):
+    """Percent change of mean cost from first to last period, per grain."""
     return trends.cost_change(_t(spark, tables_dir).master, ac_typ)
 
 
 def station_performance(spark, tables_dir):
+    """Accuracy, cost, parts and duration per station, best first."""
     return trends.station_performance(_t(spark, tables_dir).master)
 
 
 # ---------------------------------------------------------------- aircraft
 
 def aircraft_type_summary(spark, tables_dir):
+    """Checks, coverage and six means per aircraft type."""
     return aircraft.aircraft_type_summary(_t(spark, tables_dir).master)
 
 
 def aircraft_type_comparison(spark, tables_dir):
+    """All aircraft types side by side by check count."""
     return aircraft.aircraft_type_comparison(_t(spark, tables_dir).master)
 
 
 def utilization_correlation(spark, tables_dir):
+    """Correlation of hours and cycles with parts, per type."""
     return aircraft.utilization_correlation(_t(spark, tables_dir).master)
 
 
 def utilization_trendline(spark, tables_dir):
+    """Least-squares lines of parts on hours and cycles, per type."""
     return aircraft.utilization_trendline(_t(spark, tables_dir).master)
 
 
 def latest_aircraft_state(spark, tables_dir):
+    """Type, hours and cycles of each aircraft's latest check."""
     return aircraft.latest_aircraft_state(_t(spark, tables_dir).master)
 
 
 def issued_lines(spark, tables_dir):
+    """Kept lines that issue material."""
     return _issued(_t(spark, tables_dir).kept)
 
 
 def issued_lines_by_type(spark, tables_dir):
+    """Issued lines booked to C-checks, with aircraft type."""
     t = _t(spark, tables_dir)
     return aircraft.issued_lines_by_type(t.workpacks, t.kept)
 
 
 def top_parts_by_type(spark, tables_dir, k=10):
+    """Most frequently issued parts per aircraft type."""
     t = _t(spark, tables_dir)
     return aircraft.top_parts_by_type(t.workpacks, t.kept, k)
 
@@ -271,74 +314,91 @@ def reconcile_parts(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def part_category_counts(spark, tables_dir):
+    """Reconciled parts per category, per check."""
     return reconcile.part_category_counts(_t(spark, tables_dir).recon)
 
 
 def cost_impact(spark, tables_dir):
+    """Over- and under-consumption and net variance, per check."""
     return reconcile.cost_impact(_t(spark, tables_dir).recon)
 
 
 def cost_by_part_category(spark, tables_dir):
+    """Planned and consumed cost per check and part category."""
     return reconcile.cost_by_part_category(_t(spark, tables_dir).recon)
 
 
 def matching_parts_summary(spark, tables_dir):
+    """Parts both planned and used: count, accuracy, cost."""
     return reconcile.matching_parts_summary(_t(spark, tables_dir).recon)
 
 
 def part_cost_variance_histogram(spark, tables_dir):
+    """Non-zero part cost variances per check in 30 bins."""
     return reconcile.part_cost_variance_histogram(_t(spark, tables_dir).recon)
 
 
 def quantity_accuracy_histogram(spark, tables_dir):
+    """Quantity accuracy of matching parts per check in 20 bins."""
     return reconcile.quantity_accuracy_histogram(_t(spark, tables_dir).recon)
 
 
 def top_matching_parts(spark, tables_dir, k=10):
+    """Costliest parts both planned and used, per check."""
     return reconcile.top_matching_parts(_t(spark, tables_dir).recon, k)
 
 
 def top_cost_parts(spark, tables_dir, k=20):
+    """Costliest reconciled parts, per check."""
     return reconcile.top_cost_parts(_t(spark, tables_dir).recon, k)
 
 
 def top_over_consumed(spark, tables_dir, k=10):
+    """Parts most over plan in cost, per check."""
     return reconcile.top_over_consumed(_t(spark, tables_dir).recon, k)
 
 
 def top_under_consumed(spark, tables_dir, k=10):
+    """Parts most under plan in cost, per check."""
     return reconcile.top_under_consumed(_t(spark, tables_dir).recon, k)
 
 
 def cost_hierarchy(spark, tables_dir):
+    """Consumed cost by category and part, per check."""
     return reconcile.cost_hierarchy(_t(spark, tables_dir).recon)
 
 
 def parts_table(spark, tables_dir, category="All", order="cost_variance_desc"):
+    """Reconciled parts per check in a chosen order."""
     return reconcile.parts_table(_t(spark, tables_dir).recon, category, order)
 
 
 def provisioning_rates(spark, tables_dir):
+    """Confirmed and externally provisioned plan lines, per check."""
     t = _t(spark, tables_dir)
     return reconcile.provisioning_rates(t.workpacks, t.planned)
 
 
 def confirmation_gap(spark, tables_dir):
+    """Planned against confirmed quantity per check and part."""
     t = _t(spark, tables_dir)
     return reconcile.confirmation_gap(t.workpacks, t.planned)
 
 
 def confirmation_gap_total(spark, tables_dir):
+    """Net confirmation gap per check."""
     t = _t(spark, tables_dir)
     return reconcile.confirmation_gap_total(reconcile.confirmation_gap(t.workpacks, t.planned))
 
 
 def top_confirmation_gaps(spark, tables_dir, k=10):
+    """Largest positive confirmation gaps, per check."""
     t = _t(spark, tables_dir)
     return reconcile.top_confirmation_gaps(reconcile.confirmation_gap(t.workpacks, t.planned), k)
 
 
 def provisioning_breakdown(spark, tables_dir):
+    """Planned parts and cost per check and provisioning flag."""
     t = _t(spark, tables_dir)
     return reconcile.provisioning_breakdown(t.workpacks, t.planned)
 
@@ -346,21 +406,25 @@ def provisioning_breakdown(spark, tables_dir):
 # ---------------------------------------------------------------- line lists
 
 def planned_material_list(spark, tables_dir):
+    """Every planned line of each C-check, costliest first."""
     t = _t(spark, tables_dir)
     return material_lists.planned_material_list(t.workpacks, t.planned)
 
 
 def consumed_material_list(spark, tables_dir):
+    """Every issued line booked to each C-check, costliest first."""
     t = _t(spark, tables_dir)
     return material_lists.consumed_material_list(t.workpacks, t.kept)
 
 
 def top_planned_lines(spark, tables_dir, k=10):
+    """Costliest planned lines of each C-check."""
     t = _t(spark, tables_dir)
     return material_lists.top_planned_lines(t.workpacks, t.planned, k)
 
 
 def top_consumed_lines(spark, tables_dir, k=10):
+    """Costliest issued lines of each C-check."""
     t = _t(spark, tables_dir)
     return material_lists.top_consumed_lines(t.workpacks, t.kept, k)
 
