@@ -20,7 +20,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hangarflow.operators.ranking import exact_median, join_on_keys, number_within_groups, top_k
+from hangarflow.operators.ranking import (exact_median, join_on_keys, number_within_groups,
+                                         scalar_row, top_k)
 from hangarflow.session import shared_dir
 
 #: Feature columns in model order, with their readable names.
@@ -90,12 +91,9 @@ def fill_values(master: DataFrame) -> DataFrame:
 
 
 def _fill(df: DataFrame, fills: DataFrame) -> DataFrame:
-    wide = fills.groupBy().pivot("feature", MEDIAN_FILLED).agg(F.first("fill"))
-    wide = wide.select(*[F.col(c).alias(f"_fill_{c}") for c in MEDIAN_FILLED])
-    out = df.join(F.broadcast(wide), how="left")  # one-row table of medians
-    for c in MEDIAN_FILLED:
-        out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.col(f"_fill_{c}")))
-    return out.drop(*[f"_fill_{c}" for c in MEDIAN_FILLED])
+    medians = scalar_row(fills.agg(*[F.max(F.when(F.col("feature") == c, F.col("fill"))).alias(c)
+                                     for c in MEDIAN_FILLED]))
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), medians[c]) for c in MEDIAN_FILLED})
 
 
 def training_features(master: DataFrame, dictionaries: DataFrame | None = None,
@@ -114,15 +112,15 @@ def training_features(master: DataFrame, dictionaries: DataFrame | None = None,
 
 def standardize_features(features: DataFrame) -> DataFrame:
     """Each feature scaled to zero mean and unit population variance."""
-    stats = features.agg(*[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in FEATURES],
-                         *[F.stddev_pop(F.col(c).cast("double")).alias(f"_d_{c}") for c in FEATURES])
-    joined = features.join(F.broadcast(stats), how="left")  # one-row table of moments
+    moments = scalar_row(features.agg(
+        *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in FEATURES],
+        *[F.stddev_pop(F.col(c).cast("double")).alias(f"d_{c}") for c in FEATURES]))
     scaled = []
     for c in FEATURES:
-        d = F.col(f"_d_{c}")
+        d = moments[f"d_{c}"]
         scale = F.when(d > 0, d).otherwise(F.lit(1.0))
-        scaled.append(((F.col(c).cast("double") - F.col(f"_m_{c}")) / scale).alias(c))
-    return joined.select("wpno_i", *scaled)
+        scaled.append(((F.col(c).cast("double") - moments[f"m_{c}"]) / scale).alias(c))
+    return features.select("wpno_i", *scaled)
 
 
 def training_stats(features: DataFrame) -> DataFrame:
@@ -139,10 +137,9 @@ def accuracy_factor(master: DataFrame) -> DataFrame:
                          & (F.col("planned_parts_count") > 0))
     ratios = rows.select((F.col("consumed_parts_count").cast("double")
                           / F.col("planned_parts_count").cast("double")).alias("ratio"))
-    median = exact_median(ratios, "ratio", alias="_m")
-    count = rows.agg(F.count(F.lit(1)).alias("rows_used"))
-    return (count.join(F.broadcast(median), how="left")  # both one-row tables
-            .select("rows_used", F.coalesce(F.col("_m"), F.lit(1.0)).alias("factor")))
+    median = exact_median(ratios, "ratio", alias="_m").select("_m").scalar()
+    return rows.agg(F.count(F.lit(1)).alias("rows_used")).select(
+        "rows_used", F.coalesce(median, F.lit(1.0)).alias("factor"))
 
 
 def request_features(requests: DataFrame, dictionaries: DataFrame) -> DataFrame:
@@ -259,6 +256,8 @@ def feature_importance(model: PipelineModel, k: int = 10) -> DataFrame:
 
 
 def _all_present(df: DataFrame, cols: list[str]) -> Column:
+    if not cols:
+        return F.lit(True)
     cond = F.col(cols[0]).isNotNull()
     for c in cols[1:]:
         cond = cond & F.col(c).isNotNull()
@@ -276,8 +275,8 @@ def similar_checks(master: DataFrame, workpacks: DataFrame, requests: DataFrame,
     agrees with it on the attribute set A is among the k smallest keys that
     agree on A (any smaller one scores at least as high), and one that agrees
     on nothing is among the k smallest keys overall.  So each request is
-    joined, on equal attributes only, to the k smallest candidates of each
-    attribute combination, plus the k smallest overall: at most 8k rows.
+    equi-joined, per subset of its attributes (the empty subset included), to
+    the k smallest candidates sharing those values: at most 8k rows.
     """
     attrs = ["ac_typ", "station", "is_eol"]
     candidates = (master.filter((F.col("is_c_check") == 1)
@@ -285,7 +284,8 @@ def similar_checks(master: DataFrame, workpacks: DataFrame, requests: DataFrame,
                   .join(workpacks.select("wpno_i", "wpno"), "wpno_i", "left")
                   .select("wpno_i", "wpno", "ac_registr", "ac_typ", "station", "is_eol",
                           "consumed_parts_count", "consumed_cost"))
-    subsets = [s for n in (1, 2, 3) for s in combinations(attrs, n)]
+    # the empty subset pools the k smallest keys overall, under one shared key
+    subsets = [s for n in (0, 1, 2, 3) for s in combinations(attrs, n)]
 
     def keyed(df: DataFrame, prefix: str) -> Column:
         # one (subset, key) per attribute subset whose attributes are all present
@@ -302,13 +302,9 @@ def similar_checks(master: DataFrame, workpacks: DataFrame, requests: DataFrame,
     req = requests.select("request_id", *[F.col(a).alias(f"r_{a}") for a in attrs])
     req_keys = (req.select("*", keyed(req, "r_").alias("key"))
                 .filter(F.col("key").isNotNull()).select("*", "key.*").drop("key"))
-    matched = (join_on_keys(req_keys, pruned.drop("_r"), ["subset", *[f"k_{a}" for a in attrs]])
-               .select("request_id", *candidates.columns, *[f"r_{a}" for a in attrs]))
-    overall = top_k(candidates.withColumn("_g", F.lit(0)), ["_g"], [F.asc("wpno_i")], k, "_r") \
-        .drop("_g", "_r")
-    anything = (req.join(F.broadcast(overall), how="cross")  # at most k rows
-                .select("request_id", *candidates.columns, *[f"r_{a}" for a in attrs]))
-    pool = matched.unionByName(anything).dropDuplicates(["request_id", "wpno_i"])
+    pool = (join_on_keys(req_keys, pruned.drop("_r"), ["subset", *[f"k_{a}" for a in attrs]])
+            .select("request_id", *candidates.columns, *[f"r_{a}" for a in attrs])
+            .dropDuplicates(["request_id", "wpno_i"]))
 
     def eq(c: str) -> Column:
         return F.coalesce(F.col(f"r_{c}") == F.col(c), F.lit(False))
@@ -336,8 +332,8 @@ def confidence_level(confidence: Column) -> Column:
 
 def forecast_budget(forecasts: DataFrame, master: DataFrame) -> DataFrame:
     """Budget, buffer and confidence level implied by each forecast."""
-    cpp = cost_per_part(master)
-    return (forecasts.join(F.broadcast(cpp), how="left")  # one-row table
+    cpp = cost_per_part(master).scalar()
+    return (forecasts.withColumn("cost_per_part", cpp)
             .select("request_id", "cost_per_part",
                     (F.col("predicted_parts").cast("double") * F.col("cost_per_part")).alias("budget"),
                     ((F.col("upper") - F.col("lower")) / 2).cast("bigint").alias("buffer"),  # toward zero
@@ -366,8 +362,9 @@ def choose_forecast(intervals: DataFrame, req_features: DataFrame, stats: DataFr
     p, s = F.col("_p"), F.col("_s")
     conf = _confidence(p, s)
     planned = F.col("planned_parts_count")
-    adjusted = F.bround(planned.cast("double") * F.col("accuracy_factor"), 0)
-    mean, std = F.col("label_mean"), F.col("label_std")
+    history = scalar_row(stats.select("label_mean", "label_std", "accuracy_factor"))
+    adjusted = F.bround(planned.cast("double") * history["accuracy_factor"], 0)
+    mean, std = history["label_mean"], history["label_std"]
     ml = conf > CONFIDENT_ABOVE
     plan = planned > 0
     method = (F.when(ml, F.lit("ML Model")).when(plan, F.lit("Adjusted Planned Material"))
@@ -378,8 +375,7 @@ def choose_forecast(intervals: DataFrame, req_features: DataFrame, stats: DataFr
     upper = (F.when(ml, F.bround(p + Z95 * s, 0))
              .when(plan, F.bround(1.2 * adjusted, 0)).otherwise(F.bround(mean + std, 0)))
     confidence = F.when(ml, conf).when(plan, F.lit(60.0)).otherwise(F.lit(40.0))
-    joined = (intervals.join(req_features.select("request_id", "planned_parts_count"), "request_id")
-              .join(F.broadcast(stats), how="left"))  # one-row table of statistics
+    joined = intervals.join(req_features.select("request_id", "planned_parts_count"), "request_id")
     return joined.select("request_id", method.alias("method"),
                          pred.cast("bigint").alias("predicted_parts"),
                          lower.cast("bigint").alias("lower"), upper.cast("bigint").alias("upper"),

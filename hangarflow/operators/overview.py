@@ -15,7 +15,7 @@ from hangarflow.functions.columns import (band, check_label, check_type_category
                                           ratio_or_zero)
 from hangarflow.operators.histogram import equal_width_histogram
 from hangarflow.operators.master import ALL, filter_checks
-from hangarflow.operators.ranking import exact_median
+from hangarflow.operators.ranking import exact_median, scalar_row
 
 
 def selection(ac_typ: str = ALL, check_type: str = ALL, station: str = ALL) -> Column:
@@ -52,11 +52,11 @@ def comparable_checks(master: DataFrame, workpacks: DataFrame, ac_typ: str = ALL
                       check_type: str = ALL, station: str = ALL) -> DataFrame:
     """Checks with both consumption and a plan, with their share of all checks."""
     checks = filter_checks(master, ac_typ, check_type, station)
-    totals = checks.agg(F.count_if(_both()).alias("comparable_total"),
-                        F.count(F.lit(1)).alias("checks_total"))
+    totals = scalar_row(checks.agg(F.count_if(_both()).alias("comparable_total"),
+                                   F.count(F.lit(1)).alias("checks_total")))
     rows = _with_labels(checks.filter(_both()).select("wpno_i"), workpacks)
-    return (rows.join(F.broadcast(totals))  # one-row table
-            .select("wpno_i", "label", "comparable_total", "checks_total"))
+    return rows.select("wpno_i", "label", totals["comparable_total"].alias("comparable_total"),
+                       totals["checks_total"].alias("checks_total"))
 
 
 def check_scorecard(master: DataFrame, workpacks: DataFrame, ac_typ: str = ALL,
@@ -227,7 +227,7 @@ def material_totals(master: DataFrame, ac_typ: str = ALL, check_type: str = ALL,
         F.struct(F.lit("planned").alias("side"), F.col("planned_parts_count").alias("parts"),
                  F.col("planned_cost").alias("cost")))).alias("s")
     ).select("s.*").filter(F.col("parts").isNotNull())
-    total = checks.agg(F.count(F.lit(1)).alias("checks_total"))
+    checks_total = checks.agg(F.count(F.lit(1))).scalar()
     stats = sides.groupBy("side").agg(
         F.count(F.lit(1)).alias("checks_with_data"),
         F.sum("parts").cast("bigint").alias("total_parts"),
@@ -239,7 +239,7 @@ def material_totals(master: DataFrame, ac_typ: str = ALL, check_type: str = ALL,
     spark = master.sparkSession
     frame = spark.createDataFrame([("consumed",), ("planned",)], "side string")
     out = (frame.join(stats, "side", "left").join(medians, "side", "left")
-           .join(F.broadcast(total)))  # one-row table
+           .withColumn("checks_total", checks_total))
     return out.select(
         "side", F.coalesce(F.col("checks_with_data"), F.lit(0)).cast("bigint").alias("checks_with_data"),
         "checks_total", pct(F.coalesce(F.col("checks_with_data"), F.lit(0)), "checks_total")

@@ -19,6 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+def scalar_row(one_row: DataFrame) -> Column:
+    """A one-row table as a struct-valued scalar subquery, computed once.
+
+    Fields are read with ``col["name"]``; no join is planned.
+    """
+    return one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("s")).scalar()
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where null equals null, keeping one copy of each key."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from hangarflow.operators import forecast
+from hangarflow.operators.ranking import scalar_row
 from hangarflow.session import dataset_tag, new_output_dir, shared_dir
 from hangarflow.sources.tables import Tables
 
@@ -86,11 +87,11 @@ def fit_forecaster(spark: SparkSession, tables_dir: str, model_path: str) -> For
     cv = forecast.cross_validate(features)
     label = forecast.training_stats(features)
     factor = forecast.accuracy_factor(master)
-    stats = (label.join(factor, how="left").join(cv, how="left")  # one-row tables
-             .select(F.col("n").alias("training_rows"), "label_mean", "label_std", "label_min",
-                     "label_max", F.col("factor").alias("accuracy_factor"),
-                     F.col("r2_mean").alias("cv_r2_mean"), F.col("r2_std").alias("cv_r2_std"),
-                     F.lit(model_path).alias("model_path"), F.lit(version).alias("version")))
+    f, c = scalar_row(factor), scalar_row(cv)
+    stats = label.select(F.col("n").alias("training_rows"), "label_mean", "label_std", "label_min",
+                         "label_max", f["factor"].alias("accuracy_factor"),
+                         c["r2_mean"].alias("cv_r2_mean"), c["r2_std"].alias("cv_r2_std"),
+                         F.lit(model_path).alias("model_path"), F.lit(version).alias("version"))
     stats.write.parquet(f"{vdir}/stats")
     return load_forecaster(spark, model_path, version)
 
