@@ -37,6 +37,16 @@ def load_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _t(spark, tables_dir).kept
 
 
+def load_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed aircraft readings; unparseable dates become null, rows are kept."""
+    return _t(spark, tables_dir).utilization
+
+
+def load_planned_material(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed planned lines, absent optional columns defaulted, nulls kept."""
+    return _t(spark, tables_dir).planned
+
+
 def load_typed_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four typed inputs and report rows read, written and dropped."""
     t = _t(spark, tables_dir)
@@ -429,6 +439,14 @@ def top_consumed_lines(spark, tables_dir, k=10):
     return material_lists.top_consumed_lines(t.workpacks, t.kept, k)
 
 
+#: Reference SQL (DuckDB) of the typed readings and planned lines as stored.
+LOAD_UTILIZATION_SQL = "SELECT ac_registr, date, tah, tac FROM utilization"
+LOAD_PLANNED_MATERIAL_SQL = """
+SELECT plan_line_id, wpno_i, partno, qty, average_price, confirmed_qty, description, tool,
+       mat_class, externally_provisioned
+FROM planned_material
+"""
+
 #: Reference SQL (DuckDB) of the row counts reported by load_typed_tables.
 LOAD_TYPED_TABLES_SQL = """
 SELECT 'workpacks' AS table_name, count(*) AS rows_read, count(*) AS rows_written, 0 AS rows_dropped

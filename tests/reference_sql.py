@@ -10,6 +10,9 @@ REFERENCE_SQL = {
     "load_workpacks": tables.TYPED_WORKPACKS_SQL,
     "load_consumption": tables.KEPT_LINES_SQL,
     "load_typed_tables": jobs.LOAD_TYPED_TABLES_SQL,
+    "load_utilization": jobs.LOAD_UTILIZATION_SQL,
+    "load_planned_material": jobs.LOAD_PLANNED_MATERIAL_SQL,
+    "master_view": master.MASTER_VIEW_SQL,
     "utilization_asof": asof.UTILIZATION_ASOF_SQL,
     "match_direct": matching.MATCH_DIRECT_SQL,
     "match_interval": matching.MATCH_INTERVAL_SQL,

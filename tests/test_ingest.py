@@ -45,3 +45,21 @@ def test_manifest_from_files(spark, tmp_path):
     report = {r.file_name: r for r in ingest_uploads(manifest).collect()}
     assert report[good].status == "success" and report[good].is_current
     assert report[str(tmp_path / "missing.csv")].message.startswith("Error loading: ")
+
+
+def test_table_samples_are_rows_of_their_tables(spark):
+    import json
+    import os
+
+    from hangarflow.plans.intake import INPUT_TABLES, table_samples
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "odd")
+    rows = table_samples(spark, folder).collect()
+    per_table = {}
+    for r in rows:
+        per_table.setdefault(r.table_name, []).append(json.loads(r.row_json))
+    assert set(per_table) == set(INPUT_TABLES)
+    assert all(1 <= len(v) <= 5 for v in per_table.values())
+    ids = {r.wpno_i for r in spark.read.parquet(f"{folder}/workpacks.parquet").select("wpno_i").collect()}
+    assert all(row["wpno_i"] in ids for row in per_table["workpacks"])
