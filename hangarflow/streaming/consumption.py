@@ -11,8 +11,10 @@ progress in a checkpoint folder, so a stopped job resumes where it left off:
   belongs to; the lowest tier present is picked only when the totals are read,
   so a keyed line that arrives late withdraws the visit's interval attribution
   and the final totals equal the batch attribution for any arrival order.
-  Each micro-batch appends its updated rows to a change log; the newest row
-  per key is the current state.
+  Each micro-batch appends its updated rows to a change log partitioned by
+  batch id; the newest row per key is the current state, and
+  :func:`compact_workpack_totals` folds the log into snapshots so readers
+  start from the newest snapshot.
 """
 
 from __future__ import annotations
@@ -91,9 +93,8 @@ def start_workpack_consumption(movements: DataFrame, workpacks: DataFrame, out_d
     partials = matching.station_partials(contributions, ["wpno_i", "tier"])
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        # a replayed batch writes identical rows to a new folder; readers take any
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.parquet(f"{out_dir}/changes/{batch_id:012d}-{uuid.uuid4().hex[:8]}"))
+        # a replayed batch appends identical rows; readers keep one per key
+        batch.write.mode("append").parquet(f"{out_dir}/changes/batch_id={batch_id}")
 
     writer = (partials.writeStream.outputMode("update")
               .foreachBatch(append_changes)
@@ -101,25 +102,60 @@ def start_workpack_consumption(movements: DataFrame, workpacks: DataFrame, out_d
     return _trigger(writer, available_now, interval).start()
 
 
-def workpack_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current per-visit totals from the change log of the totals stream."""
+_PARTIALS = ("wpno_i bigint, tier int, station string, n bigint, qty decimal(28,3), "
+             "cost decimal(28,2), n_cons bigint, n_rot bigint, cost_cons decimal(28,2), "
+             "cost_rot decimal(28,2), first timestamp_ntz, last timestamp_ntz")
+_KEYS = ["wpno_i", "tier", "station"]
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        changes = spark.read.parquet(f"{out_dir}/changes/*")
+        return spark.read.parquet(path)
     except AnalysisException:
-        changes = None
-    if changes is None:
-        empty = spark.createDataFrame([], "wpno_i bigint, tier int, station string, n bigint, "
-                                          "qty decimal(28,3), cost decimal(28,2), n_cons bigint, "
-                                          "n_rot bigint, cost_cons decimal(28,2), "
-                                          "cost_rot decimal(28,2), first timestamp_ntz, "
-                                          "last timestamp_ntz")
-        return matching.totals_from_partials(empty)
-    keys = ["wpno_i", "tier", "station"]
-    values = [c for c in changes.columns if c not in keys + ["batch_id"]]
-    current = (changes.groupBy(*keys)
-               .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-               .select(*keys, "v.*"))
-    return matching.totals_from_partials(current)
+        return None
+
+
+def current_partials(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Newest (visit, tier, station) totals: latest snapshot plus later changes.
+
+    Carries ``batch_id``, the micro-batch that last changed each row.
+    """
+    snapshots = _read_or_none(spark, f"{out_dir}/snapshots")
+    upto = None
+    if snapshots is not None:
+        upto = snapshots.select("upto").distinct().agg(F.max("upto")).first()[0]
+    parts = []
+    if upto is not None:
+        parts.append(snapshots.filter(F.col("upto") == upto).drop("upto"))
+    changes = _read_or_none(spark, f"{out_dir}/changes")
+    if changes is not None:
+        parts.append(changes if upto is None else changes.filter(F.col("batch_id") > upto))
+    if not parts:
+        return spark.createDataFrame([], _PARTIALS + ", batch_id bigint")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in rows.columns if c not in _KEYS + ["batch_id"]]
+    return (rows.groupBy(*_KEYS)
+            .agg(F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("v"))
+            .select(*_KEYS, "v.*"))
+
+
+def compact_workpack_totals(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the change log into a snapshot; returns the last batch it includes.
+
+    Safe while the stream runs: a batch committed after the read stays in the
+    change log and is read on top of the snapshot.  Nothing is deleted.
+    """
+    current = current_partials(spark, out_dir)
+    upto = current.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    current.write.mode("append").parquet(f"{out_dir}/snapshots/upto={upto}")
+    return upto
+
+
+def workpack_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current per-visit totals of the totals stream."""
+    return matching.totals_from_partials(current_partials(spark, out_dir).drop("batch_id"))
 
 
 #: Reference SQL (DuckDB): what the kept/quarantine sinks hold, summarised

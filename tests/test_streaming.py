@@ -43,6 +43,9 @@ def test_workpack_totals_equal_batch_after_restart(spark, arrivals):
     stream.start_workpack_consumption(movements, t.workpacks, out).awaitTermination()
     early = stream.workpack_totals(spark, out)
     assert early.filter(F.col("match_tier") == 0).count() == 0
+    assert stream.compact_workpack_totals(spark, out) is not None
+    assert sorted(map(tuple, stream.workpack_totals(spark, out).collect()), key=str) == \
+        sorted(map(tuple, early.collect()), key=str)
     for i, p in enumerate(parts[3:], start=3):
         _stage(spark, p, source, f"m{i}.parquet")
     movements = stream.read_movements(spark, source, "*.parquet", max_files_per_trigger=1)
