@@ -6,7 +6,7 @@ aggregated in one groupBy, so the three views cost a single shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangarflow.functions.columns import all_periods
@@ -17,7 +17,7 @@ def _checks(master: DataFrame, ac_typ: str) -> DataFrame:
     return filter_checks(master, ac_typ=ac_typ)
 
 
-def _by_period(checks: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+def _by_period(checks: DataFrame) -> DataFrame:
     return (checks.select("*", F.explode(all_periods("start_date")).alias("_p"))
             .select("*", "_p.grain", "_p.period"))
 

@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarflow import schemas
 from hangarflow.operators import (aggregates, aircraft, asof, material_lists, matching,
                                   overview, reconcile, trends)
 from hangarflow.session import new_output_dir
-from hangarflow.sources.tables import Tables, cast_to_schema, issued_lines as _issued
+from hangarflow.sources.tables import Tables, issued_lines as _issued
 from hangarflow.sources.tables import read_table
 
 ALL = "All"
