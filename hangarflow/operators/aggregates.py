@@ -75,7 +75,7 @@ def voucher_mode_counts(kept: DataFrame) -> DataFrame:
             .orderBy("position").drop("position"))
 
 
-#: Reference SQL (DuckDB) for the plan totals per visit key.
+#: Equivalent SQL (DuckDB) for the plan totals per visit key.
 PLANNED_BY_WORKPACK_SQL = """
 SELECT wpno_i, count(partno) AS planned_parts_count,
        coalesce(sum(qty), 0) AS planned_qty,
@@ -126,5 +126,5 @@ LEFT JOIN {kept} k ON k.vm = m.vm GROUP BY m.vm, m.material_category""",
     }
 
 
-#: Reference SQL (DuckDB) of the per-key and per-category aggregates, by name.
+#: Equivalent SQL (DuckDB) of the per-key and per-category aggregates, by name.
 AGGREGATES_SQL = _sql()

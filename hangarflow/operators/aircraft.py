@@ -227,5 +227,5 @@ SELECT * FROM k WHERE rank <= 10""",
     }
 
 
-#: Reference SQL (DuckDB) of the aircraft reports, by report name.
+#: Equivalent SQL (DuckDB) of the aircraft reports, by report name.
 AIRCRAFT_SQL = _sql()

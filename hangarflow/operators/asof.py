@@ -98,7 +98,7 @@ def utilization_asof(workpacks: DataFrame, utilization: DataFrame) -> DataFrame:
                     "source"))
 
 
-#: Reference SQL (DuckDB): the same choice by ranking every reading of the
+#: Equivalent SQL (DuckDB): the same choice by ranking every reading of the
 #: aircraft per visit, as a brute-force statement of the rule.
 UTILIZATION_ASOF_SQL = """
 WITH u AS (SELECT * FROM utilization WHERE ac_registr IS NOT NULL),

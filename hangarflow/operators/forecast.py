@@ -453,5 +453,5 @@ FROM k WHERE rank <= 5""",
     }
 
 
-#: Reference SQL (DuckDB) of the deterministic forecasting steps, by name.
+#: Equivalent SQL (DuckDB) of the deterministic forecasting steps, by name.
 FORECAST_SQL = _sql()

@@ -102,10 +102,10 @@ FROM j
 """
 
 
-#: Reference SQL (DuckDB) for the master view.
+#: Equivalent SQL (DuckDB) for the master view.
 MASTER_VIEW_SQL = _master_sql()
 
-#: Reference SQL (DuckDB) for the C-checks of the master view, with no filter.
+#: Equivalent SQL (DuckDB) for the C-checks of the master view, with no filter.
 CHECKS_SQL = f"SELECT * FROM ({MASTER_VIEW_SQL}) WHERE is_c_check = 1"
 
 
@@ -115,6 +115,6 @@ def with_checks(sql: str) -> str:
             f"checks AS (SELECT * FROM master WHERE is_c_check = 1)\n{sql}")
 
 
-#: Reference SQL (DuckDB) for the display label of a visit row ``w``.
+#: Equivalent SQL (DuckDB) for the display label of a visit row ``w``.
 LABEL_SQL = ("w.wpno || ' - ' || coalesce(w.ac_registr, 'nan') || ' (' || coalesce(w.ac_typ, 'nan')"
              " || ') - ' || coalesce(strftime(w.start_date, '%Y-%m-%d'), 'N/A')")

@@ -177,7 +177,7 @@ _KEPT = """(SELECT *, CASE WHEN vm IN ('AA', 'EA', 'AS', 'ES') THEN 'consumable'
                   AS material_category
            FROM consumption WHERE vm IN ('AA', 'EA', 'AS', 'ES', 'YA', 'YE'))"""
 
-#: Reference SQL (DuckDB) for the interval candidates with each pair's tier,
+#: Equivalent SQL (DuckDB) for the interval candidates with each pair's tier,
 #: written as a plain range join.
 INTERVAL_PAIRS_SQL = f"""
 SELECT v.wpno_i, k.movement_id, k.partno, k.qty, k.average_price, k.del_date, k.station,
@@ -213,7 +213,7 @@ FROM p JOIN (SELECT wpno_i, min(pair_tier) AS t FROM p GROUP BY wpno_i) m
   ON m.wpno_i = p.wpno_i AND m.t = p.pair_tier
 """
 
-#: Reference SQL (DuckDB) for the per-visit totals of attributed lines.
+#: Equivalent SQL (DuckDB) for the per-visit totals of attributed lines.
 MATCHED_CONSUMPTION_SQL = f"""
 WITH p AS ({INTERVAL_PAIRS_SQL}),
 narrow AS (SELECT p.* FROM p JOIN (SELECT wpno_i, min(pair_tier) AS t FROM p GROUP BY wpno_i) m

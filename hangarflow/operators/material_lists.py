@@ -90,5 +90,5 @@ FROM ({KEPT_LINES_SQL}) WHERE qty < 0 AND wpno_i IN {checks}"""
     }
 
 
-#: Reference SQL (DuckDB) of the line lists, by name.
+#: Equivalent SQL (DuckDB) of the line lists, by name.
 LINE_LISTS_SQL = _sql()

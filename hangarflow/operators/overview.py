@@ -438,7 +438,7 @@ FROM workpacks GROUP BY check_type""",
     }
 
 
-#: Reference SQL (DuckDB) of the overview reports, by report name.
+#: Equivalent SQL (DuckDB) of the overview reports, by report name.
 OVERVIEW_SQL = _sql()
 
 

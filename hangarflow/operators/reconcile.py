@@ -409,5 +409,5 @@ FROM {plan_lines} WHERE externally_provisioned IS NOT NULL GROUP BY ALL""",
     }
 
 
-#: Reference SQL (DuckDB) of the reconciliation and its reports, by name.
+#: Equivalent SQL (DuckDB) of the reconciliation and its reports, by name.
 RECONCILE_SQL = _sql()

@@ -177,5 +177,5 @@ FROM s"""),
     }
 
 
-#: Reference SQL (DuckDB) of the trend reports, by report name.
+#: Equivalent SQL (DuckDB) of the trend reports, by report name.
 TRENDS_SQL = _sql()

@@ -438,7 +438,7 @@ def top_consumed_lines(spark, tables_dir, k=10):
     return material_lists.top_consumed_lines(t.workpacks, t.kept, k)
 
 
-#: Reference SQL (DuckDB) of the typed readings and planned lines as stored.
+#: Equivalent SQL (DuckDB) of the typed readings and planned lines as stored.
 LOAD_UTILIZATION_SQL = "SELECT ac_registr, date, tah, tac FROM utilization"
 LOAD_PLANNED_MATERIAL_SQL = """
 SELECT plan_line_id, wpno_i, partno, qty, average_price, confirmed_qty, description, tool,
@@ -446,7 +446,7 @@ SELECT plan_line_id, wpno_i, partno, qty, average_price, confirmed_qty, descript
 FROM planned_material
 """
 
-#: Reference SQL (DuckDB) of the row counts reported by load_typed_tables.
+#: Equivalent SQL (DuckDB) of the row counts reported by load_typed_tables.
 LOAD_TYPED_TABLES_SQL = """
 SELECT 'workpacks' AS table_name, count(*) AS rows_read, count(*) AS rows_written, 0 AS rows_dropped
 FROM workpacks

@@ -156,5 +156,5 @@ SELECT upload_id, file_name, s.role, missing_columns, status,
 FROM s LEFT JOIN cur ON cur.role = s.role"""
 
 
-#: Reference SQL (DuckDB) of the upload classification.
+#: Equivalent SQL (DuckDB) of the upload classification.
 INGEST_UPLOADS_SQL = _sql()

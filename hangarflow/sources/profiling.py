@@ -83,7 +83,7 @@ def profile_values(df: DataFrame) -> DataFrame:
     return out.select("column_name", "value", "count", "rank")
 
 
-#: Reference SQL (DuckDB) of the value frequencies on the visit table, whose
+#: Equivalent SQL (DuckDB) of the value frequencies on the visit table, whose
 #: name-chosen columns are description (top 10), station and check_type.
 PROFILE_WORKPACK_VALUES_SQL = """
 WITH p AS (SELECT 'description' AS column_name, description AS value FROM workpacks

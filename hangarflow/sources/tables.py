@@ -153,7 +153,7 @@ class Tables:
         return filter_checks(self.master, ac_typ, check_type, station)
 
 
-#: Reference SQL (DuckDB) for the kept lines, over a view named consumption.
+#: Equivalent SQL (DuckDB) for the kept lines, over a view named consumption.
 KEPT_LINES_SQL = """
 SELECT *, CASE WHEN vm IN ('AA', 'EA', 'AS', 'ES') THEN 'consumable' ELSE 'rotable' END
           AS material_category
@@ -161,7 +161,7 @@ FROM consumption
 WHERE vm IN ('AA', 'EA', 'AS', 'ES', 'YA', 'YE')
 """
 
-#: Reference SQL (DuckDB) for the typed visits with their duration.
+#: Equivalent SQL (DuckDB) for the typed visits with their duration.
 TYPED_WORKPACKS_SQL = """
 SELECT *, (epoch_us(end_date) - epoch_us(start_date)) / 86400000000.0 AS duration_days
 FROM workpacks

@@ -158,7 +158,7 @@ def workpack_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return matching.totals_from_partials(current_partials(spark, out_dir).drop("batch_id"))
 
 
-#: Reference SQL (DuckDB): what the kept/quarantine sinks hold, summarised
+#: Equivalent SQL (DuckDB): what the kept/quarantine sinks hold, summarised
 #: per stored voucher mode, computed in one batch over the whole table.
 KEPT_CONSUMPTION_SUMMARY_SQL = """
 SELECT vm, coalesce(vm IN ('AA', 'EA', 'AS', 'ES', 'YA', 'YE'), false) AS kept,

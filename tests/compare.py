@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference statement."""
+"""Compare a Spark result with an equivalent DuckDB statement."""
 
 import decimal
 import os
@@ -74,7 +74,7 @@ def assert_matches_sql(sdf, con, sql, columns=None, limit_report=5):
     got = rows_of([r.asDict() for r in sdf.collect()], columns)
     ref_df = con.execute(sql).fetchdf()
     want = rows_of(ref_df.to_dict("records"), columns)
-    assert len(got) == len(want), f"row count {len(got)} != reference {len(want)}"
+    assert len(got) == len(want), f"row count {len(got)} != expected {len(want)}"
     bad = []
     for g, w in zip(got, want):
         if not all(_close(a, b) for a, b in zip(g, w)):

@@ -1,4 +1,4 @@
-"""Every query with reference SQL, and the job that computes it."""
+"""Every query with equivalent SQL, and the job that computes it."""
 
 from hangarflow.operators import (aggregates, aircraft, asof, forecast, master, matching,
                                   material_lists, overview, reconcile, trends)
@@ -6,7 +6,7 @@ from hangarflow.plans import forecasting, intake, jobs, streams
 from hangarflow.sources import ingest, profiling, tables
 from hangarflow.streaming import consumption
 
-REFERENCE_SQL = {
+EQUIVALENT_SQL = {
     "load_workpacks": tables.TYPED_WORKPACKS_SQL,
     "load_consumption": tables.KEPT_LINES_SQL,
     "load_typed_tables": jobs.LOAD_TYPED_TABLES_SQL,

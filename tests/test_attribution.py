@@ -115,11 +115,11 @@ ORACLES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,build,sql", ORACLES, ids=[o[0] for o in ORACLES])
-def test_matches_reference_sql(spark, dataset, name, build, sql):
+def test_matches_equivalent_sql(spark, dataset, name, build, sql):
     folder = os.path.join(data_root(), dataset)
     assert_matches_sql(build(Tables(spark, folder)), duck(folder), sql)
 
 
-def test_fixture_matches_reference_sql(spark, fx):
+def test_fixture_matches_equivalent_sql(spark, fx):
     con = duck(fx.tables_dir)
     assert_matches_sql(fx.master, con, master.MASTER_VIEW_SQL)

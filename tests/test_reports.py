@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, on the sf0.01 tables and the dirty copy."""
+"""Each query against its equivalent SQL, on the sf0.01 tables and the dirty copy."""
 
 import os
 
@@ -6,9 +6,9 @@ import pytest
 
 from tests.compare import assert_matches_sql, duck
 from tests.conftest import data_root
-from tests.reference_sql import REFERENCE_SQL, job
+from tests.sql_checks import EQUIVALENT_SQL, job
 
-NAMES = sorted(REFERENCE_SQL)
+NAMES = sorted(EQUIVALENT_SQL)
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +18,6 @@ def cons():
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, cons, dataset, name):
+def test_query_matches_equivalent_sql(spark, cons, dataset, name):
     folder = os.path.join(data_root(), dataset)
-    assert_matches_sql(job(name)(spark, folder), cons[dataset], REFERENCE_SQL[name])
+    assert_matches_sql(job(name)(spark, folder), cons[dataset], EQUIVALENT_SQL[name])
