@@ -1,22 +1,23 @@
 """As-of join of visits to aircraft utilization readings.
 
 Each visit gets the aircraft's latest reading dated on or before its start, or
-else the aircraft's earliest reading.  The join never pairs a visit with all
-readings of its aircraft, and no task ever holds all readings of one aircraft:
-
-1. Readings are reduced to the best one per (aircraft, exact time) and then to
-   the last one per (aircraft, day), both by partial aggregation.
-2. Readings from days before the visit day come from a running ``last`` over
-   the per-day rows of the aircraft.  That window holds one row per day with a
-   reading, so its size is bounded by the calendar, not by the data volume.
-3. Readings on the visit day itself, up to the start time, come from an
-   equi-join on (aircraft, day).
+else the aircraft's earliest reading.  Visits never enter a window and never
+meet more than a month of readings, however the data is skewed:
+
+1. Readings are reduced to the best one per (aircraft, exact time), per
+   (aircraft, day) and per (aircraft, month), all by partial aggregation.
+2. A dense table of every month in each aircraft's span carries the last
+   reading forward with a running ``last``; its size is bounded by the
+   calendar, not by the data volume.
+3. A visit takes the first of: the best reading of its own day up to the start
+   time, the last reading of an earlier day of its month, and the carried
+   reading at the end of the previous month - three equi-joins.
 4. The earliest-reading fallback is a per-aircraft ``min_by``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _READING = ["date", "tah", "tac"]
@@ -27,6 +28,10 @@ def _best_of_equal_time():
     return F.struct(F.col("tah").isNotNull(), F.col("tah"), F.col("tac").isNotNull(), F.col("tac"))
 
 
+def _month_index(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day) - 1
+
+
 def utilization_asof(workpacks: DataFrame, utilization: DataFrame) -> DataFrame:
     """Hours and cycles of each visit's aircraft at the visit start.
 
@@ -35,53 +40,63 @@ def utilization_asof(workpacks: DataFrame, utilization: DataFrame) -> DataFrame:
     the registration or start is null, or the aircraft has no reading.
     """
     readings = utilization.filter(F.col("ac_registr").isNotNull()).select("ac_registr", *_READING)
+    reading_type = F.struct(*_READING)
 
     per_time = (readings.filter(F.col("date").isNotNull())
                 .groupBy("ac_registr", "date")
                 .agg(F.max_by(F.struct("tah", "tac"), _best_of_equal_time()).alias("r"))
                 .select("ac_registr", "date", "r.tah", "r.tac",
                         F.to_date("date").alias("day")))
-
     per_day = (per_time.groupBy("ac_registr", "day")
-               .agg(F.max_by(F.struct(*_READING), F.col("date")).alias("reading")))
+               .agg(F.max_by(reading_type, F.col("date")).alias("reading"))
+               .withColumn("month", _month_index(F.col("day"))))
+    per_month = (per_day.groupBy("ac_registr", "month")
+                 .agg(F.max_by("reading", F.col("day")).alias("reading")))
 
     visits = (workpacks.select("wpno_i", "ac_registr", "start_date")
               .filter(F.col("ac_registr").isNotNull() & F.col("start_date").isNotNull())
-              .withColumn("day", F.to_date("start_date")))
-
-    # Latest reading from an earlier day: visit rows sort before the day rows of
-    # their own day, so a running last() sees only earlier days.
-    timeline = (per_day.select("ac_registr", "day", F.lit(1).alias("side"),
-                               F.lit(None).cast("bigint").alias("wpno_i"), "reading")
-                .unionByName(visits.select("ac_registr", "day", F.lit(0).alias("side"), "wpno_i",
-                                           F.lit(None).cast(per_day.schema["reading"].dataType)
-                                           .alias("reading"))))
-    running = (Window.partitionBy("ac_registr").orderBy("day", "side")
+              .withColumn("day", F.to_date("start_date"))
+              .withColumn("month", _month_index(F.col("day"))))
+
+    # every month from an aircraft's first reading to its last reading or visit
+    span = (per_month.groupBy("ac_registr").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+            .join(visits.groupBy("ac_registr").agg(F.max("month").alias("vhi")), "ac_registr", "left")
+            .select("ac_registr", F.explode(F.sequence(
+                F.col("lo"), F.greatest(F.col("hi"), F.coalesce(F.col("vhi"), F.col("hi"))))).alias("month")))
+    running = (Window.partitionBy("ac_registr").orderBy("month")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier_day = (timeline.withColumn("prev", F.last("reading", ignorenulls=True).over(running))
-                   .filter(F.col("side") == 0)
-                   .select("wpno_i", "prev"))
-
-    same_day = (visits.alias("v")
-                .join(per_time.alias("r"),
-                      (F.col("v.ac_registr") == F.col("r.ac_registr"))
-                      & (F.col("v.day") == F.col("r.day"))
-                      & (F.col("r.date") <= F.col("v.start_date")))
+    carried = (span.join(per_month, ["ac_registr", "month"], "left")
+               .select("ac_registr", (F.col("month") + 1).alias("month"),
+                       F.last("reading", ignorenulls=True).over(running).alias("carried")))
+
+    v, r = visits.alias("v"), per_time.alias("r")
+    same_day = (v.join(r, (F.col("v.ac_registr") == F.col("r.ac_registr"))
+                       & (F.col("v.day") == F.col("r.day"))
+                       & (F.col("r.date") <= F.col("v.start_date")))
                 .groupBy("v.wpno_i")
-                .agg(F.max_by(F.struct("r.date", "r.tah", "r.tac"), F.col("r.date")).alias("same")))
+                .agg(F.max_by(F.struct("r.date", "r.tah", "r.tac"), F.col("r.date")).alias("same_day")))
+    d = per_day.alias("d")
+    same_month = (v.join(d, (F.col("v.ac_registr") == F.col("d.ac_registr"))
+                         & (F.col("v.month") == F.col("d.month"))
+                         & (F.col("d.day") < F.col("v.day")))
+                  .groupBy("v.wpno_i")
+                  .agg(F.max_by("d.reading", F.col("d.day")).alias("same_month")))
+    earlier_months = (visits.join(carried, ["ac_registr", "month"])
+                      .select("wpno_i", "carried"))
 
     # Earliest reading: undated ones count as later than all dated ones.
     earliest = (readings.groupBy("ac_registr")
-                .agg(F.min_by(F.struct(*_READING),
+                .agg(F.min_by(reading_type,
                               F.struct(F.col("date").isNull(), F.col("date"),
                                        F.col("tah").isNull(), -F.col("tah"),
                                        F.col("tac").isNull(), -F.col("tac"))).alias("first")))
 
     chosen = (visits.join(same_day, "wpno_i", "left")
-              .join(earlier_day, "wpno_i", "left")
+              .join(same_month, "wpno_i", "left")
+              .join(earlier_months, "wpno_i", "left")
               .join(earliest, "ac_registr", "left")
-              .select("wpno_i",
-                      F.coalesce("same", "prev").alias("before"), "first"))
+              .select("wpno_i", F.coalesce("same_day", "same_month", "carried").alias("before"),
+                      "first"))
     picked = F.coalesce(F.col("before"), F.col("first"))
     source = (F.when(F.col("before").isNotNull(), F.lit("before_start"))
               .when(F.col("first").isNotNull(), F.lit("earliest")))

@@ -123,3 +123,34 @@ def test_matches_equivalent_sql(spark, dataset, name, build, sql):
 def test_fixture_matches_equivalent_sql(spark, fx):
     con = duck(fx.tables_dir)
     assert_matches_sql(fx.master, con, master.MASTER_VIEW_SQL)
+
+
+def test_asof_random_readings_match_brute_force(spark, tmp_path):
+    import random
+    from datetime import datetime, timedelta
+
+    from hangarflow import schemas
+
+    rnd = random.Random(5)
+    base = datetime(2019, 1, 1)
+    readings, visits = [], []
+    # made up: one aircraft with most readings and visits, gaps of months, same-day
+    # readings before and after the start, repeated dates and undated readings
+    for i in range(1500):
+        reg = "HOT" if i % 3 else rnd.choice(["A1", "A2"])
+        when = None if rnd.random() < 0.02 else base + timedelta(days=rnd.choice(
+            [rnd.randint(0, 40), rnd.randint(200, 260), rnd.randint(700, 720)]), hours=rnd.choice([0, 0, 9]))
+        readings.append((reg, when, float(rnd.randint(0, 500)) if rnd.random() > 0.05 else None,
+                         float(rnd.randint(0, 50))))
+    for k in range(300):
+        reg = "HOT" if k % 2 else rnd.choice(["A1", "A2", "NONE"])
+        start = base + timedelta(days=rnd.randint(-30, 800))
+        visits.append((k, f"V{k}", reg, "T", "S", start, start + timedelta(days=10), 1, 0, 0, None, None))
+    util = spark.createDataFrame(readings, schemas.UTILIZATION)
+    wp = spark.createDataFrame(visits, schemas.WORKPACKS)
+    folder = str(tmp_path)
+    util.coalesce(2).write.parquet(f"{folder}/utilization.parquet")
+    wp.coalesce(1).write.parquet(f"{folder}/workpacks.parquet")
+    t = Tables(spark, folder)
+    assert_matches_sql(asof.utilization_asof(t.workpacks, t.utilization), duck(folder),
+                       asof.UTILIZATION_ASOF_SQL)
