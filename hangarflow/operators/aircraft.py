@@ -125,11 +125,15 @@ def issued_lines_by_type(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
     """Issued lines booked to C-checks, with the aircraft type and its line count."""
     checks = workpacks.filter((F.col("is_c_check") == 1) & F.col("ac_typ").isNotNull()) \
         .select("wpno_i", "ac_typ")
-    lines = issued_lines(kept).filter(F.col("wpno_i").isNotNull()).join(checks, "wpno_i")
-    per_type = lines.groupBy("ac_typ").agg(F.count(F.lit(1)).alias("lines_of_type"))
-    return (lines.join(per_type, "ac_typ")
+    lines = issued_lines(kept).filter(F.col("wpno_i").isNotNull())
+    # count per visit first, so the per-type totals come from visit-level rows and
+    # the line-level join is on the visit key, never on the few type values
+    per_visit = lines.groupBy("wpno_i").agg(F.count(F.lit(1)).alias("_n")).join(checks, "wpno_i")
+    per_type = per_visit.groupBy("ac_typ").agg(F.sum("_n").alias("lines_of_type"))
+    typed_checks = checks.join(per_type, "ac_typ")
+    return (lines.join(typed_checks, "wpno_i")
             .select("ac_typ", "movement_id", "wpno_i", "partno", "ata_chapter",
-                    "consumed_qty", "consumed_cost", "lines_of_type"))
+                    "consumed_qty", "consumed_cost", F.col("lines_of_type").cast("bigint")))
 
 
 def top_parts_by_type(workpacks: DataFrame, kept: DataFrame, k: int = 10) -> DataFrame:
