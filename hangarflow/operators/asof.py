@@ -4,14 +4,14 @@ Each visit gets the aircraft's latest reading dated on or before its start, or
 else the aircraft's earliest reading.  Visits never enter a window and never
 meet more than a month of readings, however the data is skewed:
 
-1. Readings are reduced to the best one per (aircraft, exact time), per
-   (aircraft, day) and per (aircraft, month), all by partial aggregation.
+1. Readings are reduced to the best one per (aircraft, exact time) and the
+   last one per (aircraft, month), both by partial aggregation.
 2. A dense table of every month in each aircraft's span carries the last
    reading forward with a running ``last``; its size is bounded by the
    calendar, not by the data volume.
-3. A visit takes the first of: the best reading of its own day up to the start
-   time, the last reading of an earlier day of its month, and the carried
-   reading at the end of the previous month - three equi-joins.
+3. A visit takes the latest reading of its own month up to the start time
+   (an equi-join on aircraft and month), else the reading carried to the end
+   of the previous month (an equi-join on aircraft and month - 1).
 4. The earliest-reading fallback is a per-aircraft ``min_by``.
 """
 
@@ -46,17 +46,13 @@ def utilization_asof(workpacks: DataFrame, utilization: DataFrame) -> DataFrame:
                 .groupBy("ac_registr", "date")
                 .agg(F.max_by(F.struct("tah", "tac"), _best_of_equal_time()).alias("r"))
                 .select("ac_registr", "date", "r.tah", "r.tac",
-                        F.to_date("date").alias("day")))
-    per_day = (per_time.groupBy("ac_registr", "day")
-               .agg(F.max_by(reading_type, F.col("date")).alias("reading"))
-               .withColumn("month", _month_index(F.col("day"))))
-    per_month = (per_day.groupBy("ac_registr", "month")
-                 .agg(F.max_by("reading", F.col("day")).alias("reading")))
+                        _month_index(F.to_date("date")).alias("month")))
+    per_month = (per_time.groupBy("ac_registr", "month")
+                 .agg(F.max_by(reading_type, F.col("date")).alias("reading")))
 
     visits = (workpacks.select("wpno_i", "ac_registr", "start_date")
               .filter(F.col("ac_registr").isNotNull() & F.col("start_date").isNotNull())
-              .withColumn("day", F.to_date("start_date"))
-              .withColumn("month", _month_index(F.col("day"))))
+              .withColumn("month", _month_index(F.to_date("start_date"))))
 
     # every month from an aircraft's first reading to its last reading or visit
     span = (per_month.groupBy("ac_registr").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
@@ -70,17 +66,12 @@ def utilization_asof(workpacks: DataFrame, utilization: DataFrame) -> DataFrame:
                        F.last("reading", ignorenulls=True).over(running).alias("carried")))
 
     v, r = visits.alias("v"), per_time.alias("r")
-    same_day = (v.join(r, (F.col("v.ac_registr") == F.col("r.ac_registr"))
-                       & (F.col("v.day") == F.col("r.day"))
-                       & (F.col("r.date") <= F.col("v.start_date")))
-                .groupBy("v.wpno_i")
-                .agg(F.max_by(F.struct("r.date", "r.tah", "r.tac"), F.col("r.date")).alias("same_day")))
-    d = per_day.alias("d")
-    same_month = (v.join(d, (F.col("v.ac_registr") == F.col("d.ac_registr"))
-                         & (F.col("v.month") == F.col("d.month"))
-                         & (F.col("d.day") < F.col("v.day")))
+    same_month = (v.join(r, (F.col("v.ac_registr") == F.col("r.ac_registr"))
+                         & (F.col("v.month") == F.col("r.month"))
+                         & (F.col("r.date") <= F.col("v.start_date")))
                   .groupBy("v.wpno_i")
-                  .agg(F.max_by("d.reading", F.col("d.day")).alias("same_month")))
+                  .agg(F.max_by(F.struct("r.date", "r.tah", "r.tac"), F.col("r.date"))
+                       .alias("same_month")))
     earlier_months = (visits.join(carried, ["ac_registr", "month"])
                       .select("wpno_i", "carried"))
 
@@ -91,12 +82,10 @@ def utilization_asof(workpacks: DataFrame, utilization: DataFrame) -> DataFrame:
                                        F.col("tah").isNull(), -F.col("tah"),
                                        F.col("tac").isNull(), -F.col("tac"))).alias("first")))
 
-    chosen = (visits.join(same_day, "wpno_i", "left")
-              .join(same_month, "wpno_i", "left")
+    chosen = (visits.join(same_month, "wpno_i", "left")
               .join(earlier_months, "wpno_i", "left")
               .join(earliest, "ac_registr", "left")
-              .select("wpno_i", F.coalesce("same_day", "same_month", "carried").alias("before"),
-                      "first"))
+              .select("wpno_i", F.coalesce("same_month", "carried").alias("before"), "first"))
     picked = F.coalesce(F.col("before"), F.col("first"))
     source = (F.when(F.col("before").isNotNull(), F.lit("before_start"))
               .when(F.col("first").isNotNull(), F.lit("earliest")))
