@@ -124,7 +124,7 @@ def encode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forecaster's training matrix."""
-    return forecast.training_features(Tables(spark, tables_dir).master)
+    return forecast.training_features(Tables(spark, tables_dir).master_saved)
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def training_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accuracy_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median consumed/planned parts ratio."""
-    return forecast.accuracy_factor(Tables(spark, tables_dir).master)
+    return forecast.accuracy_factor(Tables(spark, tables_dir).master_saved)
 
 
 def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,9 +202,9 @@ def score_forecast_requests(spark: SparkSession, tables_dir: str, model_path: st
                             out_dir: str | None = None) -> DataFrame:
     """Forecast every request, write one row per request and return them."""
     t, _, chosen = _forecasts(spark, tables_dir, model_path)
-    budget = forecast.forecast_budget(chosen, t.master)
+    budget = forecast.forecast_budget(chosen, t.master_saved)
     similar = forecast.forecast_vs_similar(
-        chosen, forecast.similar_checks(t.master, t.workpacks, t.requests))
+        chosen, forecast.similar_checks(t.master_saved, t.workpacks, t.requests))
     rows = (chosen.join(budget, "request_id").join(similar, "request_id")
             .select("request_id", "method", "predicted_parts", "lower", "upper", "confidence",
                     "budget", "confidence_level", "similar_mean",

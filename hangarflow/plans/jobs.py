@@ -139,7 +139,7 @@ def filter_checks(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
 def comparable_checks(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
     """C-checks with consumption and a plan, and their share."""
     t = _t(spark, tables_dir)
-    return overview.comparable_checks(t.master, t.workpacks, ac_typ, check_type, station)
+    return overview.comparable_checks(t.master_saved, t.workpacks, ac_typ, check_type, station)
 
 
 def check_scorecard(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
@@ -191,7 +191,7 @@ def data_availability(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL
 
 def material_totals(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
     """Consumed and planned totals, means and exact medians."""
-    return overview.material_totals(_t(spark, tables_dir).master, ac_typ, check_type, station)
+    return overview.material_totals(_t(spark, tables_dir).master_saved, ac_typ, check_type, station)
 
 
 def variance_summary(spark, tables_dir, ac_typ=ALL, check_type=ALL, station=ALL):
@@ -374,7 +374,7 @@ def top_under_consumed(spark, tables_dir, k=10):
 
 def cost_hierarchy(spark, tables_dir):
     """Consumed cost by category and part, per check."""
-    return reconcile.cost_hierarchy(_t(spark, tables_dir).recon)
+    return reconcile.cost_hierarchy(_t(spark, tables_dir).recon_saved)
 
 
 def parts_table(spark, tables_dir, category="All", order="cost_variance_desc"):

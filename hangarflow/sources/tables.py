@@ -127,8 +127,9 @@ class Tables:
         return self.raw("upload_manifest").select(*schemas.UPLOAD_MANIFEST.fieldNames())
 
     def _saved(self, df: DataFrame) -> DataFrame:
-        # written once to the shared checkpoint folder: every report built from
-        # this instance reads the saved rows instead of recomputing the joins
+        # written once to the shared checkpoint folder, for jobs that read the
+        # table several times: they read the saved rows, and a lost executor
+        # recomputes from them instead of from the raw inputs
         from hangarflow.session import shared_dir
 
         shared_dir(self.spark)
@@ -138,13 +139,23 @@ class Tables:
     def master(self) -> DataFrame:
         from hangarflow.operators.master import master_view
 
-        return self._saved(master_view(self.workpacks, self.utilization, self.kept, self.planned))
+        return master_view(self.workpacks, self.utilization, self.kept, self.planned)
+
+    @cached_property
+    def master_saved(self) -> DataFrame:
+        """The master view, checkpointed for jobs that read it more than once."""
+        return self._saved(self.master)
 
     @cached_property
     def recon(self) -> DataFrame:
         from hangarflow.operators.reconcile import reconcile_parts
 
-        return self._saved(reconcile_parts(self.workpacks, self.planned, self.kept))
+        return reconcile_parts(self.workpacks, self.planned, self.kept)
+
+    @cached_property
+    def recon_saved(self) -> DataFrame:
+        """The part reconciliation, checkpointed for jobs that read it more than once."""
+        return self._saved(self.recon)
 
     def checks(self, ac_typ: str = "All", check_type: str = "All",
                station: str = "All") -> DataFrame:
