@@ -340,7 +340,7 @@ SELECT wpno_i, label, ac_registr, ac_typ, station, check_type, start_date, durat
        CASE WHEN coverage = 'both' THEN pct END AS cost_variance_pct,
        CASE WHEN coverage <> 'both' THEN NULL WHEN abs(pct) < 10 THEN 'green'
             WHEN abs(pct) < 20 THEN 'orange' ELSE 'red' END AS cost_band
-FROM x""".replace("\n, x AS (", ", x AS (", 1)),
+FROM x"""),
         "plan_vs_actual_long": with_checks(f"""
 , c AS (SELECT * FROM checks WHERE {both})
 SELECT wpno_i, 'Parts Count' AS category, 'Planned' AS type, planned_parts_count::DOUBLE AS value FROM c
@@ -369,14 +369,14 @@ SELECT checks, CASE WHEN (SELECT count(*) FROM checks) > 0
        with_planned, CASE WHEN checks > 0 THEN with_planned * 100.0 / checks END AS with_planned_pct,
        avg_cost, avg_parts, avg_duration, tcv AS total_cost_variance, abs(tcv) AS abs_cost_variance,
        CASE WHEN tcv > 0 THEN 'Over' ELSE 'Under' END AS variance_direction
-FROM a""".replace("\n, a AS (", ", a AS (", 1)),
+FROM a"""),
         "check_counts": with_checks("""
 , p AS (SELECT 'ac_typ' AS dimension, ac_typ AS value FROM checks WHERE ac_typ IS NOT NULL
         UNION ALL SELECT 'check_type', check_type FROM checks WHERE check_type IS NOT NULL),
 c AS (SELECT dimension, value, count(*) AS checks FROM p GROUP BY ALL)
 SELECT dimension, value, checks,
        CAST(row_number() OVER (PARTITION BY dimension ORDER BY checks DESC, value) AS INTEGER) AS rank
-FROM c""".replace("\n, p AS (", ", p AS (", 1)),
+FROM c"""),
         "checks_per_month": with_checks("""
 SELECT strftime(start_date, '%Y-%m') AS month, count(*) AS checks
 FROM checks WHERE start_date IS NOT NULL GROUP BY 1"""),
@@ -385,7 +385,7 @@ FROM checks WHERE start_date IS NOT NULL GROUP BY 1"""),
                avg(consumed_cost::DOUBLE) AS avg_cost, avg(planning_accuracy) AS avg_accuracy
         FROM checks GROUP BY station)
 SELECT *, CAST(row_number() OVER (ORDER BY checks DESC, station) AS INTEGER) AS rank FROM s
-""".replace("\n, s AS (", ", s AS (", 1)),
+"""),
         "data_availability": with_checks("""
 , a AS (SELECT count(*) AS n, count(aircraft_hours) AS u, count(consumed_parts_count) AS c,
                count(planned_parts_count) AS p,
@@ -396,7 +396,7 @@ SELECT 'Aircraft Utilization' AS data_type, u AS available,
 UNION ALL SELECT 'Material Consumption', c, CASE WHEN n > 0 THEN c * 100.0 / n END FROM a
 UNION ALL SELECT 'Planned Material', p, CASE WHEN n > 0 THEN p * 100.0 / n END FROM a
 UNION ALL SELECT 'Complete Records (All Data)', al, CASE WHEN n > 0 THEN al * 100.0 / n END FROM a
-""".replace("\n, a AS (", ", a AS (", 1)),
+"""),
         "material_totals": with_checks("""
 , s AS (SELECT 'consumed' AS side, consumed_parts_count AS parts, consumed_cost AS cost
         FROM checks WHERE consumed_parts_count IS NOT NULL
@@ -410,7 +410,7 @@ SELECT sides.side, count(s.parts) AS checks_with_data, t.n AS checks_total,
        median(s.parts::DOUBLE) AS median_parts, sum(s.cost) AS total_cost,
        avg(s.cost::DOUBLE) AS avg_cost, median(s.cost::DOUBLE) AS median_cost
 FROM sides LEFT JOIN s ON s.side = sides.side, t
-GROUP BY sides.side, t.n""".replace("\n, s AS (", ", s AS (", 1)),
+GROUP BY sides.side, t.n"""),
         "variance_summary": with_checks(f"""
 , a AS (SELECT count(*) AS n, avg(parts_variance::DOUBLE) AS pv, avg(cost_variance::DOUBLE) AS cv,
                avg(planning_accuracy) AS acc FROM checks WHERE {both})
@@ -421,7 +421,7 @@ SELECT n AS comparable_checks, pv AS avg_parts_variance,
        CASE WHEN cv IS NULL THEN NULL WHEN cv < 0 THEN 'Under budget' ELSE 'Over budget' END
            AS cost_direction,
        acc AS avg_accuracy, acc - 100 AS accuracy_gap
-FROM a""".replace("\n, a AS (", ", a AS (", 1)),
+FROM a"""),
         "accuracy_histogram": with_checks(hist.format(
             values="SELECT planning_accuracy AS x FROM checks WHERE planning_accuracy IS NOT NULL",
             n=20)),

@@ -146,20 +146,15 @@ SELECT avg(planning_accuracy) AS overall_accuracy, avg(consumed_cost::DOUBLE) AS
        max(consumed_parts_count) - min(consumed_parts_count) AS parts_range
 FROM checks"""),
         "accuracy_direction": with_checks(acc + """
-, b AS (SELECT grain, period, avg_accuracy,
-               row_number() OVER (PARTITION BY grain ORDER BY avg_accuracy DESC, period) AS rn FROM t)
-SELECT t.grain, min(period) AS first_period, max(period) AS last_period,
-       CASE WHEN arg_max(avg_accuracy, period) > arg_min(avg_accuracy, period)
-            THEN 'Improving' ELSE 'Declining' END AS direction,
-       any_value(b.period) AS best_period, any_value(b.avg_accuracy) AS best_accuracy
-FROM t JOIN (SELECT grain, period, avg_accuracy FROM b WHERE rn = 1) b ON b.grain = t.grain
-GROUP BY t.grain""".replace("any_value(b.period)", "any_value(b.period)")
-                                          .replace("min(period)", "min(t.period)")
-                                          .replace("max(period)", "max(t.period)")
-                                          .replace("arg_max(avg_accuracy, period)",
-                                                   "arg_max(t.avg_accuracy, t.period)")
-                                          .replace("arg_min(avg_accuracy, period)",
-                                                   "arg_min(t.avg_accuracy, t.period)")),
+, b AS (SELECT grain, period AS best_period, avg_accuracy AS best_accuracy,
+               row_number() OVER (PARTITION BY grain ORDER BY avg_accuracy DESC, period) AS rn FROM t),
+e AS (SELECT grain, min(period) AS first_period, max(period) AS last_period,
+             arg_min(avg_accuracy, period) AS first_acc, arg_max(avg_accuracy, period) AS last_acc
+      FROM t GROUP BY grain)
+SELECT e.grain, first_period, last_period,
+       CASE WHEN last_acc > first_acc THEN 'Improving' ELSE 'Declining' END AS direction,
+       best_period, best_accuracy
+FROM e JOIN b ON b.grain = e.grain AND b.rn = 1"""),
         "cost_change": with_checks(cost + """
 SELECT grain, min(period) AS first_period, max(period) AS last_period,
        CASE WHEN count(*) = 1 THEN 0.0
