@@ -9,11 +9,10 @@ from hangarflow.functions.columns import pct
 from hangarflow.operators.ranking import top_k
 from hangarflow.sources.tables import issued_lines
 
-#: Defaults of a forecast request when the aircraft's latest check has no
-#: hours or cycles; an aircraft without any check would start from type A320S.
+#: Hours and cycles assumed for a forecast request when the aircraft's latest
+#: check has none.
 DEFAULT_HOURS = 10000.0
 DEFAULT_CYCLES = 5000.0
-DEFAULT_TYPE = "A320S"
 
 
 def _checks(master: DataFrame) -> DataFrame:

@@ -105,9 +105,6 @@ FROM j
 #: Equivalent SQL (DuckDB) for the master view.
 MASTER_VIEW_SQL = _master_sql()
 
-#: Equivalent SQL (DuckDB) for the C-checks of the master view, with no filter.
-CHECKS_SQL = f"SELECT * FROM ({MASTER_VIEW_SQL}) WHERE is_c_check = 1"
-
 
 def with_checks(sql: str) -> str:
     """Prefix a statement with the master view and its C-checks as CTEs."""

@@ -18,7 +18,6 @@ from hangarflow.operators.ranking import number_within_groups, top_k
 BOTH = "Both (Planned & Consumed)"
 PLANNED_ONLY = "Planned Only (Not Used)"
 USED_ONLY = "Used (Not Planned)"
-CATEGORIES = [BOTH, PLANNED_ONLY, USED_ONLY]
 
 PART_COLUMNS = ["wpno_i", "partno", "description", "tool", "mat_class", "ata_chapter",
                 "planned_qty", "planned_cost", "consumed_qty", "consumed_cost",

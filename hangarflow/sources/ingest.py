@@ -115,7 +115,7 @@ def manifest_from_files(spark: SparkSession, files: list[tuple[str, str]]) -> Da
               "column_names array<string>, row_count bigint, read_error string")
 
 
-def current_files(report: DataFrame, manifest: DataFrame) -> DataFrame:
+def current_files(report: DataFrame) -> DataFrame:
     """The current file of each role and the table it loads into."""
     tables = F.create_map(*[x for k, v in ROLE_TABLES.items() for x in (F.lit(k), F.lit(v))])
     return (report.filter(F.col("is_current"))

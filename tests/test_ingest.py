@@ -63,3 +63,15 @@ def test_table_samples_are_rows_of_their_tables(spark):
     assert all(1 <= len(v) <= 5 for v in per_table.values())
     ids = {r.wpno_i for r in spark.read.parquet(f"{folder}/workpacks.parquet").select("wpno_i").collect()}
     assert all(row["wpno_i"] in ids for row in per_table["workpacks"])
+
+
+def test_current_files_name_the_table_each_role_replaces(spark):
+    from hangarflow.sources.ingest import current_files
+
+    manifest = spark.createDataFrame(
+        ROWS, "upload_id bigint, file_name string, uploaded_at timestamp_ntz, "
+              "column_names array<string>, row_count bigint, read_error string")
+    current = {r.role: r for r in current_files(ingest_uploads(manifest)).collect()}
+    assert current["workpacks"].file_name == "wp_new.xlsx"
+    assert current["planned"].table_name == "planned_material"
+    assert set(current) == {"workpacks", "planned"}
