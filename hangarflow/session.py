@@ -28,6 +28,29 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_settings(largest_input_bytes: int, total_cores: int,
+                   partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for a cluster reading ``largest_input_bytes``.
+
+    File splits of ``partition_bytes`` keep scan tasks a few hundred MB.  The
+    initial shuffle partition count is sized so the largest line-level shuffle
+    (the station/bin join when neither side fits a broadcast, and the range
+    shuffle of the line lists) gets about one ``partition_bytes`` slice per
+    task, never fewer than three waves of the cluster's cores; adaptive
+    execution then merges the small shuffles of aggregated tables down to
+    ``advisoryPartitionSizeInBytes`` and splits skewed ones.
+    """
+    slices = -(-largest_input_bytes // partition_bytes)
+    partitions = max(3 * total_cores, min(slices, 100 * total_cores))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
 def build_session(app_name: str = "hangarflow", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or get a session with the recommended settings applied."""

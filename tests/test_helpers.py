@@ -121,3 +121,12 @@ def test_numbering_carries_across_partitions(spark, skewed):
     finally:
         spark.conf.set(key, before)
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_scale_settings_bounds():
+    from hangarflow.session import scale_settings
+
+    small = scale_settings(10 * 2**20, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    big = scale_settings(100 * 2**40, 8000)
+    assert 24000 <= int(big["spark.sql.shuffle.partitions"]) <= 800000
