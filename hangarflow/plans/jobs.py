@@ -457,3 +457,76 @@ UNION ALL SELECT 'consumption', count(*),
           FROM consumption
 UNION ALL SELECT 'planned_material', count(*), count(*), 0 FROM planned_material
 """
+
+
+def _report_builders(master, recon, t: Tables) -> dict:
+    """Every report that needs only the master view, the reconciliation and inputs."""
+    return {
+        "data_completeness": lambda: overview.data_completeness(master),
+        "overview_kpis": lambda: overview.overview_kpis(master),
+        "check_scorecard": lambda: overview.check_scorecard(master, t.workpacks),
+        "check_counts": lambda: overview.check_counts(master),
+        "checks_per_month": lambda: overview.checks_per_month(master),
+        "station_overview": lambda: overview.station_overview(master),
+        "data_availability": lambda: overview.data_availability(master),
+        "material_totals": lambda: overview.material_totals(master),
+        "variance_summary": lambda: overview.variance_summary(master),
+        "accuracy_histogram": lambda: overview.accuracy_histogram(master),
+        "parts_variance_histogram": lambda: overview.parts_variance_histogram(master),
+        "report_labels": lambda: overview.report_labels(master),
+        "filter_domains": lambda: overview.filter_domains(master, recon),
+        "accuracy_trend": lambda: trends.accuracy_trend(master),
+        "cost_trend": lambda: trends.cost_trend(master),
+        "cost_trend_by_type": lambda: trends.cost_trend_by_type(master),
+        "parts_trend": lambda: trends.parts_trend(master),
+        "trend_totals": lambda: trends.trend_totals(master),
+        "accuracy_direction": lambda: trends.accuracy_direction(master),
+        "cost_change": lambda: trends.cost_change(master),
+        "station_performance": lambda: trends.station_performance(master),
+        "aircraft_type_summary": lambda: aircraft.aircraft_type_summary(master),
+        "aircraft_type_comparison": lambda: aircraft.aircraft_type_comparison(master),
+        "utilization_correlation": lambda: aircraft.utilization_correlation(master),
+        "utilization_trendline": lambda: aircraft.utilization_trendline(master),
+        "latest_aircraft_state": lambda: aircraft.latest_aircraft_state(master),
+        "part_category_counts": lambda: reconcile.part_category_counts(recon),
+        "cost_impact": lambda: reconcile.cost_impact(recon),
+        "cost_by_part_category": lambda: reconcile.cost_by_part_category(recon),
+        "matching_parts_summary": lambda: reconcile.matching_parts_summary(recon),
+        "part_cost_variance_histogram": lambda: reconcile.part_cost_variance_histogram(recon),
+        "quantity_accuracy_histogram": lambda: reconcile.quantity_accuracy_histogram(recon),
+        "top_matching_parts": lambda: reconcile.top_matching_parts(recon),
+        "top_cost_parts": lambda: reconcile.top_cost_parts(recon),
+        "top_over_consumed": lambda: reconcile.top_over_consumed(recon),
+        "top_under_consumed": lambda: reconcile.top_under_consumed(recon),
+        "cost_hierarchy": lambda: reconcile.cost_hierarchy(recon),
+        "parts_table": lambda: reconcile.parts_table(recon),
+    }
+
+
+def build_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  names: list[str] | None = None) -> DataFrame:
+    """Write the master view and reconciliation once, then every report from them.
+
+    Returns one row per written table: its name, folder and row count.  Each
+    report is its own distributed job reading the two written tables, so the
+    attribution and the reconciliation run once however many reports follow.
+    """
+    from hangarflow.operators.master import master_view as build_master
+
+    t = _t(spark, tables_dir)
+    out = out_dir or new_output_dir(spark, "reports")
+    build_master(t.workpacks, t.utilization, t.kept, t.planned).write.parquet(f"{out}/master_view")
+    reconcile.reconcile_parts(t.workpacks, t.planned, t.kept).write.parquet(f"{out}/reconcile_parts")
+    master = spark.read.parquet(f"{out}/master_view")
+    recon = spark.read.parquet(f"{out}/reconcile_parts")
+    builders = _report_builders(master, recon, t)
+    chosen = names or sorted(builders)
+    unknown = sorted(set(chosen) - set(builders))
+    if unknown:
+        raise ValueError(f"unknown reports {unknown}; expected some of {sorted(builders)}")
+    for name in chosen:
+        builders[name]().write.parquet(f"{out}/{name}")
+    written = ["master_view", "reconcile_parts", *chosen]
+    return spark.createDataFrame(
+        [(name, f"{out}/{name}", spark.read.parquet(f"{out}/{name}").count()) for name in written],
+        "table_name string, path string, rows bigint")

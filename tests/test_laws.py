@@ -57,3 +57,18 @@ def test_reconciled_costs_match_line_totals(t):
     joined = t.recon.join(lines, ["wpno_i", "partno"], "left")
     bad = joined.filter(F.coalesce(F.col("s"), F.lit(0)) != F.col("consumed_cost"))
     assert t.recon.count() > 0 and bad.count() == 0
+
+
+def test_build_reports_writes_each_report_once(spark, tmp_path):
+    from hangarflow.plans import jobs
+
+    folder = os.path.join(data_root(), "sf0.01")
+    out = str(tmp_path / "reports")
+    written = {r.table_name: r for r in jobs.build_reports(
+        spark, folder, out, ["station_performance", "cost_impact", "parts_table"]).collect()}
+    assert set(written) == {"master_view", "reconcile_parts", "station_performance", "cost_impact",
+                            "parts_table"}
+    direct = jobs.station_performance(spark, folder)
+    stored = spark.read.parquet(written["station_performance"].path)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct.collect()))
+    assert written["parts_table"].rows == jobs.reconcile_parts(spark, folder).count()
