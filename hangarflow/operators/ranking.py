@@ -6,9 +6,10 @@ partition before any task sees it whole.
 
 ``number_within_groups`` numbers every row of its group without putting a group
 in one task: rows are range-partitioned on (group, order), so a hot group is
-split over several partitions; inside a partition the sorted rows are numbered
-in one vectorised Arrow pass; a group continued from earlier partitions adds
-the number of its rows there.
+split over several partitions; the sorted partitions are saved once to the
+shared checkpoint folder; inside a partition the rows are numbered in one
+vectorised Arrow pass; a group continued from earlier partitions adds the
+number of its rows there.
 
 ``exact_median`` picks the middle row(s) of each group from that numbering.
 """
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hangarflow.session import shared_dir
+
 def scalar_row(one_row: DataFrame) -> Column:
     """A one-row table as a struct-valued scalar subquery, computed once.
 
@@ -96,7 +99,8 @@ def number_within_groups(df: DataFrame, keys: list[str], order: list[Column],
     """Number every row of each group 1..n by ``order``, skew-safe.
 
     One range shuffle on (keys, order) splits any hot group over several
-    partitions; each partition numbers its sorted rows in one vectorised pass;
+    partitions, and the sorted partitions are saved once; each partition
+    numbers its rows in one vectorised pass;
     a group that continues from earlier partitions adds the count of its rows
     there.  Only the first group of a partition can continue, so that carry
     table has at most one row per partition and is broadcast.
@@ -104,9 +108,14 @@ def number_within_groups(df: DataFrame, keys: list[str], order: list[Column],
     keyed = df.withColumn("_g", F.lit(0)) if not keys else df
     group = keys or ["_g"]
     sort_cols = [F.col(k).asc_nulls_first() for k in group] + list(order)
+    # Saved once, with its partition number as a column: the numbering and the
+    # per-partition counts must see the same range bounds, and two range
+    # shuffles of the same rows may sample different bounds.
+    shared_dir(df.sparkSession)
     ordered = (keyed.repartitionByRange(*sort_cols)
                .sortWithinPartitions(*sort_cols)
-               .withColumn("_part", F.spark_partition_id()))
+               .withColumn("_part", F.spark_partition_id())
+               .checkpoint(eager=True))
     schema = T.StructType(ordered.schema.fields + [T.StructField("_local", T.LongType(), False)])
     numbered = ordered.mapInArrow(_run_numbers(group), schema)
     pieces = ordered.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))

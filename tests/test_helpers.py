@@ -130,3 +130,18 @@ def test_scale_settings_bounds():
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     big = scale_settings(100 * 2**40, 8000)
     assert 24000 <= int(big["spark.sql.shuffle.partitions"]) <= 800000
+
+
+def test_numbering_holds_with_adaptive_coalescing(spark):
+    rnd = random.Random(21)
+    rows = [(rnd.randint(0, 3), rnd.random(), i) for i in range(60000)]
+    df = spark.createDataFrame(rows, "g int, v double, id int").repartition(16)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        order = [F.desc("v"), F.asc("id")]
+        got = number_within_groups(df, ["g"], order).select("g", "id", "rank")
+        w = Window.partitionBy("g").orderBy(*order)
+        want = df.select("g", "id", F.row_number().over(w).alias("rank"))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")

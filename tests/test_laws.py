@@ -72,3 +72,15 @@ def test_build_reports_writes_each_report_once(spark, tmp_path):
     stored = spark.read.parquet(written["station_performance"].path)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct.collect()))
     assert written["parts_table"].rows == jobs.reconcile_parts(spark, folder).count()
+
+
+def test_line_list_ranks_are_one_to_n_on_the_larger_tables(spark):
+    from hangarflow.plans import jobs
+
+    folder = os.path.join(data_root(), "sf0.1")
+    for df in (jobs.planned_material_list(spark, folder), jobs.parts_table(spark, folder)):
+        per_check = df.groupBy("wpno_i").agg(F.count(F.lit(1)).alias("n"),
+                                             F.countDistinct("rank").alias("d"),
+                                             F.min("rank").alias("lo"), F.max("rank").alias("hi"))
+        bad = per_check.filter((F.col("d") != F.col("n")) | (F.col("lo") != 1) | (F.col("hi") != F.col("n")))
+        assert per_check.count() > 0 and bad.count() == 0
