@@ -159,7 +159,7 @@ def join_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     candidates(texts.where("signature is not null"), shortest_prefix(threshold)).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").write.parquet(f"{folder}/candidates")
+    docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi").write.parquet(f"{folder}/candidates")
     left, right = (spark.read.parquet(f"{folder}/candidates").toDF(k, f"{k}_text") for k in "ab")
     measured = F.arrow_udf(_similarity, "double")("a_text", "b_text")
     (pairs.join(left, "a").join(right, "b").where(measured >= threshold)
