@@ -29,6 +29,14 @@ def available_jobs() -> dict:
     return found
 
 
+def typed_options(job, options: dict[str, str]) -> dict:
+    """Convert option texts to the types that the job's parameters declare."""
+    declared = inspect.signature(job).parameters
+    read = {"int": int, "float": float, "bool": lambda v: {"true": True, "false": False}[v.lower()]}
+    return {k: read.get(str(declared[k].annotation).split(" ")[0], str)(v) if k in declared else v
+            for k, v in options.items()}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="hangarflow", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -55,10 +63,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(f"hangarflow-{args.job}", args.master)
     options = dict(p.split("=", 1) for p in args.param)
-    for key, value in options.items():
-        if value.isdigit():
-            options[key] = int(value)
-    result = found[args.job](spark, args.tables_dir, **options)
+    result = found[args.job](spark, args.tables_dir, **typed_options(found[args.job], options))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -43,7 +43,7 @@ REQUEST_DEFAULTS = {"ac_typ": "A320S", "station": "TLLM", "aircraft_hours": 1000
 
 #: Forest settings: 100 trees of depth at most 10, at least 2 rows per leaf,
 #: every feature considered at each split, fixed seed.
-FOREST = dict(numTrees=100, maxDepth=10, minInstancesPerNode=2, featureSubsetStrategy="all",
+FOREST = dict(numTrees=100, maxDepth=10, minInstancesPerNode=3, featureSubsetStrategy="all",
               seed=42)
 MIN_TRAINING_ROWS = 10
 Z95 = 1.96
@@ -137,7 +137,7 @@ def accuracy_factor(master: DataFrame) -> DataFrame:
                          & (F.col("planned_parts_count") > 0))
     ratios = rows.select((F.col("consumed_parts_count").cast("double")
                           / F.col("planned_parts_count").cast("double")).alias("ratio"))
-    median = exact_median(ratios, "ratio", alias="_m").select("_m").scalar()
+    median = exact_median(ratios, "ratio", alias="_m").scalar()
     return rows.agg(F.count(F.lit(1)).alias("rows_used")).select(
         "rows_used", F.coalesce(median, F.lit(1.0)).alias("factor"))
 

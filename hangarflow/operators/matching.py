@@ -101,6 +101,22 @@ def match_narrow(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
             .select("wpno_i", "movement_id", F.col("match_tier").cast("int")))
 
 
+def shared_movements(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
+    """Movements attributed to more than one visit, and the cost counted too often.
+
+    Copies of a movement (equal ``movement_id``) give one row.
+    """
+    matched = (match_narrow(workpacks, kept).select("movement_id", "wpno_i").distinct()
+               .groupBy("movement_id").agg(F.sort_array(F.collect_list("wpno_i")).alias("wpno_is")).filter(F.size("wpno_is") > 1))
+    lines = (kept.filter(F.col("wpno_i").isNull()).groupBy("movement_id")
+             .agg(F.count(F.lit(1)).alias("copies"),
+                  F.max(F.struct("partno", "station", "del_date", "average_price")).alias("line")))
+    over = F.col("average_price") * F.col("copies") * (F.size("wpno_is") - 1)
+    return (matched.join(lines, "movement_id").select("movement_id", "line.*", "copies", "wpno_is")
+            .select("movement_id", "partno", "station", "del_date", "average_price", "copies",
+                    F.size("wpno_is").alias("visits"), "wpno_is", over.cast("decimal(38,2)").alias("overcounted_cost")))
+
+
 def station_partials(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """Mergeable totals per key and station: counts, sums, first and last date."""
     cat = F.col("material_category")
@@ -213,6 +229,16 @@ FROM p JOIN (SELECT wpno_i, min(pair_tier) AS t FROM p GROUP BY wpno_i) m
   ON m.wpno_i = p.wpno_i AND m.t = p.pair_tier
 """
 
+#: Equivalent SQL (DuckDB) for the movements that several visits share.
+SHARED_MOVEMENTS_SQL = f"""
+WITH m AS (SELECT movement_id, list_sort(list(DISTINCT wpno_i)) AS wpno_is FROM ({MATCH_NARROW_SQL}) GROUP BY movement_id),
+c AS (SELECT movement_id, any_value(partno) AS partno, any_value(station) AS station, any_value(del_date) AS del_date,
+             any_value(average_price) AS average_price, count(*) AS copies
+      FROM consumption WHERE wpno_i IS NULL AND vm IN ('AA', 'EA', 'AS', 'ES', 'YA', 'YE') GROUP BY movement_id)
+SELECT c.*, len(wpno_is) AS visits, wpno_is, average_price * copies * (len(wpno_is) - 1) AS overcounted_cost
+FROM m JOIN c USING (movement_id) WHERE len(wpno_is) > 1
+"""
+
 #: Equivalent SQL (DuckDB) for the per-visit totals of attributed lines.
 MATCHED_CONSUMPTION_SQL = f"""
 WITH p AS ({INTERVAL_PAIRS_SQL}),

@@ -5,13 +5,8 @@ the shuffle (WindowGroupLimit), so a hot group is cut to k rows per input
 partition before any task sees it whole.
 
 ``number_within_groups`` numbers every row of its group without putting a group
-in one task: rows are range-partitioned on (group, order), so a hot group is
-split over several partitions; the sorted partitions are saved once to the
-shared checkpoint folder; inside a partition the rows are numbered in one
-vectorised Arrow pass; a group continued from earlier partitions adds the
-number of its rows there.
-
-``exact_median`` picks the middle row(s) of each group from that numbering.
+in one task, and ``exact_median`` finds the middle of the counts of distinct values
+by the same running totals.
 """
 
 from __future__ import annotations
@@ -20,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hangarflow.session import shared_dir
+from hangarflow.session import new_output_dir
+
 
 def scalar_row(one_row: DataFrame) -> Column:
     """A one-row table as a struct-valued scalar subquery, computed once.
@@ -49,11 +45,11 @@ def top_k(df: DataFrame, keys: list[str], order: list[Column], k: int,
             .withColumn(rank_col, F.col(rank_col).cast("int")))
 
 
-def _run_numbers(keys: list[str]):
-    """Arrow function numbering rows 1, 2, ... within runs of equal keys.
+def _running_totals(keys: list[str]):
+    """Arrow function adding up ``_weight`` within runs of equal keys, as ``_local``.
 
-    Rows arrive sorted by (keys, order) within a partition; numbering carries
-    across batches of the same partition.
+    Rows arrive sorted by (keys, order) within a partition; totals carry across
+    batches of the same partition.
     """
     import numpy as np
     import pyarrow as pa
@@ -66,7 +62,7 @@ def _run_numbers(keys: list[str]):
         return np.asarray(pc.or_(eq, both_null).to_numpy(zero_copy_only=False), dtype=bool)
 
     def run(batches):
-        last_key, last_count = None, 0
+        last_key, last_total = None, 0
         for batch in batches:
             n = batch.num_rows
             if n == 0:
@@ -79,76 +75,73 @@ def _run_numbers(keys: list[str]):
                 for c in cols:
                     same &= same_as_previous(c)
                 starts[1:] = ~same
-            first_key = tuple(c[0].as_py() for c in cols)
-            continues = last_key is not None and first_key == last_key
-            idx = np.arange(n)
-            run_start = np.maximum.accumulate(np.where(starts, idx, 0))
-            local = idx - run_start + 1
-            if continues:
-                head = run_start == 0
-                local[head] += last_count
-            last_key = tuple(c[n - 1].as_py() for c in cols)
-            last_count = int(local[-1])
+            weights = batch.column("_weight").to_numpy()
+            upto = np.cumsum(weights)
+            run_start = np.maximum.accumulate(np.where(starts, np.arange(n), 0))
+            local = upto - (upto - weights)[run_start]
+            if tuple(c[0].as_py() for c in cols) == last_key:
+                local[run_start == 0] += last_total
+            last_key, last_total = tuple(c[n - 1].as_py() for c in cols), int(local[-1])
             yield batch.append_column("_local", pa.array(local, pa.int64()))
 
     return run
 
 
-def number_within_groups(df: DataFrame, keys: list[str], order: list[Column],
-                         rank_col: str = "rank") -> DataFrame:
-    """Number every row of each group 1..n by ``order``, skew-safe.
-
-    One range shuffle on (keys, order) splits any hot group over several
-    partitions, and the sorted partitions are saved once; each partition
-    numbers its rows in one vectorised pass;
-    a group that continues from earlier partitions adds the count of its rows
-    there.  Only the first group of a partition can continue, so that carry
-    table has at most one row per partition and is broadcast.
+def _totals_within_groups(df: DataFrame, keys: list[str], order: list[Column], total_col: str) -> DataFrame:
+    """Running total of ``_weight`` within each group by ``order``, skew-safe.
+
+    One range shuffle on (keys, order) splits any hot group over several partitions.
+    Each sorted partition adds up its rows in one vectorised pass and is saved once as
+    Parquet, so every later step sees the same partition bounds.  Only the first group
+    of a partition can continue an earlier one, so the table of carried totals has at
+    most one row per partition and is broadcast.
     """
-    keyed = df.withColumn("_g", F.lit(0)) if not keys else df
-    group = keys or ["_g"]
-    sort_cols = [F.col(k).asc_nulls_first() for k in group] + list(order)
-    # Saved once, with its partition number as a column: the numbering and the
-    # per-partition counts must see the same range bounds, and two range
-    # shuffles of the same rows may sample different bounds.
-    shared_dir(df.sparkSession)
-    ordered = (keyed.repartitionByRange(*sort_cols)
-               .sortWithinPartitions(*sort_cols)
-               .withColumn("_part", F.spark_partition_id())
-               .checkpoint(eager=True))
+    spark = df.sparkSession
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    ordered = (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+               .withColumn("_part", F.spark_partition_id()))
     schema = T.StructType(ordered.schema.fields + [T.StructField("_local", T.LongType(), False)])
-    numbered = ordered.mapInArrow(_run_numbers(group), schema)
-    pieces = ordered.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = (Window.partitionBy(*group).orderBy("_part")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (pieces.withColumn("_before", F.sum("_n").over(earlier))
-             .filter(F.col("_before") > 0).drop("_n"))
-    joined = join_on_keys(numbered, F.broadcast(carry), ["_part", *group], "left")
-    out = (joined.withColumn(rank_col, (F.col("_local") + F.coalesce(F.col("_before"), F.lit(0)))
-                             .cast("int"))
-           .drop("_local", "_part", "_before"))
-    return out.drop("_g") if not keys else out
+    folder = new_output_dir(spark, "ranking")
+    ordered.mapInArrow(_running_totals(keys), schema).write.parquet(folder)
+    saved = spark.read.schema(schema).parquet(folder)
+    pieces = saved.groupBy("_part", *keys).agg(F.max("_local").alias("_held"))
+    # a partition's own total already includes what its batches carried
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (pieces.withColumn("_before", F.sum("_held").over(earlier))
+             .filter(F.col("_before") > 0).drop("_held"))
+    joined = join_on_keys(saved, F.broadcast(carry), ["_part", *keys], "left")
+    return (joined.withColumn(total_col, F.col("_local") + F.coalesce(F.col("_before"), F.lit(0)))
+            .drop("_local", "_part", "_before", "_weight"))
+
+
+def number_within_groups(df: DataFrame, keys: list[str], order: list[Column],
+                         rank_col: str = "rank") -> DataFrame:
+    """Number every row of each group 1..n by ``order`` (ties must be broken)."""
+    weighed = df.withColumns({"_weight": F.lit(1).cast("long"), **({} if keys else {"_g": F.lit(0)})})
+    numbered = _totals_within_groups(weighed, keys or ["_g"], order, rank_col)
+    return numbered.withColumn(rank_col, F.col(rank_col).cast("int")).drop(*([] if keys else ["_g"]))
 
 
 def exact_median(df: DataFrame, value: str, keys: list[str] | None = None,
                  alias: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values).
 
-    Nulls are skipped; a group with no values gets no row.
+    Works on the count of every distinct value, so values that repeat often weigh no
+    more than others.  Nulls are skipped; a group with no values gets no row.
     """
-    keys = keys or []
     alias = alias or f"median_{value}"
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    group = keys or ["_g"]
+    rows = df if keys else df.withColumn("_g", F.lit(0))
+    counts = (rows.select(*group, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+              .groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_weight")))
+    upto = _totals_within_groups(counts, group, [F.col("_v").asc()], "_upto")
+
+    def middle(size: Column) -> Column:
+        low = F.min(F.when(F.col("_upto") >= F.floor((size + 1) / 2), F.col("_v")))
+        high = F.min(F.when(F.col("_upto") >= F.floor(size / 2) + 1, F.col("_v")))
+        return ((low + high) / 2).alias(alias)
+
     if not keys:
-        vals = vals.withColumn("_g", F.lit(0))
-        group = ["_g"]
-    else:
-        group = keys
-    sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = number_within_groups(vals, group, [F.col("_v").asc()], "_pos")
-    lo = F.floor((F.col("_cnt") + 1) / 2)
-    hi = F.floor(F.col("_cnt") / 2) + 1
-    middle = (join_on_keys(ranked, sizes, group)
-              .filter((F.col("_pos") == lo) | (F.col("_pos") == hi))
-              .groupBy(*group).agg(F.avg("_v").alias(alias)))
-    return middle.drop("_g") if not keys else middle
+        return upto.agg(middle(upto.agg(F.max("_upto")).scalar())).filter(F.col(alias).isNotNull())
+    sizes = upto.groupBy(*group).agg(F.max("_upto").alias("_size"))
+    return join_on_keys(upto, sizes, group).groupBy(*group).agg(middle(F.col("_size")))

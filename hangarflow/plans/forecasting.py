@@ -134,7 +134,8 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of the training label."""
-    return forecast.training_stats(training_features(spark, tables_dir))
+    rows = forecast.training_rows(Tables(spark, tables_dir).master)
+    return forecast.training_stats(rows.select(F.col("consumed_parts_count").cast("bigint").alias("label")))
 
 
 def accuracy_factor(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hangarflow.session import dataset_tag, shared_dir
 from hangarflow.sources import ingest, profiling
 from hangarflow.sources.tables import Tables
 
@@ -16,16 +17,27 @@ def _stored(spark: SparkSession, tables_dir: str, table: str, fmt: str = "parque
     return spark.read.format(fmt).load(f"{tables_dir.rstrip('/')}/{table}.{fmt}")
 
 
-def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classify, validate and choose the current upload of each role."""
-    return ingest.ingest_uploads(Tables(spark, tables_dir).uploads)
+def ingest_uploads(spark: SparkSession, tables_dir: str, catalogue: str | None = None) -> DataFrame:
+    """Classify and validate uploads, and store the current one of each role.
+
+    ``catalogue`` is the folder that keeps the stored tables of earlier uploads, by
+    default one for each input folder.
+    """
+    uploads = Tables(spark, tables_dir).uploads
+    report = ingest.ingest_uploads(uploads)
+    folder = catalogue or f"{shared_dir(spark)}/hangarflow/uploads/{dataset_tag(tables_dir)}"
+    ingest.store_current(report, uploads, folder)
+    return report
 
 
 def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column profile of every input table, as stored."""
+    """Column profile of every input table, as stored; prints five rows of each."""
     out = None
     for table in INPUT_TABLES:
-        p = profiling.profile_columns(_stored(spark, tables_dir, table), table)
+        stored = _stored(spark, tables_dir, table)
+        print(table)
+        stored.show(5, truncate=60)
+        p = profiling.profile_columns(stored, table)
         out = p if out is None else out.unionByName(p)
     return out
 

@@ -88,6 +88,12 @@ def match_narrow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.match_narrow(t.workpacks, t.kept)
 
 
+def shared_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock movements attributed to more than one visit."""
+    t = _t(spark, tables_dir)
+    return matching.shared_movements(t.workpacks, t.kept)
+
+
 def matched_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumption totals of each visit from its attributed lines."""
     t = _t(spark, tables_dir)

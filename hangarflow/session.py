@@ -41,7 +41,7 @@ def scale_settings(largest_input_bytes: int, total_cores: int,
     ``advisoryPartitionSizeInBytes`` and splits skewed ones.
     """
     slices = -(-largest_input_bytes // partition_bytes)
-    partitions = max(3 * total_cores, min(slices, 100 * total_cores))
+    partitions = max(3 * total_cores, slices)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -96,4 +96,4 @@ def dataset_tag(path: str) -> str:
     """A short stable name for an input folder, used to key saved models."""
     import hashlib
 
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    return hashlib.sha1((path.rstrip("/") if "://" in path else os.path.abspath(path)).encode()).hexdigest()[:12]

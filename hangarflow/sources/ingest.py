@@ -109,7 +109,7 @@ def manifest_from_files(spark: SparkSession, files: list[tuple[str, str]]) -> Da
                          list(df.columns), df.count(), None))
         except Exception as exc:  # any reader failure is reported, not raised
             rows.append((upload_id, path, now + datetime.timedelta(microseconds=upload_id),
-                         [], None, str(exc).splitlines()[0][:500]))
+                         [], None, str(exc) or type(exc).__name__))
     return spark.createDataFrame(
         rows, "upload_id bigint, file_name string, uploaded_at timestamp_ntz, "
               "column_names array<string>, row_count bigint, read_error string")
@@ -122,6 +122,32 @@ def current_files(report: DataFrame) -> DataFrame:
             .select("role", tables[F.col("role")].alias("table_name"), "upload_id", "file_name"))
 
 
+def stored_tables(spark: SparkSession, catalogue: str) -> DataFrame:
+    """The upload that each stored table was last replaced by, one row per role."""
+    entry = F.struct("uploaded_at", "upload_id", "table_name", "file_name")
+    return (spark.read.schema("role string, table_name string, upload_id bigint, file_name string, uploaded_at timestamp_ntz")
+            .parquet(catalogue).groupBy("role").agg(F.max(entry).alias("entry"))
+            .select("role", "entry.table_name", "entry.upload_id", "entry.file_name", "entry.uploaded_at"))
+
+
+def store_current(report: DataFrame, uploads: DataFrame, catalogue: str) -> None:
+    """Let the current valid upload of each role replace that role's stored table.
+
+    The catalogue keeps every replacement; the latest upload of a role counts, so an
+    older or invalid upload that comes in later changes nothing.
+    """
+    (current_files(report).join(uploads.select("upload_id", "uploaded_at"), "upload_id")
+     .select("role", "table_name", "upload_id", "file_name", "uploaded_at").write.mode("append").parquet(catalogue))
+
+
+def load_stored(spark: SparkSession, catalogue: str, role: str, fmt: str = "parquet") -> DataFrame:
+    """Read the file that is the stored table of ``role``."""
+    found = stored_tables(spark, catalogue).where(F.col("role") == role).first()
+    if found is None:
+        raise LookupError(f"no valid upload of {role} is stored in {catalogue}")
+    return spark.read.format(fmt).load(found["file_name"])
+
+
 def _sql():
     cases = []
     for role, required in REQUIRED.items():

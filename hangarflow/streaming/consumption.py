@@ -95,6 +95,7 @@ def start_workpack_consumption(movements: DataFrame, workpacks: DataFrame, out_d
     def append_changes(batch: DataFrame, batch_id: int) -> None:
         # a replayed batch appends identical rows; readers keep one per key
         batch.write.mode("append").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+        _mark_complete(batch.sparkSession, f"{out_dir}/complete/changes", batch_id)
 
     writer = (partials.writeStream.outputMode("update")
               .foreachBatch(append_changes)
@@ -115,19 +116,32 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _mark_complete(spark: SparkSession, path: str, number: int) -> None:
+    """Record that everything written under this number is there to be read."""
+    spark.createDataFrame([(number,)], "number bigint").coalesce(1).write.mode("append").parquet(path)
+
+
+def _complete(spark: SparkSession, out_dir: str, kind: str, key: str) -> DataFrame | None:
+    """The rows of ``kind`` whose batch or snapshot was written to its end."""
+    rows, marks = _read_or_none(spark, f"{out_dir}/{kind}"), _read_or_none(spark, f"{out_dir}/complete/{kind}")
+    if rows is None or marks is None:
+        return None
+    return rows.join(marks.select(F.col("number").alias(key)).distinct(), key, "left_semi")
+
+
 def current_partials(spark: SparkSession, out_dir: str) -> DataFrame:
     """Newest (visit, tier, station) totals: latest snapshot plus later changes.
 
     Carries ``batch_id``, the micro-batch that last changed each row.
     """
-    snapshots = _read_or_none(spark, f"{out_dir}/snapshots")
+    snapshots = _complete(spark, out_dir, "snapshots", "upto")
     upto = None
     if snapshots is not None:
         upto = snapshots.select("upto").distinct().agg(F.max("upto")).first()[0]
     parts = []
     if upto is not None:
         parts.append(snapshots.filter(F.col("upto") == upto).drop("upto"))
-    changes = _read_or_none(spark, f"{out_dir}/changes")
+    changes = _complete(spark, out_dir, "changes", "batch_id")
     if changes is not None:
         parts.append(changes if upto is None else changes.filter(F.col("batch_id") > upto))
     if not parts:
@@ -142,14 +156,15 @@ def current_partials(spark: SparkSession, out_dir: str) -> DataFrame:
 def compact_workpack_totals(spark: SparkSession, out_dir: str) -> int | None:
     """Fold the change log into a snapshot; returns the last batch it includes.
 
-    Safe while the stream runs: a batch committed after the read stays in the
-    change log and is read on top of the snapshot.  Nothing is deleted.
+    Safe while the stream runs: only batches and snapshots marked complete are
+    read, and later batches are read on top of the snapshot.  Nothing is deleted.
     """
     current = current_partials(spark, out_dir)
     upto = current.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
     current.write.mode("append").parquet(f"{out_dir}/snapshots/upto={upto}")
+    _mark_complete(spark, f"{out_dir}/complete/snapshots", upto)
     return upto
 
 

@@ -17,6 +17,7 @@ EQUIVALENT_SQL = {
     "match_direct": matching.MATCH_DIRECT_SQL,
     "match_interval": matching.MATCH_INTERVAL_SQL,
     "match_narrow": matching.MATCH_NARROW_SQL,
+    "shared_movements": matching.SHARED_MOVEMENTS_SQL,
     "matched_consumption": matching.MATCHED_CONSUMPTION_SQL,
     "stream_workpack_consumption": matching.MATCHED_CONSUMPTION_SQL,
     "stream_kept_consumption": consumption.KEPT_CONSUMPTION_SUMMARY_SQL,

@@ -145,3 +145,26 @@ def test_numbering_holds_with_adaptive_coalescing(spark):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_median_of_mostly_equal_values(spark):
+    values = [5.0] * 900 + [float(i) for i in range(100)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert exact_median(df, "v").collect()[0][0] == statistics.median(values)
+    assert exact_median(df.limit(0), "v").collect() == []
+
+
+def test_saved_model_tag_ignores_the_working_folder(monkeypatch, tmp_path):
+    from hangarflow.session import dataset_tag
+
+    tag = dataset_tag("s3a://bucket/data")
+    monkeypatch.chdir(tmp_path)
+    assert dataset_tag("s3a://bucket/data/") == tag
+
+
+def test_command_line_options_follow_declared_types():
+    from hangarflow.cli import typed_options
+    from hangarflow.plans import forecasting, jobs
+
+    assert typed_options(jobs.filter_checks, {"check_type": "320"}) == {"check_type": "320"}
+    assert typed_options(forecasting.train_material_model, {"refit": "false"}) == {"refit": False}

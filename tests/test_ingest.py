@@ -75,3 +75,23 @@ def test_current_files_name_the_table_each_role_replaces(spark):
     assert current["workpacks"].file_name == "wp_new.xlsx"
     assert current["planned"].table_name == "planned_material"
     assert set(current) == {"workpacks", "planned"}
+
+
+def test_later_valid_uploads_replace_stored_tables(spark, tmp_path):
+    from hangarflow.sources.ingest import store_current, stored_tables
+
+    schema = ("upload_id bigint, file_name string, uploaded_at timestamp_ntz, "
+              "column_names array<string>, row_count bigint, read_error string")
+    catalogue = str(tmp_path / "catalogue")
+    for rows in (ROWS[:1], ROWS[1:2] + ROWS[6:7], ROWS[7:]):  # newer, broken, then an older file
+        uploads = spark.createDataFrame(rows, schema)
+        store_current(ingest_uploads(uploads), uploads, catalogue)
+    assert [(r.role, r.file_name) for r in stored_tables(spark, catalogue).collect()] == [("workpacks", "wp_new.xlsx")]
+
+
+def test_profile_counts_types_and_nulls(spark):
+    from hangarflow.sources.profiling import profile_columns
+
+    rows = spark.createDataFrame([(1, None, []), (2, "x", None), (2, "x", None)], "a bigint, b string, c array<string>")
+    got = [(r.column_name, r.position, r.data_type, r.rows, r.columns, r.nulls) for r in profile_columns(rows, "t").collect()]
+    assert got == [("a", 1, "bigint", 3, 3, 0), ("b", 2, "string", 3, 3, 1), ("c", 3, "array<string>", 3, 3, 2)]

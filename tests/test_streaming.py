@@ -75,3 +75,36 @@ def test_kept_and_quarantine_exactly_once_after_restart(spark, arrivals):
     summary = {r.vm: r for r in stream.kept_consumption_summary(spark, out).collect()}
     assert summary["AA"].kept and summary["AA"].material_category == "consumable"
     assert None in summary and not summary[None].kept
+
+
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_stream_jobs_read_the_whole_table_and_only_it(spark, layout):
+    from hangarflow.plans import jobs, streams
+
+    source, folder = os.path.join(data_root(), "sf0.001"), tempfile.mkdtemp(prefix="tables-")
+    for table in ("workpacks", "consumption"):
+        rows = spark.read.parquet(f"{source}/{table}.parquet")
+        if layout == "folder":
+            rows.repartition(3).write.parquet(f"{folder}/{table}.parquet")
+            rows.write.parquet(f"{folder}/{table}_old.parquet")
+        else:
+            _stage(spark, rows, folder, f"{table}.parquet")
+            _stage(spark, rows, folder, f"{table}_old.parquet")
+    plain = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert plain(streams.stream_workpack_consumption(spark, folder)) == plain(jobs.matched_consumption(spark, folder)) != []
+    rows = streams.stream_kept_consumption(spark, folder).agg(F.sum("rows")).first()[0]
+    assert rows == spark.read.parquet(f"{folder}/consumption.parquet").count()
+
+
+def test_half_written_batches_and_snapshots_are_not_read(spark, arrivals):
+    t, parts = arrivals
+    source, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    _stage(spark, parts[0], source, "m0.parquet")
+    stream.start_workpack_consumption(stream.read_movements(spark, source), t.workpacks, out).awaitTermination()
+    before = sorted(map(tuple, stream.workpack_totals(spark, out).collect()), key=str)
+    # part of a later batch and of a snapshot, as a stopped job leaves them
+    part = stream.current_partials(spark, out).limit(1)
+    part.drop("batch_id").withColumn("n", F.lit(99).cast("long")).write.parquet(f"{out}/changes/batch_id=50")
+    part.write.parquet(f"{out}/snapshots/upto=50")
+    assert stream.compact_workpack_totals(spark, out) < 50
+    assert sorted(map(tuple, stream.workpack_totals(spark, out).collect()), key=str) == before
