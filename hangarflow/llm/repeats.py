@@ -84,12 +84,21 @@ def _read_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Places in the order of the ``depth`` symbols that follow, by doubling sorted lengths."""
-    rank, length = np.unique(symbols, return_inverse=True)[1].astype(np.int64), 1
-    while length < depth and rank.max() < len(rank) - 1:
-        after = np.append(rank[length:] + 1, np.zeros(min(length, len(rank)), np.int64))[: len(rank)]
-        rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)[1].astype(np.int64)
-        length *= 2
+    """Places in the order of the ``depth`` symbols that follow.
+
+    Each sort compares two or three neighbouring ranks packed into one number, which
+    doubles or trebles the length that the ranks stand for.
+    """
+    rank, length = symbols + 1, 1
+    while length < depth:
+        bits = int(rank.max()).bit_length()
+        joined, times = rank, 3 if bits <= 21 else 2
+        for k in range(1, times):
+            after = np.zeros(len(rank), np.int64)
+            after[: max(len(rank) - k * length, 0)] = rank[k * length:]
+            joined = joined << bits | after
+        rank = np.unique(joined, return_inverse=True)[1].astype(np.int64) + 1
+        length *= times
     return np.argsort(rank, kind="stable")
 
 
