@@ -33,7 +33,10 @@ _NONE = np.iinfo(np.int32).max
 LONG_WORD = 256
 
 #: Distinct words that one task remembers before it starts afresh.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
+
+#: Texts turned into Python objects at once.
+ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -236,8 +239,9 @@ def encode(text: Column, pieces: Pieces) -> Column:
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(pieces)
         for column in columns:
-            ids, counts = encoder.encode(column.fill_null("").to_pylist())
-            yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids))
+            for start in range(0, len(column), ROWS):
+                ids, counts = encoder.encode(column.slice(start, ROWS).fill_null("").to_pylist())
+                yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids))
 
     return run(text)
 
@@ -247,7 +251,8 @@ def decode(ids: Column, pieces: Pieces) -> Column:
     @F.arrow_udf("string")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield pa.array([None if x is None else decode_ids(pieces, x) for x in _lists(column)], pa.string())
+            for start in range(0, len(column), ROWS):
+                yield pa.array([None if x is None else decode_ids(pieces, x) for x in _lists(column.slice(start, ROWS))], pa.string())
 
     return run(ids)
 
