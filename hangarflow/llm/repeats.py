@@ -6,7 +6,9 @@ region.  Regions that occur twice repeat as a whole.  Different regions that sha
 anchor may repeat in part: their bytes go to the task that owns the anchor, which sorts
 their suffixes and expands intervals of the Burrows-Wheeler transform backwards, breadth
 first.  Common prefixes come out by rising length; the search stops at ``WIDTH``, and the
-places without a length by then begin repeated strings.
+places without a length by then begin repeated strings.  An anchor with more regions
+than one task can hold, such as the edge of a passage that most documents quote, has its
+strings dealt out by their content instead, so each is compared with its equals alone.
 
 Texts are UTF-8 bytes and matches never cross documents.  Null and short texts have
 nothing to remove.  Extra columns are ignored and an empty table gives no rows.
@@ -32,6 +34,8 @@ STEP = 400_000
 _PLACE = np.uint64((1 << 20) - 1)
 #: Bytes of regions whose suffixes are sorted together, unless one anchor has more.
 SORTED = 500_000
+#: Different regions of one anchor that a single task sorts.
+CROWDED = 10_000
 
 
 def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -185,7 +189,21 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _repeated_in_crowds(regions: DataFrame, folder: str) -> DataFrame:
+    """Runs of repeated strings in regions (``anchor, region, data``) of crowded anchors."""
+    string = F.explode(F.sequence(F.lit(0), F.octet_length("data") - WIDTH))
+    (regions.select("anchor", "region", "data", string.alias("place"))
+     .select("region", "place", F.xxhash64("anchor", F.expr(f"substring(data, place + 1, {WIDTH})")).alias("string"))
+     .write.parquet(f"{folder}/strings"))
+    strings = regions.sparkSession.read.parquet(f"{folder}/strings")
+    repeated = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    # places that follow each other keep their distance to their rank; a region has under WIDTH of them
+    run = F.col("place") - F.row_number().over(Window.partitionBy("region").orderBy("place"))
+    return (strings.join(repeated, "string").select("region", "place", run.alias("run"))
+            .groupBy("region", "run").agg(F.min("place").alias("first"), F.max("place").alias("last")).drop("run"))
+
+
+def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Every document without its repeated bytes.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans`` and ``kept`` (bytes, as a cut may fall
@@ -200,9 +218,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
      .write.parquet(f"{folder}/kinds"))
     kinds = spark.read.parquet(f"{folder}/kinds")
     data = F.substring(F.col("text").cast("binary"), (F.col("at") + 1).cast("int"), F.col("strings") + WIDTH - 1)
-    (kinds.where("kinds > 1").join(texts.hint("merge"), "doc_id").select("anchor", "region", data.alias("data"))
-     .repartition("anchor").sortWithinPartitions("anchor", "region")
-     .mapInArrow(_expand, "region long, first int, last int").write.parquet(f"{folder}/parts"))
+    (kinds.where("kinds > 1").join(texts.hint("merge"), "doc_id")
+     .select("anchor", "region", data.alias("data"), (F.col("kinds") > crowded).alias("crowded")).write.parquet(f"{folder}/shared"))
+    shared = spark.read.parquet(f"{folder}/shared")
+    (shared.where("not crowded").select("anchor", "region", "data").repartition("anchor").sortWithinPartitions("anchor", "region")
+     .mapInArrow(_expand, "region long, first int, last int")
+     .unionByName(_repeated_in_crowds(shared.where("crowded"), folder)).write.parquet(f"{folder}/parts"))
     whole = kinds.where("copies > 1").select("region", F.lit(0).alias("first"), (F.col("strings") - 1).alias("last"))
     once = spark.read.parquet(f"{folder}/parts").join(whole.select("region"), "region", "left_anti")
     covered = F.struct((F.col("at") + F.col("first")).alias("from"), (F.col("at") + F.col("last") + WIDTH).alias("to"))

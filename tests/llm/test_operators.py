@@ -116,10 +116,11 @@ def test_join_finds_near_copies_and_leaves_others(docs):
     assert [got[i].class_size for i in (21, 30, 33, 39)] == [1, 1, 1, 1]
 
 
-def test_repeated_passages_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("crowded", [repeats.CROWDED, 1])
+def test_repeated_passages_equal_brute_force(docs, texts, crowded):
     data = {i * 3: (t or "").encode() for i, t in enumerate(texts)}
     seen = collections.Counter(b[i:i + 200] for b in data.values() for i in range(len(b) - 199))
-    for i, row in by_id(repeats.remove_repeats(docs)).items():
+    for i, row in by_id(repeats.remove_repeats(docs, crowded)).items():
         gone = np.zeros(len(data[i]), bool)
         for at in range(len(data[i]) - 199):
             if seen[data[i][at:at + 200]] > 1:
