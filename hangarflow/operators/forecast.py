@@ -382,6 +382,33 @@ def choose_forecast(intervals: DataFrame, req_features: DataFrame, stats: DataFr
                          confidence.alias("confidence"))
 
 
+def explanation(method: Column, planned: Column, training_rows: Column, factor: Column) -> Column:
+    """What a forecast rests on, in words."""
+    rows = training_rows.cast("string")
+    return (F.when(method == "ML Model", F.concat(F.lit("Prediction based on Random Forest model trained on "), rows, F.lit(" C-checks")))
+            .when(method == "Adjusted Planned Material",
+                  F.concat(F.lit("Based on planned material ("), planned.cast("string"), F.lit(" parts) adjusted by historical accuracy factor ("),
+                           F.round(factor.cast("decimal(28,10)"), 2).cast("string"), F.lit(")")))
+            .otherwise(F.concat(F.lit("Based on average material usage from "), rows, F.lit(" historical C-checks"))))
+
+
+def interpretation(confidence: Column) -> Column:
+    """How far to trust a forecast, in words."""
+    return (F.when(confidence > 70, F.lit("High Confidence - Strong historical data supports this prediction"))
+            .when(confidence > 50, F.lit("Medium Confidence - Moderate historical data available"))
+            .otherwise(F.lit("Low Confidence - Limited historical data for this scenario")))
+
+
+def next_visit_requests(states: DataFrame) -> DataFrame:
+    """A forecast request per aircraft from its latest state; ``request_id`` is the registration."""
+    given = {"ac_typ": F.col("ac_typ"), "station": F.col("station")}
+    return states.select(F.col("ac_registr").alias("request_id"), F.col("wpno_i").alias("latest_wpno_i"),
+                         *[F.coalesce(c, F.lit(REQUEST_DEFAULTS[k])).alias(k) for k, c in given.items()],
+                         F.col("aircraft_hours").cast("double"), F.col("aircraft_cycles").cast("double"),
+                         F.lit(0).alias("is_eol"), F.lit(None).cast("double").alias("duration_days"),
+                         F.lit(None).cast("bigint").alias("planned_parts_count"), F.lit(None).cast("double").alias("planned_cost"))
+
+
 def _sql():
     from hangarflow.operators.master import MASTER_VIEW_SQL
 

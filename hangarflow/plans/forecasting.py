@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from hangarflow.operators import forecast
+from hangarflow.operators import forecast, recommend
+from hangarflow.operators.aircraft import latest_aircraft_state
 from hangarflow.operators.ranking import scalar_row
 from hangarflow.session import dataset_tag, new_output_dir, shared_dir
 from hangarflow.sources.tables import Tables
@@ -176,14 +177,17 @@ def feature_importance(spark: SparkSession, tables_dir: str,
     return forecast.feature_importance(fit_or_load(spark, tables_dir, model_path).model)
 
 
+def _chosen(f: Forecaster, requests: DataFrame) -> DataFrame:
+    features = forecast.request_features(requests, f.dictionaries)
+    spread = forecast.tree_spread(f.model, features).select("request_id", "_p", "_s")
+    return forecast.choose_forecast(
+        spread, features, f.stats.select("label_mean", "label_std", "accuracy_factor"))
+
+
 def _forecasts(spark: SparkSession, tables_dir: str, model_path: str | None):
     f = fit_or_load(spark, tables_dir, model_path)
     t = Tables(spark, tables_dir)
-    features = forecast.request_features(t.requests, f.dictionaries)
-    spread = forecast.tree_spread(f.model, features).select("request_id", "_p", "_s")
-    chosen = forecast.choose_forecast(
-        spread, features, f.stats.select("label_mean", "label_std", "accuracy_factor"))
-    return t, f, chosen
+    return t, f, _chosen(f, t.requests)
 
 
 def forecast_budget(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
@@ -199,6 +203,38 @@ def forecast_vs_similar(spark: SparkSession, tables_dir: str,
     return forecast.forecast_vs_similar(chosen, forecast.similar_checks(t.master, t.workpacks, t.requests))
 
 
+def explain_forecasts(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """What each request's forecast rests on and how far to trust it, in words."""
+    t, f, chosen = _forecasts(spark, tables_dir, model_path)
+    stats = scalar_row(f.stats.select("training_rows", "accuracy_factor"))
+    words = forecast.explanation(F.col("method"), F.col("planned_parts_count"), stats["training_rows"], stats["accuracy_factor"])
+    return (chosen.join(t.requests.select("request_id", "planned_parts_count"), "request_id")
+            .select("request_id", "method", "confidence", words.alias("explanation"),
+                    forecast.interpretation(F.col("confidence")).alias("interpretation")))
+
+
+def forecast_next_visits(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Forecast of every aircraft's next C-check from its state at the latest one."""
+    f = fit_or_load(spark, tables_dir, model_path)
+    master = Tables(spark, tables_dir).master_saved
+    requests = forecast.next_visit_requests(latest_aircraft_state(master))
+    chosen = _chosen(f, requests)
+    budget = forecast.forecast_budget(chosen, master).select("request_id", "budget")
+    stats = scalar_row(f.stats.select("training_rows", "accuracy_factor"))
+    words = forecast.explanation(F.col("method"), F.col("planned_parts_count"), stats["training_rows"], stats["accuracy_factor"])
+    return (requests.join(chosen, "request_id").join(budget, "request_id")
+            .select(F.col("request_id").alias("ac_registr"), "latest_wpno_i", "ac_typ", "station", "aircraft_hours", "aircraft_cycles",
+                    "method", "predicted_parts", "lower", "upper", "confidence", "budget", words.alias("explanation")))
+
+
+def recommend_material(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parts to preload for each request, from its similar past checks."""
+    t = Tables(spark, tables_dir)
+    folder = new_output_dir(spark, "similar_checks")
+    forecast.similar_checks(t.master, t.workpacks, t.requests).write.parquet(folder)
+    return recommend.recommend_material(spark.read.parquet(folder), t.workpacks, t.kept, t.planned)
+
+
 def score_forecast_requests(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                             out_dir: str | None = None) -> DataFrame:
     """Forecast every request, write one row per request and return them."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarflow.operators import (aggregates, aircraft, asof, material_lists, matching,
+from hangarflow.operators import (aggregates, aircraft, asof, audit, material_lists, matching,
                                   overview, reconcile, trends)
 from hangarflow.session import new_output_dir
 from hangarflow.sources.tables import Tables, issued_lines as _issued
@@ -94,6 +94,18 @@ def shared_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.shared_movements(t.workpacks, t.kept)
 
 
+def audit_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every kept movement, per station."""
+    t = _t(spark, tables_dir)
+    return audit.audit_attribution(t.workpacks, t.kept)
+
+
+def analyze_planning_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """C-checks far off plan and monthly accuracy without them."""
+    t = _t(spark, tables_dir)
+    return audit.planning_outliers(t.master_saved, t.workpacks, t.kept)
+
+
 def matched_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumption totals of each visit from its attributed lines."""
     t = _t(spark, tables_dir)

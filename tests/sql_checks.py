@@ -1,7 +1,7 @@
 """Every query with equivalent SQL, and the job that computes it."""
 
-from hangarflow.operators import (aggregates, aircraft, asof, forecast, master, matching,
-                                  material_lists, overview, reconcile, trends)
+from hangarflow.operators import (aggregates, aircraft, asof, audit, forecast, master, matching,
+                                  material_lists, overview, recommend, reconcile, trends)
 from hangarflow.plans import forecasting, intake, jobs, streams
 from hangarflow.sources import ingest, profiling, tables
 from hangarflow.streaming import consumption
@@ -25,6 +25,8 @@ EQUIVALENT_SQL = {
     "build_master_view": master.MASTER_VIEW_SQL,
     "ingest_uploads": ingest.INGEST_UPLOADS_SQL,
     "profile_workpack_values": profiling.PROFILE_WORKPACK_VALUES_SQL,
+    "recommend_material": recommend.RECOMMEND_MATERIAL_SQL,
+    **audit.AUDIT_SQL,
     **aggregates.AGGREGATES_SQL,
     **overview.OVERVIEW_SQL,
     **trends.TRENDS_SQL,

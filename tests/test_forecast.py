@@ -118,3 +118,22 @@ def test_cross_validate_folds(spark, saved):
     assert row.folds == 5 and row.r2_std >= 0
     sizes = [r["count"] for r in forecast.fold_assignment(features, 5).groupBy("fold").count().collect()]
     assert max(sizes) - min(sizes) <= 1
+
+
+def test_forecasts_are_explained_in_words(spark):
+    rows = spark.createDataFrame([("ML Model", None, 71.0), ("Adjusted Planned Material", 40, 60.0), ("Historical Average", 0, 40.0)],
+                                 "method string, planned long, confidence double")
+    words = forecast.explanation(F.col("method"), F.col("planned"), F.lit(118), F.lit(1.3))
+    got = rows.select(words, forecast.interpretation(F.col("confidence"))).collect()
+    assert [r[0] for r in got] == ["Prediction based on Random Forest model trained on 118 C-checks",
+                                   "Based on planned material (40 parts) adjusted by historical accuracy factor (1.30)",
+                                   "Based on average material usage from 118 historical C-checks"]
+    assert [r[1].split()[0] for r in got] == ["High", "Medium", "Low"]
+
+
+def test_next_visit_request_takes_defaults_for_what_the_latest_check_lacks(spark):
+    state = spark.createDataFrame([("AAA", 7, None, None, 0, 100.0, 50.0)],
+                                  "ac_registr string, wpno_i long, ac_typ string, station string, is_eol int, "
+                                  "aircraft_hours double, aircraft_cycles double")
+    row = forecast.next_visit_requests(state).first()
+    assert (row.request_id, row.latest_wpno_i, row.ac_typ, row.station, row.is_eol) == ("AAA", 7, "A320S", "TLLM", 0)
