@@ -9,7 +9,8 @@ only the files of its keys.  Different texts that share a hash are chained insid
 their bucket, told apart by comparing the whole texts.
 
 Null texts count as empty.  Among equal texts the longest original stays, then the
-smallest ``doc_id``.  Extra columns are ignored and an empty table gives no rows.
+smallest ``doc_id``; a row without ``doc_id`` is counted but never the one named.  Extra
+columns are ignored and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from math import ceil, log2
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hangarflow.llm.rows import without
 from hangarflow.session import new_output_dir
 
 #: Entries that one bucket of the index may hold before it is split.
@@ -41,11 +43,11 @@ def _entries(docs: DataFrame) -> DataFrame:
     The row that stays is the one with the greatest ``chars * 10^20 - doc_id``, a
     number that partial aggregation can keep in place for large groups of copies.
     """
-    scale = F.lit(Decimal(10 ** 20))
+    scale, named = F.lit(Decimal(10 ** 20)), F.when(F.col("doc_id").isNotNull(), F.col("chars"))
     rank = F.col("chars").cast("decimal(10,0)") * scale - F.col("doc_id").cast("decimal(19,0)")
     best = F.col("longest").cast("decimal(10,0)") * scale - F.col("best")
     return (_bodies(docs).groupBy("key", "body")
-            .agg(F.count("*").alias("group_size"), F.max("chars").alias("longest"), F.max(rank).alias("best"))
+            .agg(F.count("*").alias("group_size"), F.max(named).alias("longest"), F.max(rank).alias("best"))
             .select("key", F.sha2(F.col("body").cast("binary"), 256).alias("text_sha256"), "group_size",
                     best.cast("long").alias("keep_id")))
 
@@ -95,9 +97,8 @@ def find_copies(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = find_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents that stay, with all their columns; a repeated row stays once."""
+    return without(docs, find_copies(docs).where("not kept"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,8 +134,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents: one row for each copy taken, cut to the words taken.
 
     Rows have the columns of ``docs``; ``n_chars``, where present, follows the new text.
+    Rows that repeat a ``doc_id`` are taken alike, and rows without one are not taken.
     """
-    pieces = mix(docs, **options).where("taken > 0").select(F.col("doc_id").alias("of"), "size", F.explode(
+    mixed = (mix(docs, **options).where("taken > 0").groupBy(F.col("doc_id").alias("of"))
+             .agg(F.first("size").alias("size"), F.first("pieces").alias("pieces")))
+    pieces = mixed.select("of", "size", F.explode(
         F.transform(F.array_distinct(F.transform("pieces", lambda p: p["copy"])),
                     lambda c: F.filter("pieces", lambda p: p["copy"] == c))).alias("copy_pieces"))
     words = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))

@@ -9,7 +9,8 @@ pairs per text, not all pairs.  Every candidate is verified on the whole sets of
 five-grams.  Texts connected by verified links form a class.
 
 Equal texts are joined first and count as one.  A text of one to four words is a single
-gram; texts without words, and null ones, are in a class only with their equals.
+gram; texts without words, and null ones, are in a class only with their equals.  Texts
+of which no row has a ``doc_id`` are not compared and have a null class.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from hangarflow.llm import flat
 from hangarflow.llm.components import components
+from hangarflow.llm.rows import without
 from hangarflow.session import new_output_dir
 
 WORDS = 5
@@ -156,7 +158,7 @@ def join_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     (signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
      .write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
-    candidates(texts.where("signature is not null"), shortest_prefix(threshold)).write.parquet(f"{folder}/pairs")
+    candidates(texts.where("signature is not null and doc_id is not null"), shortest_prefix(threshold)).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi").write.parquet(f"{folder}/candidates")
@@ -172,15 +174,15 @@ def join_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     named.write.parquet(f"{folder}/named")
     named = spark.read.parquet(f"{folder}/named")
     sizes = named.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
-    named.join(sizes, "class_id").drop("copies").write.parquet(f"{folder}/classes")
+    (named.join(sizes, "class_id", "left").withColumn("class_size", F.coalesce("class_size", "copies")).drop("copies")
+     .write.parquet(f"{folder}/classes"))
     return (signed.select("doc_id", "text_key").join(spark.read.parquet(f"{folder}/classes"), "text_key")
             .select("doc_id", "class_id", "class_size", "links"))
 
 
 def drop_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One document of each class, the one with the smallest ``doc_id``, with all its columns."""
-    others = join_similar(docs, threshold).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    return without(docs, join_similar(docs, threshold).where("doc_id != class_id"))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

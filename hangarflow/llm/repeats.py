@@ -11,7 +11,9 @@ than one task can hold, such as the edge of a passage that most documents quote,
 strings dealt out by their content instead, so each is compared with its equals alone.
 
 Texts are UTF-8 bytes and matches never cross documents.  Null and short texts have
-nothing to remove.  Extra columns are ignored and an empty table gives no rows.
+nothing to remove.  A row without ``doc_id`` is returned whole and compared with none.
+Rows that repeat a ``doc_id`` must repeat its text.
+Extra columns are ignored and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -211,7 +213,8 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """
     spark, folder = docs.sparkSession, new_output_dir(docs.sparkSession, "repeats")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts.mapInArrow(_read_regions, "doc_id long, at long, strings int, anchor long, region long").write.parquet(f"{folder}/regions")
+    (texts.where("doc_id is not null").mapInArrow(_read_regions, "doc_id long, at long, strings int, anchor long, region long")
+     .write.parquet(f"{folder}/regions"))
     regions = spark.read.parquet(f"{folder}/regions")
     kinds = regions.groupBy("anchor", "region", "strings").agg(F.count("*").alias("copies"), F.first("doc_id").alias("doc_id"), F.first("at").alias("at"))
     (kinds.withColumn("kinds", F.count("*").over(Window.partitionBy("anchor"))).where("kinds > 1 or copies > 1")

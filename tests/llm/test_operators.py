@@ -166,3 +166,17 @@ def test_toxic_words_are_learned(spark):
                                  repeats.remove_repeats, pieces.encode_documents])
 def test_empty_tables_give_no_rows(docs, job):
     assert job(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_stay_once_and_rows_without_id_are_kept(spark):
+    a, b = words(60, 11), words(60, 12)
+    rows = [(1, a, "x"), (1, a, "x"), (2, a + " ", None), (None, a, "x"), (None, b, None), (None, None, None), (3, None, "x"), (4, b, "x")]
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    order = lambda df: sorted((r.doc_id or 0, r.text or "") for r in df.collect())
+    no_id = [(0, ""), *sorted([(0, a), (0, b)])]
+    assert order(exact_dedup.drop_copies(made)) == [*no_id, (2, a + " "), (3, ""), (4, b)]
+    assert order(ngram_join.drop_similar(made)) == [*no_id, (1, a), (3, ""), (4, b)]
+    assert exact_dedup.find_copies(made).count() == ngram_join.join_similar(made).count() == len(rows)
+    assert {r.doc_id: r.n_removed for r in repeats.remove_repeats(made).collect() if r.doc_id} == {1: len(a), 2: len(a), 3: 0, 4: 0}
+    taken = mixing.mixed_documents(made).groupBy("doc_id").count().collect()
+    assert {r.doc_id for r in taken} == {1, 2, 4} and max(r["count"] for r in taken) <= 4
