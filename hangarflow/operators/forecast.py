@@ -208,6 +208,28 @@ def cross_validate(features: DataFrame) -> DataFrame:
                                       F.stddev_pop("r2").alias("r2_std"))
 
 
+def backtest(earlier: DataFrame, tested: DataFrame) -> DataFrame:
+    """Mean errors on the ``tested`` visits after learning from ``earlier`` ones alone.
+
+    Both are master rows.  Compares the forest, the plan times the earlier ratio of consumed
+    to planned parts, and the earlier mean.
+    """
+    dictionaries, fills = encode_labels(earlier), fill_values(earlier)
+    model = fit_forest(training_features(earlier, dictionaries, fills))
+    label, factor = F.col("label"), scalar_row(accuracy_factor(earlier))["factor"]
+    average = training_rows(earlier).agg(F.avg(F.col("consumed_parts_count").cast("double"))).scalar()
+    planned = F.col("planned_parts_count") > 0
+
+    def error(forecast: Column) -> Column:
+        return F.avg(F.abs(F.bround(forecast, 0) - label))
+
+    scored = (model.transform(training_features(tested, dictionaries, fills))
+              .withColumns({"_average": average, "_adjusted": F.when(planned, F.col("planned_parts_count") * factor)}))
+    return scored.agg(F.count(F.lit(1)).alias("test_visits"), error(F.col("_average")).alias("average_error"),
+                      F.count_if(planned).alias("planned_visits"), error(F.col("_adjusted")).alias("plan_error"),
+                      error(F.col("prediction")).alias("model_error"))
+
+
 def tree_spread(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Mean and population deviation of the per-tree predictions of each row."""
     assembler, forest = model.stages[0], model.stages[-1]

@@ -26,6 +26,11 @@ from hangarflow.session import dataset_tag, new_output_dir, shared_dir
 from hangarflow.sources.tables import Tables
 
 
+#: Columns of a backtest: mean errors in parts, one row per tested year.
+BACKTEST = ("year int, training_visits bigint, test_visits bigint, average_error double, "
+            "planned_visits bigint, plan_error double, model_error double")
+
+
 @dataclass
 class Forecaster:
     """A fitted forecaster and the tables saved with it."""
@@ -155,6 +160,22 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.cross_validate(training_features(spark, tables_dir))
 
 
+def backtest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the forecaster on each year's visits after learning only from earlier years."""
+    folder = new_output_dir(spark, "backtest")
+    (forecast.training_rows(Tables(spark, tables_dir).master).filter(F.col("start_date").isNotNull())
+     .withColumn("year", F.year("start_date")).write.parquet(f"{folder}/visits"))
+    visits, known = spark.read.parquet(f"{folder}/visits"), 0
+    spark.createDataFrame([], BACKTEST).write.parquet(f"{folder}/errors")
+    for year, n in sorted(map(tuple, visits.groupBy("year").count().collect())):
+        if known >= forecast.MIN_TRAINING_ROWS:
+            errors = forecast.backtest(visits.filter(F.col("year") < year), visits.filter(F.col("year") == year))
+            (errors.select(F.lit(year).alias("year"), F.lit(known).cast("bigint").alias("training_visits"), "*")
+             .write.mode("append").parquet(f"{folder}/errors"))
+        known += n
+    return spark.read.schema(BACKTEST).parquet(f"{folder}/errors")
+
+
 def similar_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most similar past C-checks of each request."""
     t = Tables(spark, tables_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hangarflow.session import new_output_dir
 from hangarflow.sources.tables import Tables
+from hangarflow.streaming import alerts
 from hangarflow.streaming import consumption as stream
 
 
@@ -35,3 +36,13 @@ def stream_workpack_consumption(spark: SparkSession, tables_dir: str, out_dir: s
     stream.start_workpack_consumption(movements, Tables(spark, tables_dir).workpacks,
                                       out).awaitTermination()
     return stream.workpack_totals(spark, out)
+
+
+def stream_overrun_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Warn when the material booked to a visit exceeds its plan, from the movement stream."""
+    out, tables = out_dir or new_output_dir(spark, "overrun_alert_stream"), Tables(spark, tables_dir)
+    saved = new_output_dir(spark, "planned_visits")
+    alerts.planned_visits(tables.workpacks, tables.planned).write.parquet(saved)
+    movements = stream.read_movements(spark, _table(tables_dir))
+    alerts.start_overrun_alerts(movements, spark.read.parquet(saved), out).awaitTermination()
+    return alerts.current_alerts(spark, out)

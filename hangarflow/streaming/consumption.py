@@ -43,7 +43,7 @@ def read_movements(spark: SparkSession, source_dir: str, file_glob: str | None =
     return reader.parquet(source_dir)
 
 
-def _trigger(writer, available_now: bool, interval: str):
+def trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
@@ -59,7 +59,7 @@ def start_kept_consumption(movements: DataFrame, out_dir: str, available_now: bo
                   .option("path", f"{out_dir}/{name}")
                   .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
                   .queryName(f"{name}_{uuid.uuid4().hex[:8]}"))
-        queries.append(_trigger(writer, available_now, interval).start())
+        queries.append(trigger(writer, available_now, interval).start())
     return queries
 
 
@@ -95,12 +95,12 @@ def start_workpack_consumption(movements: DataFrame, workpacks: DataFrame, out_d
     def append_changes(batch: DataFrame, batch_id: int) -> None:
         # a replayed batch appends identical rows; readers keep one per key
         batch.write.mode("append").parquet(f"{out_dir}/changes/batch_id={batch_id}")
-        _mark_complete(batch.sparkSession, f"{out_dir}/complete/changes", batch_id)
+        mark_complete(batch.sparkSession, f"{out_dir}/complete/changes", batch_id)
 
     writer = (partials.writeStream.outputMode("update")
               .foreachBatch(append_changes)
               .option("checkpointLocation", f"{out_dir}/_checkpoints/totals"))
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 _PARTIALS = ("wpno_i bigint, tier int, station string, n bigint, qty decimal(28,3), "
@@ -116,12 +116,12 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _mark_complete(spark: SparkSession, path: str, number: int) -> None:
+def mark_complete(spark: SparkSession, path: str, number: int) -> None:
     """Record that everything written under this number is there to be read."""
     spark.createDataFrame([(number,)], "number bigint").coalesce(1).write.mode("append").parquet(path)
 
 
-def _complete(spark: SparkSession, out_dir: str, kind: str, key: str) -> DataFrame | None:
+def complete_rows(spark: SparkSession, out_dir: str, kind: str, key: str) -> DataFrame | None:
     """The rows of ``kind`` whose batch or snapshot was written to its end."""
     rows, marks = _read_or_none(spark, f"{out_dir}/{kind}"), _read_or_none(spark, f"{out_dir}/complete/{kind}")
     if rows is None or marks is None:
@@ -134,14 +134,14 @@ def current_partials(spark: SparkSession, out_dir: str) -> DataFrame:
 
     Carries ``batch_id``, the micro-batch that last changed each row.
     """
-    snapshots = _complete(spark, out_dir, "snapshots", "upto")
+    snapshots = complete_rows(spark, out_dir, "snapshots", "upto")
     upto = None
     if snapshots is not None:
         upto = snapshots.select("upto").distinct().agg(F.max("upto")).first()[0]
     parts = []
     if upto is not None:
         parts.append(snapshots.filter(F.col("upto") == upto).drop("upto"))
-    changes = _complete(spark, out_dir, "changes", "batch_id")
+    changes = complete_rows(spark, out_dir, "changes", "batch_id")
     if changes is not None:
         parts.append(changes if upto is None else changes.filter(F.col("batch_id") > upto))
     if not parts:
@@ -164,7 +164,7 @@ def compact_workpack_totals(spark: SparkSession, out_dir: str) -> int | None:
     if upto is None:
         return None
     current.write.mode("append").parquet(f"{out_dir}/snapshots/upto={upto}")
-    _mark_complete(spark, f"{out_dir}/complete/snapshots", upto)
+    mark_complete(spark, f"{out_dir}/complete/snapshots", upto)
     return upto
 
 

@@ -4,7 +4,7 @@ from hangarflow.operators import (aggregates, aircraft, asof, audit, forecast, m
                                   material_lists, overview, recommend, reconcile, trends)
 from hangarflow.plans import forecasting, intake, jobs, streams
 from hangarflow.sources import ingest, profiling, tables
-from hangarflow.streaming import consumption
+from hangarflow.streaming import alerts, consumption
 
 EQUIVALENT_SQL = {
     "load_workpacks": tables.TYPED_WORKPACKS_SQL,
@@ -20,6 +20,7 @@ EQUIVALENT_SQL = {
     "shared_movements": matching.SHARED_MOVEMENTS_SQL,
     "matched_consumption": matching.MATCHED_CONSUMPTION_SQL,
     "stream_workpack_consumption": matching.MATCHED_CONSUMPTION_SQL,
+    "stream_overrun_alerts": alerts.OVERRUN_ALERTS_SQL,
     "stream_kept_consumption": consumption.KEPT_CONSUMPTION_SUMMARY_SQL,
     "planned_by_workpack": aggregates.PLANNED_BY_WORKPACK_SQL,
     "build_master_view": master.MASTER_VIEW_SQL,

@@ -137,3 +137,21 @@ def test_next_visit_request_takes_defaults_for_what_the_latest_check_lacks(spark
                                   "aircraft_hours double, aircraft_cycles double")
     row = forecast.next_visit_requests(state).first()
     assert (row.request_id, row.latest_wpno_i, row.ac_typ, row.station, row.is_eol) == ("AAA", 7, "A320S", "TLLM", 0)
+
+
+def test_backtest_learns_from_earlier_years_only(spark, folder):
+    rows = forecasting.backtest_forecasts(spark, folder).toPandas().set_index("year")
+    visits = forecast.training_rows(Tables(spark, folder).master).select(
+        F.year("start_date").alias("year"), F.col("consumed_parts_count").cast("double").alias("parts"),
+        F.coalesce("planned_parts_count", F.lit(0)).cast("double").alias("planned")).dropna().toPandas()
+    years = [y for y in sorted(visits.year.unique()) if (visits.year < y).sum() >= 10]
+    assert sorted(rows.index) == years != []
+    for year, row in rows.iterrows():
+        before, test = visits[visits.year < year], visits[visits.year == year]
+        known, planned = before[before.planned > 0], test[test.planned > 0]
+        factor = (known.parts / known.planned).median() if len(known) else 1.0
+        assert (row.training_visits, row.test_visits, row.planned_visits) == (len(before), len(test), len(planned))
+        assert row.average_error == pytest.approx((test.parts - round(before.parts.mean())).abs().mean())
+        if len(planned):
+            assert row.plan_error == pytest.approx((planned.parts - (planned.planned * factor).round()).abs().mean())
+        assert row.model_error >= 0

@@ -108,3 +108,30 @@ def test_half_written_batches_and_snapshots_are_not_read(spark, arrivals):
     part.write.parquet(f"{out}/snapshots/upto=50")
     assert stream.compact_workpack_totals(spark, out) < 50
     assert sorted(map(tuple, stream.workpack_totals(spark, out).collect()), key=str) == before
+
+
+def test_overrun_alerts_after_restart_and_late_lines(spark):
+    """Movements made up for the test: visit 1 has a plan of two parts, visit 2 has none."""
+    import datetime
+
+    from hangarflow import schemas
+    from hangarflow.streaming import alerts
+
+    day = lambda d, hour=0: datetime.datetime(2024, 1, d, hour)
+    visits = spark.createDataFrame([(1, day(5), 2), (3, None, 1)], "wpno_i bigint, end_date timestamp_ntz, planned_parts_count bigint")
+
+    def lines(*rows):
+        made = spark.createDataFrame([(i, v, vm, at) for i, (v, vm, at) in enumerate(rows)], "movement_id bigint, wpno_i bigint, vm string, posted_at timestamp_ntz")
+        return made.select(*[(F.col(f.name) if f.name in made.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.CONSUMPTION])
+
+    source, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    run = lambda: alerts.start_overrun_alerts(stream.read_movements(spark, source), visits, out).awaitTermination()
+    got = lambda: sorted(tuple(r) for r in alerts.current_alerts(spark, out).collect())
+    _stage(spark, lines((1, "AA", day(6)), (1, "AA", day(7)), (1, "AA", day(8)), (2, "AA", day(1)), (1, "XX", day(1))), source, "m0.parquet")
+    run()
+    assert got() == [(1, 0, 2, day(8), 3, False)]
+    # two late lines at one time, then enough for the next level; visit 3 has no end
+    _stage(spark, lines((1, "AA", day(2)), (1, "AA", day(2)), (1, "YA", day(2, 1)), (1, "AA", day(9)), (3, "AA", day(1)), (3, "AA", day(1))), source, "m1.parquet")
+    run()
+    run()
+    assert got() == [(1, 0, 2, day(2, 1), 3, True), (1, 200, 2, day(9), 7, False), (3, 0, 1, day(1), 2, None)]
