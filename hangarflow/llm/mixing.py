@@ -1,12 +1,11 @@
 """Mix sources to target weights by dealing equal blocks of words.
 
-Every source gets a target number of words.  Its documents, in a seeded order,
-form one stream of words cut into blocks of equal length.  The blocks of the mix
-are seats: a source with target ``t`` that has ``k`` seats bids ``t / (2k + 1)`` for
-the next one, and the highest bid wins (Sainte-Laguë).  Consecutive seats fill one
-shard after another, so every shard has whole-number quotas near the weights.  A
-source then fills its seats with its own blocks in a seeded order, starting again
-once all of them are used.
+Every source gets a target number of words.  The mix is made of blocks of words of
+equal length, its seats: a source with target ``t`` that has ``k`` seats bids
+``t / (2k + 1)`` for the next one, and the highest bid wins (Sainte-Laguë).  Consecutive
+seats fill one shard after another, so every shard has whole-number quotas near the
+weights.  A source then fills its seats with its documents in a seeded order, starting
+again once all of them are used.  A document goes whole to the seat in which it starts.
 
 Sizes are counts of words (runs without ASCII white space).  A null text has no
 words and takes no part; documents with a null source form a source of their own.
@@ -30,9 +29,6 @@ BLOCKS = 100_000
 #: numbers the documents of a whole source.
 STREAM_PARTS = 1024
 
-#: A prime that spreads the order in which a source's blocks are picked.
-STRIDE = 2_147_483_647
-
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...], share: float, repeats: int) -> DataFrame:
     """Add ``target`` to one row per source (``source``, ``source_size``).
@@ -74,44 +70,38 @@ def seat_quotas(targets: DataFrame, block: int, shards: int, repeats: int) -> Da
                     F.coalesce("filled", F.array_repeat(F.lit(0).cast("long"), shards)).alias("filled")))
 
 
+def _source_key() -> Column:
+    return F.struct(F.col("source").isNull(), F.coalesce("source", F.lit("")))
+
+
 def _stream(sized: DataFrame, seed: int) -> DataFrame:
     """Add ``start``: the number of words before each document in its source's stream."""
     part = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(STREAM_PARTS)).cast("int")
-    rows = sized.withColumn("part", part).withColumn("source_key", F.struct(F.col("source").isNull(), F.coalesce("source", F.lit(""))))
+    rows = sized.withColumn("part", part)
     before = Window.partitionBy("source_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (rows.groupBy("source_key", "part").agg(F.sum("size").alias("words"))
              .select("source_key", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset")))
     within = Window.partitionBy("source_key", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     return (rows.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
             .join(parts, ["source_key", "part"])
-            .select("doc_id", "source", "size", (F.col("offset") + F.col("ahead")).alias("start")))
-
-
-def _pieces(block: int, repeats: int, seed: int) -> Column:
-    """The parts of a document that the mix takes, one for each seat that one of its blocks fills."""
-    first, last = F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)
+            .select("doc_id", "source_key", "size", (F.col("offset") + F.col("ahead")).alias("start")))
 
-    def of(b: Column, copy: Column) -> Column:
-        turn = F.pmod(b * STRIDE + F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(STRIDE)), F.col("blocks"))
-        begin = F.greatest(b * block, F.col("start"))
-        end = F.least((b + 1) * block, F.col("start") + F.col("size"))
-        seat = copy * F.col("blocks") + turn
-        return F.struct(F.size(F.filter("filled", lambda f: f <= seat)).alias("shard"), copy.alias("copy"),
-                        (begin - F.col("start")).alias("first_word"), (end - begin).alias("words"))
 
-    copies = F.sequence(F.lit(0), F.lit(repeats - 1))
-    taken = F.flatten(F.transform(copies, lambda c: F.transform(F.sequence(first, last), lambda b: of(b, c))))
-    none = F.slice(taken, 1, 0)
-    return F.when(F.col("size") > 0, F.filter(taken, lambda p: p["shard"] < F.size("filled"))).otherwise(none)
+def _shards(block: int, repeats: int) -> Column:
+    """The shard of each copy of a document that the mix takes: that of the seat in which the copy starts."""
+    seats = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)),
+                        lambda copy: F.floor((copy * F.col("source_size") + F.col("start")) / block))
+    shards = F.transform(seats, lambda seat: F.size(F.filter("filled", lambda f: f <= seat)))
+    return F.filter(shards, lambda shard: (F.col("size") > 0) & (shard < F.size("filled")))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, repeats: int = 2,
         shards: int = 16, seed: int = 42) -> DataFrame:
     """What the mix takes of every document.
 
-    Returns ``doc_id, size, source_size, target, taken`` and ``pieces``: an array of
-    ``shard, copy, first_word, words``.  ``taken`` counts repeats; no document is taken
-    more than ``repeats`` times.
+    Returns ``doc_id, size, source_size, target, taken`` and ``shards``: the shard of each
+    copy taken.  ``taken`` counts the words of all copies; no document is taken more than
+    ``repeats`` times.
     """
     spark, folder = docs.sparkSession, new_output_dir(docs.sparkSession, "mixing")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -122,37 +112,23 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
     targets = spark.read.parquet(f"{folder}/targets")
     block = max(1, round((targets.agg(F.sum("target")).first()[0] or 0) / BLOCKS))
     seat_quotas(targets, block, shards, repeats).write.parquet(f"{folder}/quotas")
-    quotas = spark.read.parquet(f"{folder}/quotas").withColumnRenamed("source", "of")
-    placed = _stream(sized, seed)
-    return (placed.join(quotas, F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("pieces", _pieces(block, repeats, seed))
-            .select("doc_id", "size", "source_size", "target",
-                    F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["words"]).alias("taken"), "pieces"))
+    quotas = spark.read.parquet(f"{folder}/quotas").withColumn("source_key", _source_key()).drop("source")
+    return (_stream(sized.withColumn("source_key", _source_key()), seed).join(quotas, "source_key")
+            .withColumn("shards", _shards(block, repeats))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix as documents: one row for each copy taken, cut to the words taken.
+    """The mix as documents: one row, with the whole text, for each copy taken.
 
-    Rows have the columns of ``docs``; ``n_chars``, where present, follows the new text.
-    Rows that repeat a ``doc_id`` are taken alike, and rows without one are not taken.
+    Rows have the columns of ``docs``.  Rows that repeat a ``doc_id`` are taken alike, and
+    rows without one are not taken.
     """
-    mixed = (mix(docs, **options).where("taken > 0").groupBy(F.col("doc_id").alias("of"))
-             .agg(F.first("size").alias("size"), F.first("pieces").alias("pieces")))
-    pieces = mixed.select("of", "size", F.explode(
-        F.transform(F.array_distinct(F.transform("pieces", lambda p: p["copy"])),
-                    lambda c: F.filter("pieces", lambda p: p["copy"] == c))).alias("copy_pieces"))
-    words = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
-    taken = F.aggregate("copy_pieces", F.lit(0).cast("long"), lambda n, p: n + p["words"])
-    cut = F.array_join(F.flatten(F.transform("copy_pieces", lambda p: F.slice(
-        "words", (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), "")
-    rows = (docs.join(pieces, docs["doc_id"] == F.col("of"))
-            .withColumn("words", F.when(taken < F.col("size"), words))
-            .withColumn("text", F.when(taken < F.col("size"), cut).otherwise(F.col("text"))))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.char_length("text").cast("long"))
-    return rows.select(*docs.columns)
+    copies = (mix(docs, **options).where("taken > 0").groupBy(F.col("doc_id").alias("of"))
+              .agg(F.first("shards").alias("shards")).select("of", F.explode("shards")))
+    return docs.join(copies, docs["doc_id"] == F.col("of")).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document a 5:2:1 mix of one and a half times all words takes."""
-    return mix(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("pieces")
+    return mix(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("shards")

@@ -70,6 +70,12 @@ def test_mix_meets_targets_without_taking_a_text_three_times(spark):
     assert sum(len(t.split()) for t in whole.text) == got.taken.sum()
 
 
+def test_mixed_texts_are_whole(spark):
+    rows = [(i, words(200 + i, i), f"s{i % 4}") for i in range(60)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r.doc_id, r.text, r.source) for r in mixed} <= set(rows) and len({r.source for r in mixed}) == 4
+
+
 def test_shards_are_the_smallest_that_contiguous_groups_allow(docs, spark):
     sizes = [random.Random(5).randint(1, 90) for _ in range(60)]
     upto = np.cumsum(sizes)
