@@ -6,6 +6,9 @@ equal length, its seats: a source with target ``t`` that has ``k`` seats bids
 seats fill one shard after another, so every shard has whole-number quotas near the
 weights.  A source then fills its seats with its documents in a seeded order, starting
 again once all of them are used.  A document goes whole to the seat in which it starts.
+What whole seats leave of a target is settled by documents: a source gives all its
+documents as often as they fit its target, then some more in order, and last the one that
+comes closest.  So a source of a few documents meets its target beside any larger one.
 
 Sizes are counts of words (runs without ASCII white space).  A null text has no
 words and takes no part; documents with a null source form a source of their own.
@@ -22,7 +25,7 @@ from hangarflow.session import new_output_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Blocks that a whole mix is made of, whatever its size: the error of a source's
-#: share is about half a block.
+#: share of a shard is about half a block.
 BLOCKS = 100_000
 
 #: Parts of a source's stream whose lengths are added up first, so that no task
@@ -75,24 +78,53 @@ def _source_key() -> Column:
 
 
 def _stream(sized: DataFrame, seed: int) -> DataFrame:
-    """Add ``start``: the number of words before each document in its source's stream."""
+    """Add ``start``: the number of words before each document in its source's stream.
+
+    Documents longer than the last, partial pass (``left``) come after all others.
+    """
     part = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(STREAM_PARTS)).cast("int")
-    rows = sized.withColumn("part", part)
+    rows = sized.withColumn("part", part + F.when(F.col("size") > F.col("left") + 0.5, STREAM_PARTS).otherwise(0))
     before = Window.partitionBy("source_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (rows.groupBy("source_key", "part").agg(F.sum("size").alias("words"))
              .select("source_key", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset")))
     within = Window.partitionBy("source_key", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     return (rows.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
             .join(parts, ["source_key", "part"])
-            .select("doc_id", "source_key", "size", (F.col("offset") + F.col("ahead")).alias("start")))
+            .select("doc_id", "source_key", "size", "source_size", "target", "passes", "left", (F.col("offset") + F.col("ahead")).alias("start")))
+
+
+def _closing(placed: DataFrame) -> DataFrame:
+    """The document (``closing``, its start) that brings a source closest to its target after those that fit.
+
+    A source that nothing else is taken of gives its closest document in any case.
+    """
+    others = placed.where((F.col("size") > 0) & (F.col("target") > 0) & ~_fits())
+    ends = others.groupBy("source_key").agg(F.min("start").alias("end"))
+    short = F.col("left") - F.col("end")
+    best = (others.join(ends, "source_key").groupBy("source_key")
+            .agg(F.min(F.struct(F.abs(short - F.col("size")).alias("gap"), "start")).alias("best"),
+                 F.first(short).alias("short"), F.first(F.col("passes") + F.col("end")).alias("taken")))
+    return best.where("best.gap < short or taken = 0").select("source_key", F.col("best.start").alias("closing"))
 
 
-def _shards(block: int, repeats: int) -> Column:
-    """The shard of each copy of a document that the mix takes: that of the seat in which the copy starts."""
-    seats = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)),
-                        lambda copy: F.floor((copy * F.col("source_size") + F.col("start")) / block))
-    shards = F.transform(seats, lambda seat: F.size(F.filter("filled", lambda f: f <= seat)))
-    return F.filter(shards, lambda shard: (F.col("size") > 0) & (shard < F.size("filled")))
+def _fits() -> Column:
+    return F.col("start") + F.col("size") <= F.col("left") + 0.5
+
+
+def _shards(block: int) -> Column:
+    """The shard of each copy of a document that the mix takes: that of the seat in which the copy starts.
+
+    Copies behind their source's last seat are spread over all shards.
+    """
+    def of(copy: Column) -> Column:
+        seat = F.floor((copy * F.col("source_size") + F.col("start")) / block)
+        shard = F.size(F.filter("filled", lambda f: f <= seat))
+        return F.when(shard < F.size("filled"), shard).otherwise(
+            F.pmod(F.xxhash64("source_key", "start", copy), F.size("filled")).cast("int"))
+
+    last = F.when(_fits() | F.coalesce(F.col("start") == F.col("closing"), F.lit(False)), 1).otherwise(0)
+    copies = F.when(F.col("size") > 0, F.col("passes") + last).otherwise(0).cast("int")
+    return F.transform(F.filter(F.sequence(F.lit(0), copies), lambda copy: copy < copies), of)
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, repeats: int = 2,
@@ -112,9 +144,14 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
     targets = spark.read.parquet(f"{folder}/targets")
     block = max(1, round((targets.agg(F.sum("target")).first()[0] or 0) / BLOCKS))
     seat_quotas(targets, block, shards, repeats).write.parquet(f"{folder}/quotas")
-    quotas = spark.read.parquet(f"{folder}/quotas").withColumn("source_key", _source_key()).drop("source")
-    return (_stream(sized.withColumn("source_key", _source_key()), seed).join(quotas, "source_key")
-            .withColumn("shards", _shards(block, repeats))
+    quotas = (spark.read.parquet(f"{folder}/quotas").withColumn("source_key", _source_key())
+              .withColumn("passes", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))))
+              .withColumn("left", F.col("target") - F.col("passes") * F.col("source_size")))
+    goals = quotas.select("source_key", "source_size", "target", "passes", "left")
+    _stream(sized.withColumn("source_key", _source_key()).join(goals, "source_key"), seed).write.parquet(f"{folder}/placed")
+    placed = spark.read.parquet(f"{folder}/placed")
+    return (placed.join(quotas.select("source_key", "filled"), "source_key").join(_closing(placed), "source_key", "left")
+            .withColumn("shards", _shards(block))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards"))
 
 

@@ -76,6 +76,20 @@ def test_mixed_texts_are_whole(spark):
     assert {(r.doc_id, r.text, r.source) for r in mixed} <= set(rows) and len({r.source for r in mixed}) == 4
 
 
+def test_small_sources_meet_their_target_beside_a_huge_one(spark):
+    rows = [(i, "word " * 50_000, "huge") for i in range(20)] + [(20, "one two", "small"), (21, "three", "small")]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    taken = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    assert taken[20] == taken[21] == 2 and sum(taken.values()) == 4 + 30
+
+
+def test_long_text_does_not_keep_a_source_from_its_target(spark):
+    rows = [(i, "word " * (3000 if i % 100 == 0 else 20), f"s{i // 100}") for i in range(300)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.3)
+    per = got.groupBy("target").agg(F.sum("taken").alias("taken")).collect()
+    assert all(r.taken > 0 and abs(r.taken - r.target) <= max(20, r.target - 1980) for r in per)
+
+
 def test_shards_are_the_smallest_that_contiguous_groups_allow(docs, spark):
     sizes = [random.Random(5).randint(1, 90) for _ in range(60)]
     upto = np.cumsum(sizes)
