@@ -4,9 +4,13 @@ Candidates come from a MinHash LSH forest.  Each text has a signature per tree:
 of hashes whose sorted order is a prefix trie, so texts next to each other share the
 longest prefixes.  Prefixes are shortened only as far as the recall asked for needs.
 A text is matched with its neighbours below the shortest prefix, and with the centre of
-that branch, the text on its most travelled path; a crowded branch thus gives a few
-pairs per text, not all pairs.  Every candidate is verified on the whole sets of
-five-grams.  Texts connected by verified links form a class.
+that branch, the text on its most travelled path.  Every candidate is verified on the
+whole sets of five-grams.  Texts connected by verified links form a class.
+
+Two steps make this whole.  Where a branch has more texts than these pairs cover and they
+are not all in one class, each of its texts is compared with each other one.  Then links
+are counted by comparing all texts of a class.  Both compare blocks of texts at once, so
+that rows don't grow with the number of pairs.
 
 Equal texts are joined first and count as one.  A text of one to four words is a single
 gram; texts without words, and null ones, are in a class only with their equals.  Texts
@@ -16,7 +20,7 @@ of which no row has a ``doc_id`` are not compared and have a null class.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,13 @@ TREES = 16
 DEPTH = 8
 #: Share of pairs at the similarity asked for that must meet below some shortest prefix.
 RECALL = 0.995
+#: Texts of a branch up to which neighbours are all pairs.
+COVERED = 3
+#: Texts and characters of a part of a group; two parts are compared at once.
+PART_TEXTS = 500
+PART_CHARS = 8_000_000
+#: Five-grams whose texts are counted at once.
+GRAMS = 8192
 
 _SPACE = np.zeros(0x110000, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -104,35 +115,104 @@ def _sign(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([pa.array(keys, pa.binary()), pa.array(signs, pa.binary())], ["text_key", "signature"])
 
 
+def _gram_sets(texts: list[str]) -> list[np.ndarray]:
+    found = [[] for _ in texts]
+    for rows, hashed in grams(texts):
+        cuts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])) if len(rows) else []
+        for at, part in zip(cuts, np.split(hashed, cuts[1:]), strict=True) if len(rows) else ():
+            found[rows[at]].append(part)
+    return [np.unique(np.concatenate(f)) if f else np.zeros(0, np.uint64) for f in found]
+
+
 def similarity(left: list[str], right: list[str]) -> list[float]:
     """Exact Jaccard similarity of the five-grams of text pairs."""
-    def sets(texts: list[str]) -> list[np.ndarray]:
-        found = [[] for _ in texts]
-        for rows, hashed in grams(texts):
-            cuts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])) if len(rows) else []
-            for at, part in zip(cuts, np.split(hashed, cuts[1:]), strict=True) if len(rows) else ():
-                found[rows[at]].append(part)
-        return [np.unique(np.concatenate(f)) if f else np.zeros(0, np.uint64) for f in found]
-
     out = []
-    for a, b in zip(sets(left), sets(right), strict=True):
+    for a, b in zip(_gram_sets(left), _gram_sets(right), strict=True):
         both = len(np.intersect1d(a, b, assume_unique=True))
         out.append(both / max(len(a) + len(b) - both, 1))
     return out
 
 
+def similarities(texts: list[str]) -> np.ndarray:
+    """Exact Jaccard similarity of the five-grams of each text with each other one."""
+    sets = _gram_sets(texts)
+    sizes = np.array([len(s) for s in sets])
+    _, column, texts_with = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, common = np.repeat(np.arange(len(sets)), sizes), texts_with > 1
+    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(common.sum()), GRAMS):
+        here = slice(*np.searchsorted(column, [first, first + GRAMS]))
+        has = np.zeros((len(sets), GRAMS), np.float32)
+        has[row[here], column[here] - first] = 1
+        both += has @ has.T
+    return both / np.maximum(sizes[:, None] + sizes - both, 1)
+
+
+def _forest(linked: np.ndarray) -> list[int | None]:
+    """For every text one that it is linked to, so that these links alone connect what ``linked`` does."""
+    via, seen = [None] * len(linked), np.zeros(len(linked), bool)
+    for root in range(len(linked)):
+        reached = [] if seen[root] else [root]
+        seen[root] = True
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(linked[at] & ~seen).tolist()
+            seen[new] = True
+            reached += new
+            for other in new:
+                via[other] = at
+    return via
+
+
+def _compare(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    def compare(cell: pa.Table) -> pa.Table:
+        ids, first = np.unique(cell["doc_id"].to_numpy(), return_index=True)
+        part = cell["part"].to_numpy()[first]
+        linked = similarities(cell["text"].take(pa.array(first)).to_pylist()) >= threshold
+        if part.min() != part.max():
+            linked &= part[:, None] != part  # pairs within a part have their own cell
+        np.fill_diagonal(linked, False)
+        via = [None if v is None else int(ids[v]) for v in _forest(linked)]
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "links": pa.array(linked.sum(1), pa.int64()), "via": pa.array(via, pa.int64())})
+
+    return compare
+
+
+def compare_all(groups: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Compare each text of a group (``group, doc_id, length``) with each other one.
+
+    Returns ``doc_id, links, via`` for every two parts of a group: how many texts of the
+    other part a text is linked to, and one of them; the latter connect all that are linked.
+    """
+    parts = F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum("length") / PART_CHARS)).cast("int")
+    sizes = groups.groupBy("group").agg(parts.alias("parts"))
+    cells = (groups.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+             .select("group", "doc_id", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+             .select("group", "doc_id", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+    return (docs.select("doc_id", "text").join(cells, "doc_id").groupBy("group", "low", "high")
+            .applyInArrow(_compare(threshold), "doc_id long, links long, via long"))
+
+
 def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([s for at in range(0, len(left), 500) for s in similarity(
         left.slice(at, 500).to_pylist(), right.slice(at, 500).to_pylist())], pa.float64())
 
 
-def candidates(texts: DataFrame, depth: int) -> DataFrame:
-    """Pairs ``a < b`` of texts (``doc_id, signature``) that meet below a prefix of ``depth``."""
+def _paths(texts: DataFrame, depth: int) -> DataFrame:
+    """The path of every text in every tree: a ``prefix`` of ``depth`` hashes and the ``rest``."""
     step = 2 * DEPTH
-    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    paths = (texts.select("doc_id", "signature", tree.alias("tree"))
-             .select("doc_id", "tree", F.expr(f"substring(signature, tree * {step} + 1, {2 * depth})").alias("prefix"),
-                     F.expr(f"substring(signature, tree * {step} + {2 * depth} + 1, {step - 2 * depth})").alias("rest")))
+    return (texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
+            .withColumn("prefix", F.expr(f"substring(signature, tree * {step} + 1, {2 * depth})"))
+            .withColumn("rest", F.expr(f"substring(signature, tree * {step} + {2 * depth} + 1, {step - 2 * depth})"))
+            .drop("signature"))
+
+
+def candidates(texts: DataFrame, depth: int) -> DataFrame:
+    """Pairs ``a < b`` of neighbours among texts (``doc_id, signature``) that meet below a prefix of ``depth``."""
+    paths = _paths(texts.select("doc_id", "signature"), depth)
     branch = Window.partitionBy("tree", "prefix")
     order = branch.orderBy("rest", "doc_id")
     path = Window.partitionBy("tree", "prefix", "rest")
@@ -145,6 +225,16 @@ def candidates(texts: DataFrame, depth: int) -> DataFrame:
             .select(F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")).distinct())
 
 
+def mixed_branches(texts: DataFrame, classes: DataFrame, depth: int) -> DataFrame:
+    """Texts (``group, doc_id, length``) of branches whose neighbours are not all pairs and not all of one class."""
+    labelled = (texts.join(classes, F.col("doc_id") == F.col("node"), "left")
+                .select("doc_id", "length", "signature", F.coalesce("label", "doc_id").alias("label")))
+    paths = _paths(labelled, depth).select("doc_id", "length", "label", F.xxhash64("tree", "prefix").alias("group"))
+    mixed = (paths.groupBy("group").agg(F.count("*").alias("texts"), F.min("label").alias("low"), F.max("label").alias("high"))
+             .where((F.col("texts") > COVERED) & (F.col("low") < F.col("high"))).select("group"))
+    return paths.join(mixed, "group").select("group", "doc_id", "length").distinct()
+
+
 def join_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of every document, and how many other texts it is directly linked to.
 
@@ -153,12 +243,15 @@ def join_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     spark, folder = docs.sparkSession, new_output_dir(docs.sparkSession, "ngram-join")
     sign = F.arrow_udf(_sign, "text_key binary, signature binary")
-    docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*").write.parquet(f"{folder}/signatures")
+    (docs.select("doc_id", F.char_length("text").alias("length"), sign("text").alias("s")).select("doc_id", "length", "s.*")
+     .write.parquet(f"{folder}/signatures"))
     signed = spark.read.parquet(f"{folder}/signatures")
-    (signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
+    (signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"),
+                                    F.first("length").alias("length"))
      .write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
-    candidates(texts.where("signature is not null and doc_id is not null"), shortest_prefix(threshold)).write.parquet(f"{folder}/pairs")
+    comparable, depth = texts.where("signature is not null and doc_id is not null"), shortest_prefix(threshold)
+    candidates(comparable, depth).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi").write.parquet(f"{folder}/candidates")
@@ -167,8 +260,12 @@ def join_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     (pairs.join(left, "a").join(right, "b").where(measured >= threshold)
      .select("a", "b").write.parquet(f"{folder}/links"))
     links = spark.read.parquet(f"{folder}/links")
-    classes = components(links, folder)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    mixed_branches(comparable, components(links, f"{folder}/near"), depth).write.parquet(f"{folder}/mixed")
+    (compare_all(spark.read.parquet(f"{folder}/mixed"), docs, threshold).where("via is not null")
+     .select(F.least("doc_id", "via").alias("a"), F.greatest("doc_id", "via").alias("b")).distinct().write.parquet(f"{folder}/more"))
+    classes = components(links.unionByName(spark.read.parquet(f"{folder}/more")), f"{folder}/all")
+    members = classes.join(comparable, F.col("doc_id") == F.col("node")).select(F.col("label").alias("group"), "doc_id", "length")
+    degree = compare_all(members, docs, threshold).groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
     named = (texts.join(classes.join(degree, "node"), F.col("doc_id") == F.col("node"), "left")
              .select("text_key", F.coalesce("label", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"), "copies"))
     named.write.parquet(f"{folder}/named")

@@ -136,6 +136,21 @@ def test_join_finds_near_copies_and_leaves_others(docs):
     assert [got[i].class_size for i in (21, 30, 33, 39)] == [1, 1, 1, 1]
 
 
+@pytest.mark.parametrize("part", [500, 40])
+def test_links_of_a_large_family_equal_brute_force(spark, monkeypatch, part):
+    monkeypatch.setattr(ngram_join, "PART_TEXTS", part)
+    base, rnd, family = words(150, 21).split(), random.Random(3), []
+    for i in range(130):
+        text = list(base)
+        for at in rnd.sample(range(150), rnd.randint(1, 3)):
+            text[at] = f"new{i}"
+        family.append(" ".join(text))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(146)} for t in family]
+    want = {i: sum(len(a & b) / len(a | b) >= 0.8 for j, b in enumerate(sets) if j != i) for i, a in enumerate(sets)}
+    got = by_id(ngram_join.join_similar(spark.createDataFrame(list(enumerate(family)), "doc_id long, text string")))
+    assert {i: r.links for i, r in got.items()} == want and max(want.values()) > 80
+
+
 @pytest.mark.parametrize("crowded", [repeats.CROWDED, 1])
 def test_repeated_passages_equal_brute_force(docs, texts, crowded):
     data = {i * 3: (t or "").encode() for i, t in enumerate(texts)}
