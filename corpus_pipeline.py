@@ -30,8 +30,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``doc_id`` and token ``ids``; a document that the mix repeats has a row for each time."""
-    return pieces.encode_documents(docs).select("doc_id", "ids")
+    """``doc_id``, token ``ids`` and their ``decoded`` text; a document that the mix repeats has a row for each time."""
+    return pieces.encode_documents(docs)
 
 
 STAGES = [

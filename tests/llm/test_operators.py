@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hangarflow.llm import (chat, exact_dedup, fingerprints, language_id, mixing, ngram_join, pieces, repeats, sharding,
                             toxicity)
 
@@ -174,6 +175,11 @@ def test_ids_equal_the_library_and_decode_back(docs, texts):
         assert row.ids == want and row.decoded == library.decode(want)
 
 
+def test_encoded_corpus_holds_the_decoded_texts(spark):
+    made = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    assert [r.decoded for r in corpus_pipeline.encode(spark, made, "").collect()] == ["one two three"]
+
+
 def test_languages_of_held_out_texts(spark):
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["str", "und", "ch"], "cc": ["oui", "eau", "ez"]}
     rnd = random.Random(2)
