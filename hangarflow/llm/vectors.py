@@ -15,8 +15,15 @@ def finite(table: DataFrame, vector: str) -> DataFrame:
 
 
 def fixed_point(vector: str, scale: int, offset: int = 0) -> Column:
-    """Every entry as the whole number ``floor(scale * entry) + offset``."""
-    return F.transform(vector, lambda c: F.floor(c.cast("double") * scale) + offset)
+    """Every entry as the whole number ``floor(scale * entry) + offset``; null where ``scale * entry`` passes 2^52.
+
+    That also holds for infinite entries, which Spark may look at before it filters them out.
+    """
+    def whole(entry: Column) -> Column:
+        scaled = entry.cast("double") * scale
+        return F.floor(F.when(F.abs(scaled) < 2.0 ** 52, scaled)) + offset
+
+    return F.transform(vector, whole)
 
 
 def matrix(column: pa.Array) -> np.ndarray:
