@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarflow.llm import flat
-from hangarflow.llm.shingles import shingle_sets, similar_pairs
-from hangarflow.llm.stars import connect_by_stars
+from hangarflow.llm.shingles import save_sets, shingle_sets, similar_pairs
+from hangarflow.llm.stars import connect_by_stars, shared_groups
 from hangarflow.session import new_output_dir
 
 WORDS = 4
@@ -101,17 +101,14 @@ def find_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     named = signed.where("set_key is not null and doc_id is not null")
     named.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.first("buckets").alias("buckets")).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    confirm = partial(_confirmed, texts, threshold)
-    labels = connect_by_stars(sets.select(F.explode("buckets").alias("group"), F.col("first").alias("doc_id")), confirm, f"{folder}/stars")
+    shared = shared_groups(sets.select(F.explode("buckets").alias("group"), F.col("first").alias("doc_id")), folder)
+    whole = save_sets(texts, shared, WORDS, folder)
+    labels = connect_by_stars(shared, lambda pairs: similar_pairs(pairs, whole, threshold), f"{folder}/stars")
     of = sets.join(labels, F.col("first") == F.col("node"), "left").select("set_key", F.coalesce("label", "first").alias("component_id"))
     return (signed.join(of, "set_key", "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
             .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
-def _confirmed(texts: DataFrame, threshold: float, pairs: DataFrame, folder: str) -> DataFrame:
-    return similar_pairs(pairs, texts, WORDS, threshold, folder)
-
-
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near copies among all documents of a folder of tables."""
     return find_near_copies(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -60,26 +60,29 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
     return [np.unique(np.concatenate(f)) if f else np.zeros(0, np.uint64) for f in found]
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, width: int, threshold: float, folder: str) -> DataFrame:
-    """The pairs (``a, b``) of documents whose whole sets of shingles have this Jaccard similarity or more."""
+def save_sets(docs: DataFrame, ids: DataFrame, width: int, folder: str) -> DataFrame:
+    """The sets of shingles of the documents whose ``doc_id`` is in ``ids``, written under ``folder``."""
     @F.arrow_udf("binary")
     def as_set(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             texts = (column.slice(at, 500).fill_null("").to_pylist() for at in range(0, len(column), 500))
             yield pa.array([s.tobytes() for some in texts for s in shingle_sets(some, width)], pa.binary())
 
+    (docs.select("doc_id", "text").join(ids.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+     .select("doc_id", as_set("text").alias("shingles")).write.parquet(f"{folder}/shingle-sets"))
+    return docs.sparkSession.read.parquet(f"{folder}/shingle-sets")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (``a, b``) of documents whose whole sets of shingles have this Jaccard similarity or more."""
     @F.arrow_udf("double")
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for a, b in zip(left, right, strict=True):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-            both = np.sort(np.concatenate([a, b]))
+            both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)]))
             shared = int((both[1:] == both[:-1]).sum())
             out.append(shared / max(len(both) - shared, 1))
         return pa.array(out, pa.float64())
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    (docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi")
-     .select("doc_id", as_set("text").alias("shingles")).write.parquet(f"{folder}/sets"))
-    left, right = (docs.sparkSession.read.parquet(f"{folder}/sets").toDF(k, f"{k}_set") for k in "ab")
+    left, right = (sets.toDF(k, f"{k}_set") for k in "ab")
     return pairs.join(left, "a").join(right, "b").where(similarity("a_set", "b_set") >= threshold).select("a", "b").distinct()
