@@ -39,6 +39,15 @@ def plan_variance(df: DataFrame) -> DataFrame:
             .withColumn("consumption_validated", consumed.isNotNull()))
 
 
+def visits_with_plan(workpacks: DataFrame, utilization: DataFrame, planned: DataFrame) -> DataFrame:
+    """Visits with age at the visit and plan: the columns that stock movements don't change."""
+    age = utilization_asof(workpacks, utilization).drop("reading_date", "source")
+    plan = planned_by_workpack(planned).drop("planned_avg_price")
+    visits = workpacks.select("wpno_i", "ac_registr", "ac_typ", "station", "start_date",
+                              "is_c_check", "is_eol", "check_type", "duration_days")
+    return visits.join(age, "wpno_i", "left").join(plan, "wpno_i", "left")
+
+
 def master_view(workpacks: DataFrame, utilization: DataFrame, kept: DataFrame,
                 planned: DataFrame) -> DataFrame:
     """Visits with age at the visit, attributed consumption, plan and variances.
@@ -46,15 +55,8 @@ def master_view(workpacks: DataFrame, utilization: DataFrame, kept: DataFrame,
     All joins are left joins on the unique visit key against tables that hold at
     most one row per visit, so the view has exactly one row per visit.
     """
-    age = utilization_asof(workpacks, utilization).drop("reading_date", "source")
-    used = matched_consumption(workpacks, kept)
-    plan = planned_by_workpack(planned).drop("planned_avg_price")
-    visits = workpacks.select("wpno_i", "ac_registr", "ac_typ", "station", "start_date",
-                              "is_c_check", "is_eol", "check_type", "duration_days")
-    joined = (visits.join(age, "wpno_i", "left")
-              .join(used, "wpno_i", "left")
-              .join(plan, "wpno_i", "left"))
-    return plan_variance(joined).select(*MASTER_COLUMNS)
+    visits = visits_with_plan(workpacks, utilization, planned)
+    return plan_variance(visits.join(matched_consumption(workpacks, kept), "wpno_i", "left")).select(*MASTER_COLUMNS)
 
 
 def filter_checks(master: DataFrame, ac_typ: str = ALL, check_type: str = ALL,

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hangarflow.session import saved
+
 #: Width of the time bins of the interval join, in days.
 BIN_DAYS = 7
 
@@ -34,12 +36,15 @@ def _day_bin(ts: Column) -> Column:
     return F.floor(F.unix_date(F.to_date(ts)) / F.lit(BIN_DAYS))
 
 
-def direct_pairs(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
-    """Kept lines whose key names a known visit, paired with that visit."""
+def direct_pairs(workpacks: DataFrame, kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Kept lines whose key names a known visit, paired with that visit.
+
+    ``carry`` names further columns of the lines to keep.
+    """
     keys = workpacks.select("wpno_i")
     return (kept.filter(F.col("wpno_i").isNotNull())
             .join(keys, "wpno_i", "inner")
-            .select("wpno_i", *_LINE_VALUES))
+            .select("wpno_i", *_LINE_VALUES, *carry))
 
 
 def match_direct(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
@@ -47,37 +52,46 @@ def match_direct(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
     return direct_pairs(workpacks, kept)
 
 
-def interval_pairs(workpacks: DataFrame, kept: DataFrame, exclude_booked: bool = True) -> DataFrame:
+def deliveries_during(visits: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pairs of a visit and a line delivered at its station inside its window.
+
+    Same station exactly and start_date <= del_date <= end_date.  Columns of the
+    lines come with the visit's ``wpno_i`` and ``visit_ac_registr``; ``lines``
+    may not have these names.
+    """
+    windows = (visits.filter(F.col("end_date") >= F.col("start_date"))
+               .select("wpno_i", "station", "start_date", "end_date",
+                       F.col("ac_registr").alias("visit_ac_registr"),
+                       F.explode(F.sequence(_day_bin(F.col("start_date")),
+                                            _day_bin(F.col("end_date")))).alias("bin")))
+    return (lines.filter(F.col("del_date").isNotNull()).withColumn("bin", _day_bin(F.col("del_date")))
+            .join(windows, ["station", "bin"])
+            .filter(F.col("del_date").between(F.col("start_date"), F.col("end_date")))
+            .drop("bin", "start_date", "end_date"))
+
+
+def interval_pairs(workpacks: DataFrame, kept: DataFrame, exclude_booked: bool = True,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Candidate pairs of unkeyed kept lines and visits without a direct match.
 
-    Same station exactly and start_date <= del_date <= end_date.  Carries the
-    line values the totals need and the pair's tier:
+    Carries the line values the totals need and the pair's tier:
     1 same registration, 2 receiver names the registration, 3 otherwise.
     With ``exclude_booked`` false, visits with a direct match are paired too
     (a stream cannot know yet whether a keyed line will still arrive).
     """
-    visits = workpacks.filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-                              & (F.col("end_date") >= F.col("start_date")))
+    visits = workpacks
     if exclude_booked:
         booked = kept.filter(F.col("wpno_i").isNotNull()).select("wpno_i").distinct()
         visits = visits.join(booked, "wpno_i", "left_anti")
-    visits = (visits
-              .select("wpno_i", "station", "start_date", "end_date",
-                      F.col("ac_registr").alias("visit_ac_registr"),
-                      F.explode(F.sequence(_day_bin(F.col("start_date")),
-                                           _day_bin(F.col("end_date")))).alias("bin")))
-    lines = (kept.filter(F.col("wpno_i").isNull() & F.col("del_date").isNotNull())
-             .select(*_LINE_VALUES, F.col("ac_registr").alias("line_ac_registr"), "receiver",
-                     _day_bin(F.col("del_date")).alias("bin")))
-    pairs = (lines.join(visits, ["station", "bin"], "inner")
-             .filter(F.col("del_date").between(F.col("start_date"), F.col("end_date"))))
+    lines = (kept.filter(F.col("wpno_i").isNull())
+             .select(*_LINE_VALUES, *carry, F.col("ac_registr").alias("line_ac_registr"), "receiver"))
     reg = F.col("visit_ac_registr")
     tier = (F.when(reg.isNull(), F.lit(3))
             .when(F.col("line_ac_registr") == reg, F.lit(1))
             .when(F.lower(F.col("receiver")).contains(F.lower(reg)), F.lit(2))
             .otherwise(F.lit(3)))
-    return pairs.select("wpno_i", *_LINE_VALUES, "visit_ac_registr", "line_ac_registr",
-                        "receiver", tier.alias("pair_tier"))
+    return deliveries_during(visits, lines).select(
+        "wpno_i", *_LINE_VALUES, *carry, "visit_ac_registr", "line_ac_registr", "receiver", tier.alias("pair_tier"))
 
 
 def match_interval(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
@@ -86,19 +100,23 @@ def match_interval(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
         "wpno_i", "movement_id", "del_date", "visit_ac_registr", "line_ac_registr", "receiver")
 
 
-def match_narrow(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
-    """Interval pairs of each visit's lowest non-empty tier.
+def narrow_pairs(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
+    """Interval pairs of each visit's lowest non-empty tier, with the line's part and price.
 
     A pair's own tier is the lowest tier it belongs to, so the visit's tier is
     the least pair tier and the kept pairs are exactly those of that tier.
-    The per-visit minimum is a partial aggregate joined back, not a window over
-    all pairs of a visit.
+    The pairs are written once and read for both the visits' tiers and the rows.
     """
-    pairs = interval_pairs(workpacks, kept)
-    visit_tier = pairs.groupBy("wpno_i").agg(F.min("pair_tier").alias("match_tier"))
-    return (pairs.join(visit_tier, "wpno_i")
-            .filter(F.col("pair_tier") == F.col("match_tier"))
-            .select("wpno_i", "movement_id", F.col("match_tier").cast("int")))
+    pairs = saved(interval_pairs(workpacks, kept)
+                  .select("wpno_i", "movement_id", "partno", "average_price", "station", "pair_tier"))
+    visit_tier = pairs.groupBy("wpno_i").agg(F.min("pair_tier").cast("int").alias("match_tier"))
+    return (pairs.join(visit_tier, "wpno_i").filter(F.col("pair_tier") == F.col("match_tier"))
+            .drop("pair_tier"))
+
+
+def match_narrow(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
+    """Visit, line and tier of the interval pairs that each visit keeps."""
+    return narrow_pairs(workpacks, kept).select("wpno_i", "movement_id", "match_tier")
 
 
 def shared_movements(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
@@ -144,11 +162,12 @@ def _tier_totals(partials: DataFrame, keys: list[str]) -> DataFrame:
         .alias("mode_station"))
 
 
-def tier_contributions(workpacks: DataFrame, kept: DataFrame, exclude_booked: bool = True) -> DataFrame:
+def tier_contributions(workpacks: DataFrame, kept: DataFrame, exclude_booked: bool = True,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
     """Every attributed (visit, tier, line): tier 0 direct, 1-3 by interval."""
-    cols = ["wpno_i", "tier", "qty", "average_price", "del_date", "station", "material_category"]
-    direct = direct_pairs(workpacks, kept).withColumn("tier", F.lit(0)).select(*cols)
-    narrow = (interval_pairs(workpacks, kept, exclude_booked)
+    cols = ["wpno_i", "tier", "qty", "average_price", "del_date", "station", "material_category", *carry]
+    direct = direct_pairs(workpacks, kept, carry).withColumn("tier", F.lit(0)).select(*cols)
+    narrow = (interval_pairs(workpacks, kept, exclude_booked, carry)
               .withColumnRenamed("pair_tier", "tier").select(*cols))
     return direct.unionByName(narrow)
 
@@ -159,21 +178,21 @@ def matched_consumption(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
     return totals_from_partials(partials)
 
 
-def totals_from_partials(partials: DataFrame) -> DataFrame:
+def totals_from_partials(partials: DataFrame, keys: tuple[str, ...] = ("wpno_i",)) -> DataFrame:
     """Per-visit totals of the lowest tier, from (visit, tier, station) partials.
 
     Tier 0 (direct) beats any interval tier, and among interval tiers the
     lowest present wins, which is the tier the narrowing keeps.
     """
-    totals = _tier_totals(partials, ["wpno_i", "tier"])
-    value_cols = [c for c in totals.columns if c not in ("wpno_i", "tier")]
+    totals = _tier_totals(partials, [*keys, "tier"])
+    value_cols = [c for c in totals.columns if c not in (*keys, "tier")]
     best = (totals
-            .groupBy("wpno_i")
+            .groupBy(*keys)
             .agg(F.min_by(F.struct("tier", *value_cols), F.col("tier")).alias("t"))
-            .select("wpno_i", "t.*"))
+            .select(*keys, "t.*"))
     dec = "decimal(28,2)"
     return best.select(
-        "wpno_i",
+        *keys,
         F.col("tier").cast("int").alias("match_tier"),
         F.when(F.col("tier") == 0, F.lit(DIRECT)).otherwise(F.lit(BY_TIME))
         .alias("consumption_matched_by"),

@@ -74,7 +74,6 @@ def _first_last(trend: DataFrame, measure: str) -> DataFrame:
     return trend.groupBy("grain").agg(
         F.min("period").alias("first_period"), F.max("period").alias("last_period"),
         F.min_by(m, F.col("period")).alias("_first"), F.max_by(m, F.col("period")).alias("_last"),
-        F.count(F.lit(1)).alias("_periods"),
         F.min_by(F.struct(F.col("period"), m), F.struct(-m, F.col("period"))).alias("_best"))
 
 
@@ -89,10 +88,9 @@ def accuracy_direction(master: DataFrame, ac_typ: str = ALL) -> DataFrame:
 
 
 def cost_change(master: DataFrame, ac_typ: str = ALL) -> DataFrame:
-    """Percent change of mean cost from the first to the last period."""
+    """Percent change of mean cost from the first to the last period; null if the first mean is 0."""
     s = _first_last(cost_trend(master, ac_typ), "avg_cost")
-    change = (F.when(F.col("_periods") == 1, F.lit(0.0))
-              .when(F.col("_first") != 0, (F.col("_last") / F.col("_first") - 1.0) * 100.0))
+    change = F.when(F.col("_first") != 0, (F.col("_last") / F.col("_first") - 1.0) * 100.0)
     return s.select("grain", "first_period", "last_period", change.alias("cost_change_pct"))
 
 
@@ -157,8 +155,7 @@ SELECT e.grain, first_period, last_period,
 FROM e JOIN b ON b.grain = e.grain AND b.rn = 1"""),
         "cost_change": with_checks(cost + """
 SELECT grain, min(period) AS first_period, max(period) AS last_period,
-       CASE WHEN count(*) = 1 THEN 0.0
-            WHEN arg_min(avg_cost, period) <> 0
+       CASE WHEN arg_min(avg_cost, period) <> 0
             THEN (arg_max(avg_cost, period) / arg_min(avg_cost, period) - 1) * 100 END
            AS cost_change_pct
 FROM t GROUP BY grain"""),

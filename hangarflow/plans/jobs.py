@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarflow.operators import (aggregates, aircraft, asof, audit, material_lists, matching,
-                                  overview, reconcile, trends)
+from hangarflow.operators import (aggregates, aircraft, asof, audit, confidence, material_lists, matching,
+                                  overview, reconcile, refresh, registrations, settling, trends)
 from hangarflow.session import new_output_dir
 from hangarflow.sources.tables import Tables, issued_lines as _issued
 from hangarflow.sources.tables import read_table
@@ -94,6 +94,40 @@ def shared_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.shared_movements(t.workpacks, t.kept)
 
 
+def settle_attribution(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every movement matched by time at exactly one visit; also writes each visit's lines and cost."""
+    t = _t(spark, tables_dir)
+    out = out_dir or new_output_dir(spark, "settled_attribution")
+    settling.settle_attribution(t.workpacks, t.kept, t.planned).write.parquet(f"{out}/movements")
+    settled = spark.read.parquet(f"{out}/movements")
+    settling.settled_totals(settled).write.parquet(f"{out}/visits")
+    return settled.drop("average_price")
+
+
+def score_time_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likeliest visit of every movement delivered during one, and how sure that is."""
+    t = _t(spark, tables_dir)
+    return confidence.score_time_matches(t.workpacks, t.kept, t.planned)
+
+
+def resolve_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The known aircraft behind every written registration and receiver text."""
+    t = _t(spark, tables_dir)
+    return registrations.resolve_aircraft(t.utilization, t.workpacks, t.requests, t.consumption)
+
+
+def refresh_master_view(spark: SparkSession, tables_dir: str, store: str | None = None, until: str | None = None) -> DataFrame:
+    """Bring a stored master view up to date with the months posted since; returns what changed.
+
+    Without a ``store`` a new one is made, so all months up to ``until`` ('yyyy-MM') are new.
+    """
+    t = _t(spark, tables_dir)
+    if store is None:
+        store = new_output_dir(spark, "master_store")
+        refresh.create_store(t.workpacks, t.utilization, t.planned, store)
+    return refresh.apply_months(t.workpacks, t.kept, store, until)
+
+
 def audit_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What became of every kept movement, per station."""
     t = _t(spark, tables_dir)

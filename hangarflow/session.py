@@ -12,7 +12,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings that suit every job of this library: adaptive execution so joins
 #: switch to broadcast only when the runtime size of a side is under the
@@ -86,6 +86,12 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for written tables")
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written once under the shared folder, for jobs that read it several times."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A folder that no earlier run used, for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

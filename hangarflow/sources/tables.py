@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from hangarflow import schemas
 from hangarflow.functions.columns import duration_days, material_category
+from hangarflow.session import saved
 
 
 def _typed(column: Column, source: T.DataType, target: T.DataType) -> Column:
@@ -126,15 +127,6 @@ class Tables:
     def uploads(self) -> DataFrame:
         return self.raw("upload_manifest").select(*schemas.UPLOAD_MANIFEST.fieldNames())
 
-    def _saved(self, df: DataFrame) -> DataFrame:
-        # written once to the shared checkpoint folder, for jobs that read the
-        # table several times: they read the saved rows, and a lost executor
-        # recomputes from them instead of from the raw inputs
-        from hangarflow.session import shared_dir
-
-        shared_dir(self.spark)
-        return df.checkpoint(eager=True)
-
     @cached_property
     def master(self) -> DataFrame:
         from hangarflow.operators.master import master_view
@@ -144,7 +136,7 @@ class Tables:
     @cached_property
     def master_saved(self) -> DataFrame:
         """The master view, checkpointed for jobs that read it more than once."""
-        return self._saved(self.master)
+        return saved(self.master)
 
     @cached_property
     def recon(self) -> DataFrame:
@@ -155,7 +147,7 @@ class Tables:
     @cached_property
     def recon_saved(self) -> DataFrame:
         """The part reconciliation, checkpointed for jobs that read it more than once."""
-        return self._saved(self.recon)
+        return saved(self.recon)
 
     def checks(self, ac_typ: str = "All", check_type: str = "All",
                station: str = "All") -> DataFrame:
