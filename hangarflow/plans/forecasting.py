@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from hangarflow.operators import forecast, recommend
+from hangarflow.operators import calibration, forecast, recommend
 from hangarflow.operators.aircraft import latest_aircraft_state
 from hangarflow.operators.ranking import scalar_row
 from hangarflow.session import dataset_tag, new_output_dir, shared_dir
@@ -30,6 +30,11 @@ from hangarflow.sources.tables import Tables
 BACKTEST = ("year int, training_visits bigint, test_visits bigint, average_error double, "
             "planned_visits bigint, plan_error double, model_error double")
 
+#: Visits of earlier years from which a year's ranges can be set.
+MIN_CALIBRATION_ROWS = 40
+CALIBRATED = ("wpno_i bigint, year int, actual bigint, predicted double, lower double, upper double, "
+              "inside boolean, plain_inside boolean")
+
 
 @dataclass
 class Forecaster:
@@ -176,6 +181,39 @@ def backtest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(BACKTEST).parquet(f"{folder}/errors")
 
 
+def calibrate_forecast_ranges(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ranges of each year's forecasts, set from earlier years only, and whether they held.
+
+    Also writes a range for every forecast request, learned from all visits.
+    """
+    folder, t = out_dir or new_output_dir(spark, "calibrated_ranges"), Tables(spark, tables_dir)
+    forecast.training_rows(t.master).withColumn("year", F.year("start_date")).write.parquet(f"{folder}/visits")
+    visits, read = spark.read.parquet(f"{folder}/visits"), spark.read.schema(f"{CALIBRATED}, error double").parquet
+    spark.createDataFrame([], f"{CALIBRATED}, error double").write.parquet(f"{folder}/years")
+    counts = sorted(map(tuple, visits.filter("year is not null").groupBy("year").count().collect()))
+    tested = [year for i, (year, _) in enumerate(counts) if sum(n for _, n in counts[:i]) >= MIN_CALIBRATION_ROWS]
+    if visits.count() < MIN_CALIBRATION_ROWS:
+        return read(f"{folder}/years").drop("error")
+    calibration.first_errors(visits.filter(F.col("year") < tested[0]) if tested else visits).write.parquet(f"{folder}/first_errors")
+
+    def margins() -> list[float]:
+        return calibration.margins(spark.read.parquet(f"{folder}/first_errors").unionByName(read(f"{folder}/years").select("error")))
+
+    for year in tested:
+        model, prepared = calibration.fit(visits.filter(F.col("year") < year))
+        features = forecast.training_features(visits.filter(F.col("year") == year), *prepared)
+        actual = F.col("label")
+        (calibration.ranges(model, features, margins())
+         .select("wpno_i", F.lit(year).alias("year"), actual.cast("bigint").alias("actual"), "predicted", "lower", "upper",
+                 actual.between(F.col("lower"), F.col("upper")).alias("inside"),
+                 actual.between(F.col("plain_lower"), F.col("plain_upper")).alias("plain_inside"), "error")
+         .write.mode("append").parquet(f"{folder}/years"))
+    model, (dictionaries, _) = calibration.fit(visits)
+    (calibration.ranges(model, forecast.request_features(t.requests, dictionaries), margins())
+     .select("request_id", "predicted", "lower", "upper").write.parquet(f"{folder}/requests"))
+    return read(f"{folder}/years").drop("error")
+
+
 def similar_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most similar past C-checks of each request."""
     t = Tables(spark, tables_dir)

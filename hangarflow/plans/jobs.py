@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarflow.operators import (aggregates, aircraft, asof, audit, confidence, material_lists, matching,
-                                  overview, reconcile, refresh, registrations, settling, trends)
+from hangarflow.operators import (aggregates, aircraft, asof, audit, confidence, cube, due, material_lists, matching,
+                                  overview, reconcile, refresh, registrations, settling, shifts, trends)
 from hangarflow.session import new_output_dir
 from hangarflow.sources.tables import Tables, issued_lines as _issued
 from hangarflow.sources.tables import read_table
@@ -62,6 +62,21 @@ def load_typed_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
         rows, "table_name string, rows_read bigint, rows_written bigint, rows_dropped bigint")
 
 
+def next_check_due(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each aircraft's next C-check is due, and the chance that it starts within a year."""
+    return due.next_check_due(_t(spark, tables_dir).workpacks)
+
+
+def find_trend_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When accuracy, cost and parts of C-checks shifted to a new level."""
+    return shifts.find_trend_shifts(_t(spark, tables_dir).master)
+
+
+def report_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """C-check figures for every mix of aircraft type, check type, station and year."""
+    return cube.report_cube(_t(spark, tables_dir).master)
+
+
 # ---------------------------------------------------------------- attribution
 
 def utilization_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
