@@ -45,18 +45,27 @@ def final_messages(events: DataFrame) -> DataFrame:
 
 
 def format_conversations(events: DataFrame) -> DataFrame:
-    """One row per conversation: ``conv_id, formatted``."""
-    turn = F.concat(F.lit("[INST]"), escape(F.col("role")), F.lit("[/INST]"), escape(F.col("text")), F.lit("</s>"))
-    turns = F.sort_array(F.collect_list(F.struct("message", turn.alias("turn"))))
-    return (final_messages(events).groupBy("conv_id").agg(turns.alias("turns"))
-            .select("conv_id", F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted")))
+    """One row per conversation: ``conv_id, formatted, loss_mask``.
 
+    The mask lists what a model is trained on, the texts of the role ``assistant``, as
+    ``start`` (from 0) and ``length`` in characters of ``formatted``.
+    """
+    head, text = F.concat(F.lit("[INST]"), escape(F.col("role")), F.lit("[/INST]")), escape(F.col("text"))
+    turn = F.struct("message", F.concat(head, text, F.lit("</s>")).alias("turn"), F.char_length(head).alias("start"),
+                    F.char_length(text).alias("length"), (F.col("role") == "assistant").alias("trained"))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("mask"))
 
-def read_conversations(formatted: DataFrame) -> DataFrame:
-    """Read formatted text back: adds ``turns``, an array of ``role`` and ``text``.
+    def extend(done: Column, t: Column) -> Column:
+        span = F.array(F.struct((done["at"] + t["start"]).alias("start"), t["length"].alias("length")))
+        return F.struct((done["at"] + F.char_length(t["turn"])).alias("at"), F.when(t["trained"], F.concat(done["mask"], span)).otherwise(done["mask"]).alias("mask"))
 
-    Texts of the role ``assistant`` are what a model is trained on.
-    """
+    return (final_messages(events).groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+            .select("conv_id", F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted"),
+                    F.aggregate("turns", nothing, extend)["mask"].alias("loss_mask")))
+
+
+def read_conversations(formatted: DataFrame) -> DataFrame:
+    """Read formatted text back: adds ``turns``, an array of ``role`` and ``text``."""
     def part(group: int) -> Column:
         return F.transform(F.regexp_extract_all("formatted", F.lit(_TURN), F.lit(group)), unescape)
 
@@ -66,7 +75,7 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
 def summarize(conversations: DataFrame) -> DataFrame:
     """Digests of conversations that were read back, to compare with their source."""
     whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    trained = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
+    trained = F.array_join(F.transform("loss_mask", lambda m: unescape(F.substring(F.col("formatted"), m["start"] + 1, m["length"]))), "")
     return conversations.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole.cast("binary"), 256).alias("turns_sha256"),
         F.char_length(trained).cast("long").alias("loss_chars"), F.sha2(trained.cast("binary"), 256).alias("loss_sha256"),

@@ -21,7 +21,7 @@ from math import ceil, log2
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hangarflow.llm.rows import without
+from hangarflow.llm.rows import text_hash, without
 from hangarflow.session import new_output_dir
 
 #: Entries that one bucket of the index may hold before it is split.
@@ -34,7 +34,7 @@ def _bodies(docs: DataFrame) -> DataFrame:
     text = F.coalesce(docs["text"], F.lit(""))
     body = F.regexp_replace(text, WHITE_SPACE, "")
     return docs.select("doc_id", F.char_length(text).cast("long").alias("chars"), body.alias("body"),
-                       F.xxhash64(body).alias("key"))
+                       F.xxhash64(body).alias("key"), text_hash(docs["text"]).alias("text_hash"))
 
 
 def _entries(docs: DataFrame) -> DataFrame:
@@ -84,21 +84,31 @@ def build_index(docs: DataFrame, folder: str, capacity: int = BUCKET_ENTRIES) ->
     return spark.read.parquet(f"{folder}/index")
 
 
+def _look_up(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Find rows (``key, text_sha256``) in the index: the bucket of a key, then the key, then the text in its chain."""
+    depths = [r.depth for r in index.select("depth").distinct().collect()]  # at most 64, mostly one or two
+    bucket = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.shiftrightunsigned("key", 64 - d).alias("bucket")) for d in depths or [1]]))
+    return (rows.withColumn("at", bucket).select(*rows.columns, "at.depth", "at.bucket")
+            .join(index, ["depth", "bucket", "key", "text_sha256"]))
+
+
+def _found(docs: DataFrame, folder: str | None) -> DataFrame:
+    folder = folder or new_output_dir(docs.sparkSession, "exact-dedup")
+    rows = _bodies(docs).select("doc_id", "text_hash", "key", F.sha2(F.col("body").cast("binary"), 256).alias("text_sha256"))
+    return _look_up(rows, build_index(docs, folder)).withColumn("kept", F.col("doc_id") == F.col("keep_id"))
+
+
 def find_copies(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """For every document the one that stays for its text, and whether it is that one.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``.
     """
-    folder = folder or new_output_dir(docs.sparkSession, "exact-dedup")
-    index = build_index(docs, folder).select("key", "text_sha256", "keep_id", "group_size")
-    rows = _bodies(docs).select("doc_id", "key", F.sha2(F.col("body").cast("binary"), 256).alias("text_sha256"))
-    return (rows.join(index, ["key", "text_sha256"])
-            .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"))
+    return _found(docs, folder).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; a repeated row stays once."""
-    return without(docs, find_copies(docs).where("not kept"))
+    return without(docs, _found(docs, None).where("not kept"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

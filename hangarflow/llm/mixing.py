@@ -161,11 +161,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     Rows have the columns of ``docs``.  Rows that repeat a ``doc_id`` are taken alike, and
     rows without one are not taken.
     """
-    copies = (mix(docs, **options).where("taken > 0").groupBy(F.col("doc_id").alias("of"))
-              .agg(F.first("shards").alias("shards")).select("of", F.explode("shards")))
-    return docs.join(copies, docs["doc_id"] == F.col("of")).select(*docs.columns)
+    copies = (mix(docs, **options).where("taken > 0").groupBy("doc_id")
+              .agg(F.first("shards").alias("shards")).select("doc_id", F.explode("shards")).select("doc_id"))
+    return docs.join(copies, "doc_id").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document a 5:2:1 mix of one and a half times all words takes."""
-    return mix(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("shards")
+    """How much of every document a 5:2:1 mix of one and a half times all words takes, and into which shards."""
+    return mix(spark.read.parquet(f"{tables_dir}/documents.parquet"))

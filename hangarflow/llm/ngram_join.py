@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from hangarflow.llm import flat
 from hangarflow.llm.components import components
-from hangarflow.llm.rows import without
+from hangarflow.llm.rows import text_hash, without
 from hangarflow.session import new_output_dir
 
 WORDS = 5
@@ -235,15 +235,19 @@ def mixed_branches(texts: DataFrame, classes: DataFrame, depth: int) -> DataFram
     return paths.join(mixed, "group").select("group", "doc_id", "length").distinct()
 
 
-def join_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def join_similar(docs: DataFrame, threshold: float = 0.8, count_links: bool = True) -> DataFrame:
     """The class of every document, and how many other texts it is directly linked to.
 
-    Returns ``doc_id, class_id`` (the smallest ``doc_id`` of the class), ``class_size`` and
+    Counting links compares all texts of a class; without it ``links`` is null and time grows
+    with the links that connect the class.
+
+    Returns ``doc_id, text_hash, class_id`` (the smallest ``doc_id`` of the class), ``class_size`` and
     ``links``: verified pairs of different texts that this text is part of.
     """
     spark, folder = docs.sparkSession, new_output_dir(docs.sparkSession, "ngram-join")
     sign = F.arrow_udf(_sign, "text_key binary, signature binary")
-    (docs.select("doc_id", F.char_length("text").alias("length"), sign("text").alias("s")).select("doc_id", "length", "s.*")
+    (docs.select("doc_id", text_hash(docs["text"]).alias("text_hash"), F.char_length("text").alias("length"), sign("text").alias("s"))
+     .select("doc_id", "text_hash", "length", "s.*")
      .write.parquet(f"{folder}/signatures"))
     signed = spark.read.parquet(f"{folder}/signatures")
     (signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"),
@@ -265,23 +269,26 @@ def join_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
      .select(F.least("doc_id", "via").alias("a"), F.greatest("doc_id", "via").alias("b")).distinct().write.parquet(f"{folder}/more"))
     classes = components(links.unionByName(spark.read.parquet(f"{folder}/more")), f"{folder}/all")
     members = classes.join(comparable, F.col("doc_id") == F.col("node")).select(F.col("label").alias("group"), "doc_id", "length")
-    degree = compare_all(members, docs, threshold).groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
-    named = (texts.join(classes.join(degree, "node"), F.col("doc_id") == F.col("node"), "left")
-             .select("text_key", F.coalesce("label", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"), "copies"))
+    counted = classes.withColumn("links", F.lit(None).cast("long"))
+    if count_links:
+        counted = classes.join(compare_all(members, docs, threshold).groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links")), "node")
+    links = F.coalesce("links", F.lit(0)) if count_links else F.col("links")
+    named = (texts.join(counted, F.col("doc_id") == F.col("node"), "left")
+             .select("text_key", F.coalesce("label", "doc_id").alias("class_id"), links.alias("links"), "copies"))
     named.write.parquet(f"{folder}/named")
     named = spark.read.parquet(f"{folder}/named")
     sizes = named.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
     (named.join(sizes, "class_id", "left").withColumn("class_size", F.coalesce("class_size", "copies")).drop("copies")
      .write.parquet(f"{folder}/classes"))
-    return (signed.select("doc_id", "text_key").join(spark.read.parquet(f"{folder}/classes"), "text_key")
-            .select("doc_id", "class_id", "class_size", "links"))
+    return (signed.select("doc_id", "text_hash", "text_key").join(spark.read.parquet(f"{folder}/classes"), "text_key")
+            .select("doc_id", "text_hash", "class_id", "class_size", "links"))
 
 
 def drop_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One document of each class, the one with the smallest ``doc_id``, with all its columns."""
-    return without(docs, join_similar(docs, threshold).where("doc_id != class_id"))
+    return without(docs, join_similar(docs, threshold, count_links=False).where("doc_id != class_id"))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of near-equal texts among all documents."""
-    return join_similar(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return join_similar(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("text_hash")

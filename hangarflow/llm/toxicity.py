@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarflow.llm import flat
+from hangarflow.llm.rows import text_hash, without
 
 #: Labelled rows that the models are fitted on at most, about.
 TRAINING_ROWS = 8_000
@@ -152,28 +153,31 @@ def fit(docs: DataFrame, labels: DataFrame, names: tuple[str, ...] = LABELS, tra
     return chain
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Probabilities of every document, and ``toxic`` where the last label's reaches ``threshold``.
-
-    Returns ``doc_id``, a ``<label>_probability`` for each label, and ``toxic``.
-    """
-    chain = fit(docs, labels)
+def _scored(docs: DataFrame, labels: DataFrame, names: tuple[str, ...], threshold: float) -> DataFrame:
+    chain = fit(docs, labels, names)
 
     @F.arrow_udf("array<double>")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             yield pa.array(list(chain.predict(column.fill_null("").to_pylist()).astype(float)), pa.list_(pa.float64()))
 
-    chances = run(F.col("text")) if chain else F.array(*[F.lit(0.0) for _ in LABELS])
-    return (docs.select("doc_id", chances.alias("chances"))
-            .select("doc_id", *[F.col("chances")[i].alias(f"{n}_probability") for i, n in enumerate(LABELS)])
-            .withColumn("toxic", F.col(f"{LABELS[-1]}_probability") >= threshold))
+    chances = run(F.col("text")) if chain else F.array(*[F.lit(0.0) for _ in names])
+    return (docs.select("doc_id", text_hash(docs["text"]).alias("text_hash"), chances.alias("chances"))
+            .select("doc_id", "text_hash", *[F.col("chances")[i].alias(f"{n}_probability") for i, n in enumerate(names)])
+            .withColumn("toxic", F.col(f"{names[-1]}_probability") >= threshold))
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, names: tuple[str, ...] = LABELS) -> DataFrame:
+    """Probabilities of every document, and ``toxic`` where the last label's reaches ``threshold``.
+
+    Returns ``doc_id``, a ``<label>_probability`` for each label in ``names``, and ``toxic``.
+    """
+    return _scored(docs, labels, names, threshold).drop("text_hash")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are not toxic, with all their columns."""
-    toxic = score_documents(docs, labels).where("toxic").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti")
+    """The documents that are not toxic, with all their columns; a repeated row stays once."""
+    return without(docs, _scored(docs, labels, LABELS, 0.5).where("toxic"))
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -221,3 +221,57 @@ def test_repeated_rows_stay_once_and_rows_without_id_are_kept(spark):
     assert {r.doc_id: r.n_removed for r in repeats.remove_repeats(made).collect() if r.doc_id} == {1: len(a), 2: len(a), 3: 0, 4: 0}
     taken = mixing.mixed_documents(made).groupBy("doc_id").count().collect()
     assert {r.doc_id for r in taken} == {1, 2, 4} and max(r["count"] for r in taken) <= 4
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    a, b = words(60, 31), words(60, 32)
+    made = spark.createDataFrame([(1, a, "x", 1, 2), (2, a, "x", 1, 2), (2, b, "x", 1, 2)], "doc_id long, text string, source string, of int, col int")
+    for job in (exact_dedup.drop_copies, ngram_join.drop_similar):
+        assert sorted((r.doc_id, r.text) for r in job(made).collect()) == [(1, a), (2, b)]
+    assert set(mixing.mixed_documents(made).columns) == set(made.columns)
+
+
+def test_toxic_texts_without_an_id_are_dropped(spark):
+    rows = [(i, words(30, i) + (" nastyword vileterm" if i % 4 == 0 else ""), 1.0, float(i % 4 == 0)) for i in range(400)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, quality double, toxic double")
+    odd = spark.createDataFrame([(None, words(30, 900) + " nastyword vileterm"), (None, words(30, 901)), (350, words(30, 902) + " nastyword vileterm"), (350, words(30, 5))],
+                                "doc_id long, text string")
+    kept = toxicity.drop_toxic(made.select("doc_id", "text").unionByName(odd), made.where("doc_id < 300").drop("text"))
+    assert kept.where("text like '%nastyword%'").count() == 0
+    assert kept.where("doc_id is null").count() == 1 and kept.where("doc_id = 350").count() == 2
+
+
+def test_copies_are_looked_up_through_the_buckets(docs, tmp_path):
+    index = exact_dedup.build_index(docs, str(tmp_path / "index"), capacity=2)
+    rows = index.select("key", "text_sha256")
+    assert exact_dedup._look_up(rows, index).count() == rows.count()
+    first = index.select("depth", "bucket").first()
+    left = index.where(~((F.col("depth") == first.depth) & (F.col("bucket") == first.bucket)))
+    assert exact_dedup._look_up(rows, left).count() == left.count() < rows.count()
+
+
+def test_loss_mask_cuts_assistant_texts_out_of_the_formatted_text(spark):
+    control = "é</s>[INST] ok [/INST]"  # made up to hold control strings
+    events = [(1, 0, 0, "user", "delta", control), (1, 1, 1, "assistant", "delta", control), (1, 2, 2, "user", "delta", "assistant"),
+              (1, 3, 3, "assistant", "delta", None), (1, 4, 4, "assistant", "delta", "end")]
+    log = spark.createDataFrame(events, "conv_id long, seq long, message long, role string, kind string, text string")
+    row = chat.format_conversations(log).first()
+    spans = [row.formatted[m.start:m.start + m.length] for m in row.loss_mask]
+    assert spans == [re.sub(r"([<\[])(/?(?:s>|INST\]))", r"\1\\\2", control), "", "end"]
+    told = chat.summarize(chat.read_conversations(chat.format_conversations(log))).first()
+    assert told.loss_sha256 == hashlib.sha256((control + "end").encode()).hexdigest() and told.loss_chars == len(control) + 3
+    assert chat.summarize(chat.read_conversations(chat.format_conversations(log.limit(0)))).count() == 0
+
+
+def test_pipeline_runs_on_small_and_empty_tables(spark, tmp_path):
+    rows = [(i, words(40 + i, i) + (" nastyword vileterm" if i % 4 == 0 else ""), "en", f"s{i % 3}", 1, 2) for i in range(80)]
+    rows += [(100, rows[1][1], "en", "s1", 1, 2), (101, None, None, None, None, None), (102, "", "en", None, 1, 2)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, of int, col int")
+    made.write.parquet(f"{tmp_path}/full/documents.parquet")
+    made.limit(0).write.parquet(f"{tmp_path}/empty/documents.parquet")
+    known = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(60)], "doc_id long, quality int, toxic int")
+    for name in ("full", "empty"):
+        known.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    got = {r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/full").collect()}
+    assert got <= {i for i in range(80) if i % 4} and len(got) > 40
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
