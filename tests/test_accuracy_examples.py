@@ -45,3 +45,18 @@ def test_direction_and_best_period(checks):
     d = {r.grain: r for r in accuracy_direction(checks).collect()}
     assert d["month"].direction == "Improving" and d["month"].best_period == "2022-12"
     assert d["year"].first_period == "2021" and d["year"].last_period == "2022"
+
+
+def test_cost_change_is_null_without_a_first_cost(spark):
+    from datetime import datetime
+
+    from hangarflow.operators import trends
+
+    def changes(*costs):
+        rows = [(1, "T", datetime(2020 + i, 1, 1), c) for i, c in enumerate(costs)]
+        master = spark.createDataFrame(rows, "is_c_check int, ac_typ string, start_date timestamp_ntz, consumed_cost double")
+        return {r.grain: r.cost_change_pct for r in trends.cost_change(master).collect()}
+
+    assert set(changes(0.0).values()) == {None} == set(changes(0.0, 5.0).values())
+    assert set(changes(4.0).values()) == {0.0}
+    assert set(changes(4.0, 5.0).values()) == {25.0}

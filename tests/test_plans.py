@@ -41,3 +41,8 @@ def test_no_cartesian_product_and_no_python(t, build):
 def test_interval_join_is_keyed_on_station_and_bin(t):
     p = plan(matching.match_interval(t.workpacks, t.kept))
     assert "station" in p and "bin" in p and "CartesianProduct" not in p
+
+
+def test_attribution_pairs_are_built_once(t):
+    p = plan(matching.match_narrow(t.workpacks, t.kept))
+    assert "consumption" not in p and "Scan ExistingRDD" in p  # reads the saved pairs only
