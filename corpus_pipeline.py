@@ -2,7 +2,12 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame.  Its result is
 written as Parquet and read again as the next stage's ``docs``, so a lost executor
-costs no earlier stage.  All stages but the last return the columns of ``docs``.
+costs no earlier stage.  All stages but the last return the columns of ``docs``, whatever
+further columns these are.
+
+Null and empty texts pass the filters, but have no words and so no part in the mix, like rows
+without a ``doc_id``.  Repeated rows stay once, different texts that share an id are told
+apart, and an empty table gives no rows.
 """
 
 from __future__ import annotations
