@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from hangarflow.llm import part_codes, vectors, whitening
 
