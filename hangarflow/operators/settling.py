@@ -50,7 +50,7 @@ def most_planned(supply: dict[int, int], room: dict[int, int], edges: dict[int,
             while visit is not None:
                 chain.append((via[visit], visit))
                 visit = came[via[visit]]
-            moved = min(left, room[end], *(flow[group_, came[group_]] for group_, _ in chain if came[group_] is not None))
+            moved = min(left, room[end], *(flow[other, came[other]] for other, _ in chain if came[other] is not None))
             for at, visit in chain:
                 flow[at, visit] = flow.get((at, visit), 0) + moved
                 holders[visit].add(at)
