@@ -49,17 +49,26 @@ def share_longer(curve: Column, seconds: Column) -> Column:
     return F.coalesce(F.try_element_at(passed, F.lit(-1))["share"], F.lit(1.0))
 
 
+def waiting_aircraft(workpacks: DataFrame) -> DataFrame:
+    """The open interval of each aircraft, its type's ``curve`` and the share ``now`` that lasts longer."""
+    intervals = check_intervals(workpacks)
+    waiting = intervals.filter("not ended").join(survival(intervals), "ac_typ", "left")
+    curve = F.coalesce("curve", F.array().cast("array<struct<seconds:bigint,share:double>>"))
+    return waiting.withColumn("curve", curve).withColumn("now", share_longer(F.col("curve"), F.col("seconds")))
+
+
+def chance_within(days: int) -> Column:
+    """The chance that a waiting aircraft's next check starts within ``days``."""
+    return 1 - share_longer(F.col("curve"), F.col("seconds") + days * DAY) / F.col("now")
+
+
 def next_check_due(workpacks: DataFrame) -> DataFrame:
     """Per aircraft, when half of the checks that are still open after as long will have ended.
 
     ``due_days`` and ``due_date`` are null when that is beyond all known lengths.
     """
-    intervals = check_intervals(workpacks)
-    waiting = intervals.filter("not ended").join(survival(intervals), "ac_typ", "left")
-    curve = F.coalesce("curve", F.array().cast("array<struct<seconds:bigint,share:double>>"))
-    now = share_longer(F.col("curve"), F.col("seconds"))
     due = F.get(F.filter("curve", lambda step: step["share"] <= F.col("now") / 2 + EQUAL), F.lit(0))["seconds"]
-    return (waiting.withColumn("curve", curve).withColumn("now", now).withColumn("due", due)
+    return (waiting_aircraft(workpacks).withColumn("due", due)
             .select("ac_registr", "wpno_i", "ac_typ", F.col("start_date").alias("last_start"), (F.col("seconds") / DAY).alias("elapsed_days"),
                     (F.col("due") / DAY).alias("due_days"), F.timestamp_add("SECOND", F.col("due"), F.col("start_date")).alias("due_date"),
-                    (1 - share_longer(F.col("curve"), F.col("seconds") + 365 * DAY) / F.col("now")).alias("chance_1y")))
+                    chance_within(365).alias("chance_1y")))

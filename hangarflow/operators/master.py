@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarflow.operators.aggregates import planned_by_workpack
@@ -23,6 +23,12 @@ MASTER_COLUMNS = [
 ]
 
 
+def planning_accuracy(consumed: str, planned: str) -> Column:
+    """100 less the percentage by which consumed parts miss the plan; null without a plan or consumption."""
+    miss = F.abs(F.col(consumed) - F.col(planned)).cast("double")
+    return F.when((F.col(planned) > 0) & F.col(consumed).isNotNull(), (1.0 - miss / F.col(planned).cast("double")) * 100.0)
+
+
 def plan_variance(df: DataFrame) -> DataFrame:
     """Consumed minus planned, and planning accuracy without a lower bound."""
     planned, consumed = F.col("planned_parts_count"), F.col("consumed_parts_count")
@@ -33,9 +39,7 @@ def plan_variance(df: DataFrame) -> DataFrame:
             .withColumn("cost_variance",
                         (F.col("consumed_cost") - F.col("planned_cost")).cast("decimal(29,2)"))
             .withColumn("planning_accuracy",
-                        F.when((planned > 0) & consumed.isNotNull(),
-                               (1.0 - F.abs(F.col("parts_variance")).cast("double")
-                                / planned.cast("double")) * 100.0))
+                        planning_accuracy("consumed_parts_count", "planned_parts_count"))
             .withColumn("consumption_validated", consumed.isNotNull()))
 
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarflow.operators import (aggregates, aircraft, asof, audit, confidence, cube, due, material_lists, matching,
-                                  overview, reconcile, refresh, registrations, settling, shifts, trends)
+from hangarflow.operators import (aggregates, aircraft, asof, audit, confidence, corrections, cube, due, kits, material_lists,
+                                  matching, overview, quality, reconcile, refresh, registrations, settling, shifts, stays, trends)
 from hangarflow.session import new_output_dir
+from hangarflow.sources import summaries
 from hangarflow.sources.tables import Tables, issued_lines as _issued
 from hangarflow.sources.tables import read_table
 
@@ -77,6 +78,48 @@ def report_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cube.report_cube(_t(spark, tables_dir).master)
 
 
+def find_part_kits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of parts that C-checks of an aircraft type need together."""
+    t = _t(spark, tables_dir)
+    return kits.find_part_kits(aircraft.issued_lines_by_type(t.workpacks, t.kept))
+
+
+def plan_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What plans of each aircraft type overstate or miss, and the quantity to plan instead."""
+    t = _t(spark, tables_dir)
+    return corrections.plan_corrections(t.workpacks, t.recon_saved)
+
+
+def forecast_part_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each part every station will need for the C-checks of the next 90 and 365 days."""
+    t = _t(spark, tables_dir)
+    return corrections.forecast_part_demand(t.workpacks, t.recon_saved)
+
+
+def reconcile_hangar_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan and consumption of visits that are one hangar stay, shared movements counted once."""
+    t = _t(spark, tables_dir)
+    return stays.reconcile_hangar_stays(t.workpacks, t.kept, t.planned)
+
+
+def check_data_quality(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count rows that break rules and write them to a quarantine table for each input."""
+    t = _t(spark, tables_dir)
+    tables = {"workpacks": t.workpacks.drop("duration_days"), "utilization": t.utilization,
+              "consumption": t.consumption, "planned_material": t.planned}
+    return quality.check_data_quality(spark, tables, out_dir or new_output_dir(spark, "quarantine"))
+
+
+def profile_movements_by_period(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Profile the movements' columns over rolling years, from daily summaries.
+
+    With a ``store`` the movements of ``tables_dir`` are added to those summarised there before.
+    """
+    store, numbers = store or new_output_dir(spark, "daily_summaries"), ("qty", "average_price")
+    summaries.summarize_days(_t(spark, tables_dir).consumption, "posted_at", numbers).write.mode("append").parquet(store)
+    return summaries.profile(summaries.rolling_years(spark.read.parquet(store)), numbers)
+
+
 # ---------------------------------------------------------------- attribution
 
 def utilization_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
