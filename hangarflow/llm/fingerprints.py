@@ -6,8 +6,10 @@ two smallest runs, puts them in text order and hashes the pair, so two texts agr
 a slot only if they share both runs in the same order.  The fingerprint lists the
 slots with their hashes in hexadecimal.
 
-Words are runs without ASCII white space, cut after sixteen characters.  A null text
-counts as empty; texts without words have an empty fingerprint and are alike.
+Words are runs without ASCII white space.  Longer ones, such as sentences of a language
+written without spaces, are cut where their own bytes say so, not at fixed steps, so that
+an inserted character changes only the pieces near it.  A null text counts as empty; texts
+without words have an empty fingerprint and are alike.
 """
 
 from __future__ import annotations
@@ -17,7 +19,11 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD = r"([^\x20\x09-\x0D]{1,16})"
+_SOLID = r"[^\x20\x09-\x0D]"
+#: UTF-8 bytes after which a long word is cut: those divisible by eight, but no leading ones.
+_CUTS = "[" + "".join(f"\\x{byte:02X}" for byte in range(0x28, 0xC0, 8)) + "]"
+#: What is left of a word up to 16 bytes, or a piece up to the next cut, 32 bytes at most.
+_WORD = f"({_SOLID}{{1,16}}+(?!{_SOLID})|{_SOLID}{{0,31}}?{_CUTS}|{_SOLID}{{1,32}})"
 
 #: Low bits of a packed number that hold a run's position; the rest is its hash.
 _PLACE = (1 << 26) - 1
@@ -69,7 +75,8 @@ def _entries(smallest: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    words = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), F.lit(1)), lambda w: F.xxhash64(w))
+    single_bytes = F.decode(F.coalesce(text, F.lit("")).cast("binary"), "ISO-8859-1")
+    words = F.transform(F.regexp_extract_all(single_bytes, F.lit(_WORD), F.lit(1)), lambda w: F.xxhash64(w))
     runs = _with(words, lambda w: F.sort_array(F.transform(w, lambda x, i: _packed(F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)), i))))
     numbered = _with(runs, lambda r: _with(_occurrences(r), lambda nth: F.sort_array(F.transform(
         r, lambda x, i: _packed(F.xxhash64(_hash(x), F.get(nth, i)), x.bitwiseAND(F.lit(_PLACE)))))))

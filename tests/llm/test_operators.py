@@ -130,6 +130,17 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert got[4] < got[1]  # the same words in another order
 
 
+def test_fingerprints_see_edits_in_texts_without_spaces(spark):
+    draw = random.Random(11)
+    latin, wide, other = ("".join(draw.choices(letters, k=2000)) for letters in
+                          ("ABCDEFGHIJKLMNOPabcdefghijklmnop0123456789+/", [chr(c) for c in range(0x4E00, 0x5E00)], "abcdefghijklmnop"))
+    pairs = [(t, t[:at] + "Q" + t[at:]) for t in (latin, wide) for at in (0, 7, 40)] + [(latin, other), ("a" * 5000, "a" * 5001)]
+    rows = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "i int, a string, b string")
+    alike = fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))
+    got = [r[0] for r in rows.orderBy("i").select(alike).collect()]
+    assert min(got[:6]) > 0.8 and got[6] < 0.1 and got[7] > 0.8
+
+
 def test_join_finds_near_copies_and_leaves_others(docs):
     got = by_id(ngram_join.join_similar(docs))
     assert got[0].class_id == got[3].class_id == got[6].class_id == got[9].class_id == 0 and got[0].class_size == 4
