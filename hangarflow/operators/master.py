@@ -63,9 +63,8 @@ def master_view(workpacks: DataFrame, utilization: DataFrame, kept: DataFrame,
     return plan_variance(visits.join(matched_consumption(workpacks, kept), "wpno_i", "left")).select(*MASTER_COLUMNS)
 
 
-def filter_checks(master: DataFrame, ac_typ: str = ALL, check_type: str = ALL,
-                  station: str = ALL) -> DataFrame:
-    """C-checks of the master view, narrowed by exact equality filters.
+def selection(ac_typ: str = ALL, check_type: str = ALL, station: str = ALL) -> Column:
+    """Condition for the C-checks that equal these values.
 
     'All' turns a filter off; a null column never equals a value.
     """
@@ -73,7 +72,13 @@ def filter_checks(master: DataFrame, ac_typ: str = ALL, check_type: str = ALL,
     for name, value in (("ac_typ", ac_typ), ("check_type", check_type), ("station", station)):
         if value is not None and value != ALL:
             cond = cond & (F.col(name) == F.lit(value))
-    return master.filter(cond)
+    return cond
+
+
+def filter_checks(master: DataFrame, ac_typ: str = ALL, check_type: str = ALL,
+                  station: str = ALL) -> DataFrame:
+    """The selected C-checks of the master view."""
+    return master.filter(selection(ac_typ, check_type, station))
 
 
 def _master_sql() -> str:

@@ -14,19 +14,10 @@ from hangarflow.functions.columns import (band, check_label, check_type_category
                                           compact_currency, compact_number, pct, percent_label,
                                           ratio_or_zero)
 from hangarflow.operators.histogram import equal_width_histogram
-from hangarflow.operators.master import ALL, filter_checks
+from hangarflow.operators.master import ALL, filter_checks, selection
 from hangarflow.operators.ranking import exact_median, scalar_row
 
 
-def selection(ac_typ: str = ALL, check_type: str = ALL, station: str = ALL) -> Column:
-    """Condition for the selected C-checks."""
-    cond = F.col("is_c_check") == 1
-    for name, value in (("ac_typ", ac_typ), ("check_type", check_type), ("station", station)):
-        if value is not None and value != ALL:
-            cond = cond & (F.col(name) == F.lit(value))
-    return cond
-
-
 def _both() -> Column:
     return F.col("consumed_parts_count").isNotNull() & F.col("planned_parts_count").isNotNull()
 

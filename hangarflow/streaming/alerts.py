@@ -4,7 +4,8 @@ The stream counts the lines booked to each planned visit per posting time in Spa
 state store.  After every micro-batch the alerts of the visits it touched are worked out
 again and added to the alert table, so lines that arrive late correct earlier alerts.
 Batches are marked once complete and replayed ones write the same rows, so a stopped
-job resumes without loss or double counting.
+job resumes without loss or double counting.  The counts are folded into a snapshot
+every few batches, so a batch reads the latest snapshot and the few changes after it.
 """
 
 from __future__ import annotations
@@ -15,11 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hangarflow.operators.aggregates import planned_by_workpack
 from hangarflow.sources.tables import kept_lines
-from hangarflow.streaming.consumption import complete_rows, mark_complete, trigger
+from hangarflow.streaming.consumption import compact_changes, complete_rows, mark_complete, newest_rows, trigger
 
 #: Percentages over plan that raise an alert.
 LEVELS = (0, 200, 500)
 
+#: Micro-batches between two snapshots of the counts.
+SNAPSHOT_EVERY = 50
+
+_COUNTED = ["wpno_i", "posted_at"]
+
 _ALERTS = ("wpno_i bigint, level int, planned_parts_count bigint, alerted_at timestamp_ntz, "
            "lines_then bigint, in_time boolean")
 
@@ -57,16 +63,11 @@ def overrun_alerts(counts: DataFrame, visits: DataFrame) -> DataFrame:
                     (F.col("first.posted_at") <= F.col("end_date")).alias("in_time")))
 
 
-def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    values = [c for c in rows.columns if c not in [*keys, "batch_id"]]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v")).select(*keys, "v.*")
-
-
 def start_overrun_alerts(movements: DataFrame, visits: DataFrame, out_dir: str, available_now: bool = True,
-                         interval: str = "1 minute") -> StreamingQuery:
+                         interval: str = "1 minute", snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Start the alert stream; the table is read with :func:`current_alerts`."""
     counts = (kept_lines(movements).join(visits.select("wpno_i"), "wpno_i")
-              .groupBy("wpno_i", "posted_at").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy(*_COUNTED).agg(F.count(F.lit(1)).alias("n")))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -74,10 +75,12 @@ def start_overrun_alerts(movements: DataFrame, visits: DataFrame, out_dir: str,
         batch.write.mode("append").parquet(changed)
         mark_complete(spark, f"{out_dir}/complete/changes", batch_id)
         touched = spark.read.schema(batch.schema).parquet(changed).select("wpno_i").distinct()
-        known = complete_rows(spark, out_dir, "changes", "batch_id").join(touched, "wpno_i", "left_semi")
-        (overrun_alerts(_newest(known, ["wpno_i", "posted_at"]), visits)
+        known = newest_rows(spark, out_dir, _COUNTED).drop("batch_id").join(touched, "wpno_i", "left_semi")
+        (overrun_alerts(known, visits)
          .write.mode("append").parquet(f"{out_dir}/alerts/batch_id={batch_id}"))
         mark_complete(spark, f"{out_dir}/complete/alerts", batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            compact_changes(spark, out_dir, _COUNTED)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(update)
               .option("checkpointLocation", f"{out_dir}/_checkpoints/alerts"))
@@ -87,7 +90,11 @@ def start_overrun_alerts(movements: DataFrame, visits: DataFrame, out_dir: str,
 def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest alert of every visit and level."""
     alerts = complete_rows(spark, out_dir, "alerts", "batch_id")
-    return spark.createDataFrame([], _ALERTS) if alerts is None else _newest(alerts, ["wpno_i", "level"])
+    if alerts is None:
+        return spark.createDataFrame([], _ALERTS)
+    keys = ["wpno_i", "level"]
+    values = [c for c in alerts.columns if c not in [*keys, "batch_id"]]
+    return alerts.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v")).select(*keys, "v.*")
 
 
 #: Equivalent SQL (DuckDB): the alerts over whole tables.

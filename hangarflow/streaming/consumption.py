@@ -129,38 +129,34 @@ def complete_rows(spark: SparkSession, out_dir: str, kind: str, key: str) -> Dat
     return rows.join(marks.select(F.col("number").alias(key)).distinct(), key, "left_semi")
 
 
-def current_partials(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Newest (visit, tier, station) totals: latest snapshot plus later changes.
+def newest_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame | None:
+    """The newest row of every key: latest snapshot plus later changes; None before the first batch.
 
     Carries ``batch_id``, the micro-batch that last changed each row.
     """
-    snapshots = complete_rows(spark, out_dir, "snapshots", "upto")
-    upto = None
-    if snapshots is not None:
-        upto = snapshots.select("upto").distinct().agg(F.max("upto")).first()[0]
-    parts = []
-    if upto is not None:
-        parts.append(snapshots.filter(F.col("upto") == upto).drop("upto"))
+    marks = _read_or_none(spark, f"{out_dir}/complete/snapshots")
+    upto = None if marks is None else marks.agg(F.max("number")).first()[0]
     changes = complete_rows(spark, out_dir, "changes", "batch_id")
-    if changes is not None:
-        parts.append(changes if upto is None else changes.filter(F.col("batch_id") > upto))
-    if not parts:
-        return spark.createDataFrame([], _PARTIALS + ", batch_id bigint")
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    values = [c for c in rows.columns if c not in _KEYS + ["batch_id"]]
-    return (rows.groupBy(*_KEYS)
+    if changes is None:
+        return None
+    rows = changes
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{out_dir}/snapshots").filter(F.col("upto") == upto).drop("upto")
+        rows = changes.filter(F.col("batch_id") > upto).unionByName(snapshot)
+    values = [c for c in rows.columns if c not in [*keys, "batch_id"]]
+    return (rows.groupBy(*keys)
             .agg(F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("v"))
-            .select(*_KEYS, "v.*"))
+            .select(*keys, "v.*"))
 
 
-def compact_workpack_totals(spark: SparkSession, out_dir: str) -> int | None:
+def compact_changes(spark: SparkSession, out_dir: str, keys: list[str]) -> int | None:
     """Fold the change log into a snapshot; returns the last batch it includes.
 
     Safe while the stream runs: only batches and snapshots marked complete are
     read, and later batches are read on top of the snapshot.  Nothing is deleted.
     """
-    current = current_partials(spark, out_dir)
-    upto = current.agg(F.max("batch_id")).first()[0]
+    current = newest_rows(spark, out_dir, keys)
+    upto = None if current is None else current.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
     current.write.mode("append").parquet(f"{out_dir}/snapshots/upto={upto}")
@@ -168,6 +164,17 @@ def compact_workpack_totals(spark: SparkSession, out_dir: str) -> int | None:
     return upto
 
 
+def current_partials(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Newest totals of every visit, tier and station, with the ``batch_id`` that last changed them."""
+    rows = newest_rows(spark, out_dir, _KEYS)
+    return spark.createDataFrame([], _PARTIALS + ", batch_id bigint") if rows is None else rows
+
+
+def compact_workpack_totals(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the totals' change log into a snapshot; returns the last batch it includes."""
+    return compact_changes(spark, out_dir, _KEYS)
+
+
 def workpack_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-visit totals of the totals stream."""
     return matching.totals_from_partials(current_partials(spark, out_dir).drop("batch_id"))

@@ -125,7 +125,7 @@ def test_overrun_alerts_after_restart_and_late_lines(spark):
         return made.select(*[(F.col(f.name) if f.name in made.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.CONSUMPTION])
 
     source, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
-    run = lambda: alerts.start_overrun_alerts(stream.read_movements(spark, source), visits, out).awaitTermination()
+    run = lambda: alerts.start_overrun_alerts(stream.read_movements(spark, source), visits, out, snapshot_every=2).awaitTermination()
     got = lambda: sorted(tuple(r) for r in alerts.current_alerts(spark, out).collect())
     _stage(spark, lines((1, "AA", day(6)), (1, "AA", day(7)), (1, "AA", day(8)), (2, "AA", day(1)), (1, "XX", day(1))), source, "m0.parquet")
     run()
@@ -135,3 +135,9 @@ def test_overrun_alerts_after_restart_and_late_lines(spark):
     run()
     run()
     assert got() == [(1, 0, 2, day(2, 1), 3, True), (1, 200, 2, day(9), 7, False), (3, 0, 1, day(1), 2, None)]
+    # the two batches are in a snapshot; a third one counts on from there
+    assert stream.newest_rows(spark, out, ["wpno_i", "posted_at"]).count() == 7
+    assert os.listdir(f"{out}/snapshots") == ["upto=1"]
+    _stage(spark, lines((3, "AA", day(3)), (3, "AA", day(3)), (1, "AA", day(1))), source, "m2.parquet")
+    run()
+    assert got() == [(1, 0, 2, day(2), 3, True), (1, 200, 2, day(8), 7, False), (3, 0, 1, day(1), 2, None), (3, 200, 1, day(3), 4, None)]
