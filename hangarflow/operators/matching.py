@@ -10,9 +10,10 @@ test as a residual.  Each visit is expanded into the few weekly bins its window
 covers and each line falls in exactly one bin, so no pair is produced twice and
 a busy station is spread over many join keys instead of one.
 
-Totals are aggregated per (visit, tier, station) straight out of the join, by
-partial aggregation, before the lowest tier of each visit is chosen; the line
-level pairs are never shuffled by visit key.
+Totals need one pass over the lines: those with a key and those without find their
+visits in one join.  They are aggregated per (visit, tier, station) straight out of
+it, by partial aggregation, before the lowest tier of each visit is chosen; the
+line level pairs are never shuffled by visit key.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from hangarflow.session import saved
 #: Width of the time bins of the interval join, in days.
 BIN_DAYS = 7
 
+#: Stands for the bin of a line that names its visit.
+BOOKED = -1_000_000
+
 DIRECT = "WPNO_I"
 BY_TIME = "TIME+STATION+RECEIVER"
 
@@ -36,15 +40,12 @@ def _day_bin(ts: Column) -> Column:
     return F.floor(F.unix_date(F.to_date(ts)) / F.lit(BIN_DAYS))
 
 
-def direct_pairs(workpacks: DataFrame, kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Kept lines whose key names a known visit, paired with that visit.
-
-    ``carry`` names further columns of the lines to keep.
-    """
+def direct_pairs(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
+    """Kept lines whose key names a known visit, paired with that visit."""
     keys = workpacks.select("wpno_i")
     return (kept.filter(F.col("wpno_i").isNotNull())
             .join(keys, "wpno_i", "inner")
-            .select("wpno_i", *_LINE_VALUES, *carry))
+            .select("wpno_i", *_LINE_VALUES))
 
 
 def match_direct(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
@@ -70,28 +71,26 @@ def deliveries_during(visits: DataFrame, lines: DataFrame) -> DataFrame:
             .drop("bin", "start_date", "end_date"))
 
 
-def interval_pairs(workpacks: DataFrame, kept: DataFrame, exclude_booked: bool = True,
-                   carry: tuple[str, ...] = ()) -> DataFrame:
-    """Candidate pairs of unkeyed kept lines and visits without a direct match.
-
-    Carries the line values the totals need and the pair's tier:
-    1 same registration, 2 receiver names the registration, 3 otherwise.
-    With ``exclude_booked`` false, visits with a direct match are paired too
-    (a stream cannot know yet whether a keyed line will still arrive).
-    """
-    visits = workpacks
-    if exclude_booked:
-        booked = kept.filter(F.col("wpno_i").isNotNull()).select("wpno_i").distinct()
-        visits = visits.join(booked, "wpno_i", "left_anti")
-    lines = (kept.filter(F.col("wpno_i").isNull())
-             .select(*_LINE_VALUES, *carry, F.col("ac_registr").alias("line_ac_registr"), "receiver"))
+def _time_tier() -> Column:
+    """1 same registration, 2 receiver names the registration, 3 otherwise."""
     reg = F.col("visit_ac_registr")
-    tier = (F.when(reg.isNull(), F.lit(3))
+    return (F.when(reg.isNull(), F.lit(3))
             .when(F.col("line_ac_registr") == reg, F.lit(1))
             .when(F.lower(F.col("receiver")).contains(F.lower(reg)), F.lit(2))
             .otherwise(F.lit(3)))
+
+
+def interval_pairs(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
+    """Candidate pairs of unkeyed kept lines and visits without a direct match.
+
+    Carries the line's values and the pair's tier.
+    """
+    booked = kept.filter(F.col("wpno_i").isNotNull()).select("wpno_i").distinct()
+    visits = workpacks.join(booked, "wpno_i", "left_anti")
+    lines = (kept.filter(F.col("wpno_i").isNull())
+             .select(*_LINE_VALUES, F.col("ac_registr").alias("line_ac_registr"), "receiver"))
     return deliveries_during(visits, lines).select(
-        "wpno_i", *_LINE_VALUES, *carry, "visit_ac_registr", "line_ac_registr", "receiver", tier.alias("pair_tier"))
+        "wpno_i", *_LINE_VALUES, "visit_ac_registr", "line_ac_registr", "receiver", _time_tier().alias("pair_tier"))
 
 
 def match_interval(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
@@ -162,14 +161,31 @@ def _tier_totals(partials: DataFrame, keys: list[str]) -> DataFrame:
         .alias("mode_station"))
 
 
-def tier_contributions(workpacks: DataFrame, kept: DataFrame, exclude_booked: bool = True,
-                       carry: tuple[str, ...] = ()) -> DataFrame:
-    """Every attributed (visit, tier, line): tier 0 direct, 1-3 by interval."""
-    cols = ["wpno_i", "tier", "qty", "average_price", "del_date", "station", "material_category", *carry]
-    direct = direct_pairs(workpacks, kept, carry).withColumn("tier", F.lit(0)).select(*cols)
-    narrow = (interval_pairs(workpacks, kept, exclude_booked, carry)
-              .withColumnRenamed("pair_tier", "tier").select(*cols))
-    return direct.unionByName(narrow)
+def tier_contributions(workpacks: DataFrame, kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every attributed (visit, tier, line) in one pass over the lines: tier 0 by key, 1-3 by time.
+
+    A line with a key looks for that visit, any other for the visits at its station in its
+    week.  Visits with booked lines are paired by time as well, as tier 0 comes first anyway
+    and a stream cannot know yet whether a keyed line will still arrive.  ``carry`` names
+    further columns of the lines to keep.
+    """
+    window = F.when(F.col("end_date") >= F.col("start_date"),
+                    F.sequence(_day_bin(F.col("start_date")), _day_bin(F.col("end_date"))))
+    bins = F.concat(F.array(F.lit(BOOKED).cast("long")), F.coalesce(window, F.array().cast("array<bigint>")))
+    booked = F.col("bin") == BOOKED
+    visits = (workpacks.select("wpno_i", "station", "start_date", "end_date",
+                               F.col("ac_registr").alias("visit_ac_registr"), F.explode(bins).alias("bin"))
+              .withColumns({"key": F.when(booked, F.col("wpno_i")).otherwise(0),
+                            "place": F.when(booked, F.lit("")).otherwise(F.col("station"))}).drop("station"))
+    keyed = F.col("wpno_i").isNotNull()
+    values = ["qty", "average_price", "del_date", "station", "material_category", *carry]
+    lines = kept.select(*values, F.col("ac_registr").alias("line_ac_registr"), "receiver",
+                        F.coalesce("wpno_i", F.lit(0)).alias("key"),
+                        F.when(keyed, F.lit("")).otherwise(F.col("station")).alias("place"),
+                        F.when(keyed, F.lit(BOOKED)).otherwise(_day_bin(F.col("del_date"))).alias("bin"))
+    return (lines.join(visits, ["key", "place", "bin"])
+            .filter(booked | F.col("del_date").between(F.col("start_date"), F.col("end_date")))
+            .select("wpno_i", F.when(booked, F.lit(0)).otherwise(_time_tier()).alias("tier"), *values))
 
 
 def matched_consumption(workpacks: DataFrame, kept: DataFrame) -> DataFrame:

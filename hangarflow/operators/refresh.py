@@ -72,7 +72,7 @@ def apply_months(workpacks: DataFrame, kept: DataFrame, store: str, until: str |
     posted = kept.withColumn("month", month).filter((F.col("month") > last) & (F.col("month") <= F.lit(until or "9999-12")))
     run = f"run-{len(runs):05d}-{uuid.uuid4().hex[:8]}"
     here = f"{store}/{run}"
-    (station_partials(tier_contributions(workpacks, posted, exclude_booked=False, carry=("month",)), ["wpno_i", "tier", "month"])
+    (station_partials(tier_contributions(workpacks, posted, carry=("month",)), ["wpno_i", "tier", "month"])
      .write.parquet(f"{here}/partials"))
     touched = spark.read.parquet(f"{here}/partials").select("wpno_i", F.col("month").alias("after")).distinct()
     partials = spark.read.parquet(*[f"{store}/{r}/partials" for r in [*runs, run]])

@@ -89,7 +89,7 @@ def start_workpack_consumption(movements: DataFrame, workpacks: DataFrame, out_d
                                interval: str = "1 minute") -> StreamingQuery:
     """Start the per-visit totals stream; changes go to ``out_dir/changes``."""
     kept = kept_lines(movements)
-    contributions = matching.tier_contributions(workpacks, kept, exclude_booked=False)
+    contributions = matching.tier_contributions(workpacks, kept)
     partials = matching.station_partials(contributions, ["wpno_i", "tier"])
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:

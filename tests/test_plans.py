@@ -46,3 +46,7 @@ def test_interval_join_is_keyed_on_station_and_bin(t):
 def test_attribution_pairs_are_built_once(t):
     p = plan(matching.match_narrow(t.workpacks, t.kept))
     assert "consumption" not in p and "Scan ExistingRDD" in p  # reads the saved pairs only
+
+
+def test_master_view_reads_the_movements_once(t):
+    assert sum("consumption.parquet" in line for line in plan(t.master).splitlines() if "FileScan" in line) == 1
