@@ -163,6 +163,22 @@ def test_links_of_a_large_family_equal_brute_force(spark, monkeypatch, part):
     assert {i: r.links for i, r in got.items()} == want and max(want.values()) > 80
 
 
+def test_join_recall_on_many_small_families(spark):
+    rnd, texts = random.Random(5), []
+    for family in range(60):
+        base = words(120, 100 + family).split()
+        for member in range(4):
+            text = list(base)
+            for at in rnd.sample(range(120), member):
+                text[at] = f"new{family}x{at}x{member}"
+            texts.append(" ".join(text))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(116)} for t in texts]
+    pairs = [(i, j) for i in range(240) for j in range(i - i % 4, i) if len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= 0.8]
+    got = by_id(ngram_join.join_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert sum(got[i].class_id == got[j].class_id for i, j in pairs) >= 0.98 * len(pairs) and len(pairs) >= 100
+    assert all(r.class_id // 4 == i // 4 for i, r in got.items())
+
+
 @pytest.mark.parametrize("crowded", [repeats.CROWDED, 1])
 def test_repeated_passages_equal_brute_force(docs, texts, crowded):
     data = {i * 3: (t or "").encode() for i, t in enumerate(texts)}
