@@ -16,7 +16,6 @@ from hangarflow.operators import (aggregates, aircraft, asof, audit, confidence,
 from hangarflow.session import new_output_dir
 from hangarflow.sources import summaries
 from hangarflow.sources.tables import Tables, issued_lines as _issued
-from hangarflow.sources.tables import read_table
 
 ALL = "All"
 
@@ -56,7 +55,7 @@ def load_typed_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
     rows = []
     for name, df in typed.items():
         df.write.mode("errorifexists").parquet(f"{out}/{name}")
-        read = read_table(spark, tables_dir, name).count()
+        read = t.raw(name).count()
         written = spark.read.parquet(f"{out}/{name}").count()
         rows.append((name, read, written, read - written))
     return spark.createDataFrame(

@@ -140,14 +140,6 @@ def store_current(report: DataFrame, uploads: DataFrame, catalogue: str) -> None
      .select("role", "table_name", "upload_id", "file_name", "uploaded_at").write.mode("append").parquet(catalogue))
 
 
-def load_stored(spark: SparkSession, catalogue: str, role: str, fmt: str = "parquet") -> DataFrame:
-    """Read the file that is the stored table of ``role``."""
-    found = stored_tables(spark, catalogue).where(F.col("role") == role).first()
-    if found is None:
-        raise LookupError(f"no valid upload of {role} is stored in {catalogue}")
-    return spark.read.format(fmt).load(found["file_name"])
-
-
 def _sql():
     cases = []
     for role, required in REQUIRED.items():

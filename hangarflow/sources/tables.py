@@ -44,10 +44,8 @@ def cast_to_schema(df: DataFrame, table: str) -> DataFrame:
     return df.select(*columns, *extra)
 
 
-def read_table(spark: SparkSession, tables_dir: str, table: str,
-               fmt: str = "parquet") -> DataFrame:
-    """Read ``table`` from ``tables_dir/<table>.<fmt>`` and cast it."""
-    path = f"{tables_dir.rstrip('/')}/{table}.{fmt}"
+def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read the file or folder ``path`` and cast it to the schema of ``table``."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
@@ -88,16 +86,27 @@ class Tables:
     ``tables_dir`` holds one file or folder per table named ``<table>.<fmt>``.
     Derived inputs that many reports share (kept lines, the master view, the
     part reconciliation) are built once per instance and reused by every
-    report taken from it.
+    report taken from it.  With a ``catalogue`` of uploads, a table that was
+    replaced by an upload is read from the uploaded file instead.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, tables_dir: str, fmt: str = "parquet", catalogue: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.fmt = fmt
+        self.catalogue = catalogue
+
+    @cached_property
+    def _uploaded(self) -> dict[str, str]:
+        """The uploaded file of each replaced table; there are four roles at most."""
+        from hangarflow.sources.ingest import stored_tables
+
+        found = stored_tables(self.spark, self.catalogue).collect() if self.catalogue else []
+        return {r["table_name"]: r["file_name"] for r in found}
 
     def raw(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, table, self.fmt)
+        path = self._uploaded.get(table, f"{self.tables_dir.rstrip('/')}/{table}.{self.fmt}")
+        return read_table(self.spark, path, table, self.fmt)
 
     @cached_property
     def workpacks(self) -> DataFrame:

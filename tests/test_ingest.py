@@ -1,8 +1,10 @@
 """Upload classification on a made-up manifest covering every rule."""
 
+import os
 from datetime import datetime
 
 from hangarflow.sources.ingest import ingest_uploads, manifest_from_files
+from tests.conftest import data_root
 
 # made up for the test: file names, headers and errors of eight uploads
 ROWS = [
@@ -89,6 +91,19 @@ def test_later_valid_uploads_replace_stored_tables(spark, tmp_path):
     assert [(r.role, r.file_name) for r in stored_tables(spark, catalogue).collect()] == [("workpacks", "wp_new.xlsx")]
 
 
+def test_jobs_read_an_uploaded_table_in_place_of_the_old_one(spark, tmp_path):
+    from hangarflow.sources.ingest import store_current
+    from hangarflow.sources.tables import Tables
+
+    folder, new, catalogue = os.path.join(data_root(), "odd"), str(tmp_path / "visits.parquet"), str(tmp_path / "catalogue")
+    spark.read.parquet(f"{folder}/workpacks.parquet").limit(3).write.parquet(new)
+    uploads = manifest_from_files(spark, [(new, "parquet")])
+    store_current(ingest_uploads(uploads), uploads, catalogue)
+    old, tables = Tables(spark, folder), Tables(spark, folder, catalogue=catalogue)
+    assert tables.workpacks.count() == tables.master.count() == 3 < old.workpacks.count()
+    assert tables.utilization.count() == old.utilization.count()
+
+
 def test_profile_counts_types_and_nulls(spark):
     from hangarflow.sources.profiling import profile_columns
 
