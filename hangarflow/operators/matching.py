@@ -10,15 +10,14 @@ test as a residual.  Each visit is expanded into the few weekly bins its window
 covers and each line falls in exactly one bin, so no pair is produced twice and
 a busy station is spread over many join keys instead of one.
 
-Totals need one pass over the lines: those with a key and those without find their
-visits in one join.  They are aggregated per (visit, tier, station) straight out of
-it, by partial aggregation, before the lowest tier of each visit is chosen; the
-line level pairs are never shuffled by visit key.
+Pairs grow with the product of visits and lines, so totals of visits are not added up
+from them but taken from running totals of the lines.  A stream has no running totals:
+there, pairs are aggregated per (visit, tier, station) straight out of the join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangarflow.session import saved
@@ -53,6 +52,17 @@ def match_direct(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
     return direct_pairs(workpacks, kept)
 
 
+def weekly_windows(visits: DataFrame) -> DataFrame:
+    """Each visit once for every week that its window touches, as ``bin``."""
+    return (visits.filter(F.col("end_date") >= F.col("start_date"))
+            .withColumn("bin", F.explode(F.sequence(_day_bin(F.col("start_date")), _day_bin(F.col("end_date"))))))
+
+
+def weekly_deliveries(lines: DataFrame) -> DataFrame:
+    """The delivered lines with their week, as ``bin``."""
+    return lines.filter(F.col("del_date").isNotNull()).withColumn("bin", _day_bin(F.col("del_date")))
+
+
 def deliveries_during(visits: DataFrame, lines: DataFrame) -> DataFrame:
     """Pairs of a visit and a line delivered at its station inside its window.
 
@@ -60,12 +70,8 @@ def deliveries_during(visits: DataFrame, lines: DataFrame) -> DataFrame:
     lines come with the visit's ``wpno_i`` and ``visit_ac_registr``; ``lines``
     may not have these names.
     """
-    windows = (visits.filter(F.col("end_date") >= F.col("start_date"))
-               .select("wpno_i", "station", "start_date", "end_date",
-                       F.col("ac_registr").alias("visit_ac_registr"),
-                       F.explode(F.sequence(_day_bin(F.col("start_date")),
-                                            _day_bin(F.col("end_date")))).alias("bin")))
-    return (lines.filter(F.col("del_date").isNotNull()).withColumn("bin", _day_bin(F.col("del_date")))
+    windows = weekly_windows(visits).select("wpno_i", "station", "start_date", "end_date", F.col("ac_registr").alias("visit_ac_registr"), "bin")
+    return (weekly_deliveries(lines)
             .join(windows, ["station", "bin"])
             .filter(F.col("del_date").between(F.col("start_date"), F.col("end_date")))
             .drop("bin", "start_date", "end_date"))
@@ -188,10 +194,77 @@ def tier_contributions(workpacks: DataFrame, kept: DataFrame, carry: tuple[str,
             .select("wpno_i", F.when(booked, F.lit(0)).otherwise(_time_tier()).alias("tier"), *values))
 
 
+def _named_in(texts: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Each receiver text with every registration (lower case) that it holds.
+
+    Pieces of the texts that are as long as a registration are looked up by equality, so
+    texts and registrations are never compared pair by pair.
+    """
+    names = registrations.select(F.lower("ac_registr").alias("name")).filter("name is not null").distinct()
+    lengths = names.agg(F.collect_set(F.length("name"))).scalar()
+    text, n = F.lower("receiver"), F.col("length")
+    starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1))
+    return (texts.select("receiver").filter("receiver is not null").distinct().withColumn("lengths", lengths)
+            .select("receiver", F.explode("lengths").alias("length"))
+            .select("receiver", F.explode(F.transform(starts, lambda at: F.substring(text, at, n))).alias("name")).distinct()
+            .join(names, "name"))
+
+
+#: What running totals add up; what isn't consumable is rotable.
+_SUMS = {"n": "bigint", "qty": "decimal(28,3)", "cost": "decimal(28,2)", "n_cons": "bigint", "cost_cons": "decimal(28,2)"}
+
+
+def totals_during(workpacks: DataFrame, lines: DataFrame) -> DataFrame:
+    """Totals of the lines delivered at each visit's station in its window, per visit and tier.
+
+    Tier 1 has the lines of the same registration, tier 2 those whose receiver names it and
+    tier 3 all.  A total is the running total at the window's end less the one before its
+    start, so a line is read once, however many visits were open.  Running totals restart
+    every day, which spreads a busy station, and the totals of the days before are added.
+    """
+    cat, price = F.col("material_category"), F.col("average_price")
+    values = {"n": F.lit(1), "qty": F.abs("qty"), "cost": price, "n_cons": (cat == "consumable").cast("int"),
+              "cost_cons": F.when(cat == "consumable", price)}
+    delivered = (lines.filter(F.col("del_date").isNotNull() & F.col("station").isNotNull())
+                 .select("station", "ac_registr", "receiver", F.col("del_date").alias("at"), F.col("del_date").alias("date"), F.lit(1).alias("step"),
+                         *[F.coalesce(v.cast(_SUMS[c]), F.lit(0).cast(_SUMS[c])).alias(c) for c, v in values.items()]))
+    windows = workpacks.filter(F.col("end_date") >= F.col("start_date"))
+    given = ["station", "at", "date", "step", *_SUMS]
+    rows = (delivered.select(F.lit(3).alias("tier"), F.lit("").alias("name"), *given)
+            .unionByName(delivered.filter("ac_registr is not null").select(F.lit(1).alias("tier"), F.col("ac_registr").alias("name"), *given))
+            .unionByName(delivered.join(_named_in(delivered, windows), "receiver").select(F.lit(2).alias("tier"), "name", *given)))
+    # a window's edges: before all lines of its first moment, after all lines of its last
+    registration = F.col("ac_registr")
+    tiers = F.array(*[F.struct(F.lit(tier).alias("tier"), name.alias("name")) for tier, name in ((1, registration), (2, F.lower(registration)), (3, F.lit("")))])
+    edges = F.array(F.struct(F.col("start_date").alias("at"), F.lit(0).alias("step")), F.struct(F.col("end_date").alias("at"), F.lit(2).alias("step")))
+    points = (windows.select("station", F.struct("wpno_i", "start_date", "end_date").alias("visit"), F.explode(F.filter(tiers, lambda t: t["name"].isNotNull())).alias("t"), edges.alias("edges"))
+              .select("station", "visit", "t.*", F.inline("edges")))
+    # few lines name one aircraft, so only the running totals of all lines restart every day
+    both = (rows.unionByName(points, allowMissingColumns=True)
+            .withColumns({"day": F.when(F.col("tier") == 3, F.to_date("at")).otherwise(F.date_from_unix_date(F.lit(0))), "first": F.col("date"), "last": F.col("date")}))
+    group = ["station", "tier", "name"]
+
+    def running(keys: list[str], order: list[str], until: int) -> dict[str, Column]:
+        forward = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
+        backward = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, until)
+        return {**{c: F.coalesce(F.sum(c).over(forward), F.lit(0)) for c in _SUMS}, "last": F.max("last").over(forward), "first": F.min("first").over(backward)}
+
+    days = both.filter("tier = 3").groupBy(*group, "day").agg(*[F.sum(c).alias(c) for c in _SUMS], F.min("first").alias("first"), F.max("last").alias("last"))
+    other = days.select(*group, "day", *[c.alias(f"other_{name}") for name, c in running(group, ["day"], -1).items()])
+    edges = both.select("*", *[c.alias(f"own_{name}") for name, c in running([*group, "day"], ["at", "step"], 0).items()]).filter("visit is not null")
+    within = lambda c: F.sum((F.col("step") - 1) * (F.col(f"own_{c}") + F.coalesce(f"other_{c}", F.lit(0))))
+    return (edges.join(other, [*group, "day"], "left").groupBy("visit", "station", "tier")
+            .agg(*[within(c).cast(kind).alias(c) for c, kind in _SUMS.items()],
+                 F.max(F.when(F.col("step") == 0, F.least("own_first", "other_first"))).alias("first"),
+                 F.max(F.when(F.col("step") == 2, F.greatest("own_last", "other_last"))).alias("last"))
+            .filter("n > 0").select("visit.wpno_i", "tier", "station", *_SUMS, (F.col("n") - F.col("n_cons")).alias("n_rot"),
+                                    (F.col("cost") - F.col("cost_cons")).cast("decimal(28,2)").alias("cost_rot"), "first", "last"))
+
+
 def matched_consumption(workpacks: DataFrame, kept: DataFrame) -> DataFrame:
     """Consumption totals of each visit with at least one attributed line."""
-    partials = station_partials(tier_contributions(workpacks, kept), ["wpno_i", "tier"])
-    return totals_from_partials(partials)
+    booked = station_partials(direct_pairs(workpacks, kept).withColumn("tier", F.lit(0)), ["wpno_i", "tier"])
+    return totals_from_partials(booked.unionByName(totals_during(workpacks, kept.filter("wpno_i is null"))))
 
 
 def totals_from_partials(partials: DataFrame, keys: tuple[str, ...] = ("wpno_i",)) -> DataFrame:
