@@ -8,6 +8,7 @@ import pytest
 
 from hangarflow import schemas
 from hangarflow.operators import matching
+from hangarflow.operators.confidence import NONE, candidate_visits
 from hangarflow.sources.tables import Tables
 from tests.compare import assert_matches_sql, duck
 
@@ -37,3 +38,23 @@ def test_totals_of_overlapping_visits_pair_no_lines(busy, capsys):
     assert_matches_sql(got, duck(busy.tables_dir), matching.MATCHED_CONSUMPTION_SQL)
     got.explain()
     assert not [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "end_date" in line]
+
+
+def test_candidates_are_kept_by_pattern(busy):
+    visits = busy.workpacks.select("wpno_i", "ac_registr", "start_date", "end_date").collect()
+    plans = {(p.wpno_i, p.partno) for p in busy.planned.collect() if p.partno}
+    clean = lambda text: None if text is None else "".join(c for c in text if c.isalnum()).upper()
+    want = {}
+    for line in busy.kept.collect():
+        ours, receiver, found, right = clean(line.ac_registr), clean(line.receiver), {}, NONE
+        for key, registration, start, end in visits:
+            if start <= line.del_date <= end:
+                theirs = clean(registration)
+                pattern = ((6 * (1 + (ours == theirs)) if ours and theirs else 0) + (2 * (1 + (theirs in receiver)) if theirs and receiver is not None else 0)
+                           + ((key, line.partno) in plans))
+                found.setdefault(pattern, []).append(key)
+                right = pattern if key == line.wpno_i else right
+        if found:
+            want[line.movement_id] = (right, {(p, len(keys), min(keys)) for p, keys in found.items()})
+    got = {r.movement_id: (r.right, set(map(tuple, r.visits))) for r in candidate_visits(busy.workpacks, busy.kept, busy.planned).collect()}
+    assert got == want and max(sum(n for _, n, _ in found) for _, found in got.values()) > 100
