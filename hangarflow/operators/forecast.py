@@ -42,10 +42,14 @@ REQUEST_DEFAULTS = {"ac_typ": "A320S", "station": "TLLM", "aircraft_hours": 1000
                     "planned_parts_count": 0, "planned_cost": 0.0}
 
 #: Forest settings: 100 trees of depth at most 10, at least 2 rows per leaf,
-#: every feature considered at each split, fixed seed.
+#: every feature considered at each split, fixed seed.  Each row's place in the trees is
+#: kept, so that growing a level doesn't walk the levels above again.
 FOREST = dict(numTrees=100, maxDepth=10, minInstancesPerNode=3, featureSubsetStrategy="all",
-              seed=42)
+              seed=42, cacheNodeIds=True)
 MIN_TRAINING_ROWS = 10
+#: Training rows that one task handles.  They take few bytes but much time, as each row
+#: enters every tree, so file sizes would leave them all to one task.
+ROWS_PER_TASK = 20_000
 Z95 = 1.96
 CONFIDENT_ABOVE = 30.0
 
@@ -169,6 +173,15 @@ def forest_pipeline() -> Pipeline:
     return Pipeline(stages=[assembler, forest])
 
 
+def spread_rows(features: DataFrame) -> DataFrame:
+    """The training rows over as many tasks as their number needs.
+
+    Their order is fixed by the visit key, since the trees' samples are drawn in that order.
+    """
+    tasks = -(-features.count() // ROWS_PER_TASK)
+    return features.repartition(tasks, "wpno_i").sortWithinPartitions("wpno_i") if tasks > 1 else features
+
+
 def fit_forest(features: DataFrame) -> PipelineModel:
     """Fit the forest; fewer than the minimum training rows is an error."""
     n = features.count()
@@ -176,7 +189,7 @@ def fit_forest(features: DataFrame) -> PipelineModel:
         raise TooFewTrainingRows(
             f"{n} visits with consumption; at least {MIN_TRAINING_ROWS} are needed to train")
     data = features.withColumn("label", F.col("label").cast("double"))
-    return forest_pipeline().fit(data)
+    return forest_pipeline().fit(spread_rows(data))
 
 
 def fold_assignment(features: DataFrame, k: int) -> DataFrame:
@@ -201,7 +214,7 @@ def cross_validate(features: DataFrame) -> DataFrame:
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2")
     scores = []
     for fold in range(k):
-        model = forest_pipeline().fit(folded.filter(F.col("fold") != fold))
+        model = forest_pipeline().fit(spread_rows(folded.filter(F.col("fold") != fold)))
         scores.append(float(evaluator.evaluate(model.transform(folded.filter(F.col("fold") == fold)))))
     frame = spark.createDataFrame([(k, s) for s in scores], "folds int, r2 double")
     return frame.groupBy("folds").agg(F.avg("r2").alias("r2_mean"),

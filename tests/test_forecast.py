@@ -155,3 +155,12 @@ def test_backtest_learns_from_earlier_years_only(spark, folder):
         if len(planned):
             assert row.plan_error == pytest.approx((planned.parts - (planned.planned * factor).round()).abs().mean())
         assert row.model_error >= 0
+
+
+def test_training_rows_are_spread_over_tasks_in_a_fixed_order(spark, saved, monkeypatch):
+    features = spark.read.parquet(f"{saved.path}/training_rows").coalesce(1)
+    n = features.count()
+    monkeypatch.setattr(forecast, "ROWS_PER_TASK", -(-n // 4))
+    parts = forecast.spread_rows(features).rdd.map(lambda r: r.wpno_i).glom().collect()
+    assert len(parts) == 4 and all(0 < len(p) < n for p in parts) and all(p == sorted(p) for p in parts)
+    assert sorted(sum(parts, [])) == sorted(r.wpno_i for r in features.collect())
