@@ -14,8 +14,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangarflow.operators.forecast import (Z95, encode_labels, fill_values, forest_pipeline, training_features,
-                                           tree_spread)
+from hangarflow.operators.forecast import (Z95, encode_labels, fill_values, forest_pipeline, spread_rows,
+                                           training_features, tree_spread)
 
 #: Share of actual counts that a range must hold.
 COVERAGE = 0.95
@@ -25,7 +25,7 @@ def fit(visits: DataFrame) -> tuple[PipelineModel, tuple]:
     """A forest of master rows, and the codes and fill values that its features need."""
     prepared = encode_labels(visits), fill_values(visits)
     features = training_features(visits, *prepared)
-    return forest_pipeline().fit(features.withColumn("label", F.col("label").cast("double"))), prepared
+    return forest_pipeline().fit(spread_rows(features.withColumn("label", F.col("label").cast("double")))), prepared
 
 
 def _error() -> Column:
