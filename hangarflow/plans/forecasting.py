@@ -70,17 +70,12 @@ def load_forecaster(spark: SparkSession, model_path: str, version: str) -> Forec
                       path=vdir)
 
 
-def fit_forecaster(spark: SparkSession, tables_dir: str, model_path: str) -> Forecaster:
+def fit_forecaster(spark: SparkSession, tables: Tables, model_path: str) -> Forecaster:
     """Fit on every visit with consumption, cross-validate and save a version."""
-    tables = Tables(spark, tables_dir)
     version = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
     vdir = f"{model_path}/versions/{version}"
 
-    from hangarflow.operators.master import master_view
-
-    (master_view(tables.workpacks, tables.utilization, tables.kept, tables.planned)
-     .write.mode("errorifexists").parquet(f"{vdir}/master"))
-    master = spark.read.parquet(f"{vdir}/master")
+    master = tables.write_master(f"{vdir}/master")
     n = forecast.training_rows(master).count()
     if n < forecast.MIN_TRAINING_ROWS:
         raise forecast.TooFewTrainingRows(
@@ -108,14 +103,18 @@ def fit_forecaster(spark: SparkSession, tables_dir: str, model_path: str) -> For
 
 
 def fit_or_load(spark: SparkSession, tables_dir: str, model_path: str | None = None,
-                refit: bool = False) -> Forecaster:
-    """Load the newest saved version unless ``refit``; fit one if none exists."""
+                refit: bool = False, tables: Tables | None = None) -> Forecaster:
+    """Load the newest saved version unless ``refit``; fit one if none exists.
+
+    ``tables`` are those of ``tables_dir`` where the caller reads them too: the master view
+    is then built once for both.
+    """
     path = model_path or default_model_path(spark, tables_dir)
     if not refit:
         version = latest_version(spark, path)
         if version is not None:
             return load_forecaster(spark, path, version)
-    return fit_forecaster(spark, tables_dir, path)
+    return fit_forecaster(spark, tables or Tables(spark, tables_dir), path)
 
 
 def train_material_model(spark: SparkSession, tables_dir: str, model_path: str | None = None,
@@ -225,8 +224,8 @@ def similar_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_with_interval(spark: SparkSession, tables_dir: str,
                           model_path: str | None = None) -> DataFrame:
     """Forest prediction, interval and confidence per request."""
-    f = fit_or_load(spark, tables_dir, model_path)
     t = Tables(spark, tables_dir)
+    f = fit_or_load(spark, tables_dir, model_path, tables=t)
     return forecast.predict_with_interval(f.model, forecast.request_features(t.requests, f.dictionaries))
 
 
@@ -244,8 +243,8 @@ def _chosen(f: Forecaster, requests: DataFrame) -> DataFrame:
 
 
 def _forecasts(spark: SparkSession, tables_dir: str, model_path: str | None):
-    f = fit_or_load(spark, tables_dir, model_path)
     t = Tables(spark, tables_dir)
+    f = fit_or_load(spark, tables_dir, model_path, tables=t)
     return t, f, _chosen(f, t.requests)
 
 
@@ -274,8 +273,9 @@ def explain_forecasts(spark: SparkSession, tables_dir: str, model_path: str | No
 
 def forecast_next_visits(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Forecast of every aircraft's next C-check from its state at the latest one."""
-    f = fit_or_load(spark, tables_dir, model_path)
-    master = Tables(spark, tables_dir).master_saved
+    t = Tables(spark, tables_dir)
+    f = fit_or_load(spark, tables_dir, model_path, tables=t)
+    master = t.master_saved
     requests = forecast.next_visit_requests(latest_aircraft_state(master))
     chosen = _chosen(f, requests)
     budget = forecast.forecast_budget(chosen, master).select("request_id", "budget")

@@ -147,6 +147,12 @@ class Tables:
         """The master view, checkpointed for jobs that read it more than once."""
         return saved(self.master)
 
+    def write_master(self, path: str) -> DataFrame:
+        """Write the master view to ``path``, from where these tables read it from then on."""
+        self.master.write.mode("errorifexists").parquet(path)
+        self.master = self.master_saved = self.spark.read.parquet(path)
+        return self.master
+
     @cached_property
     def recon(self) -> DataFrame:
         from hangarflow.operators.reconcile import reconcile_parts

@@ -164,3 +164,10 @@ def test_training_rows_are_spread_over_tasks_in_a_fixed_order(spark, saved, monk
     parts = forecast.spread_rows(features).rdd.map(lambda r: r.wpno_i).glom().collect()
     assert len(parts) == 4 and all(0 < len(p) < n for p in parts) and all(p == sorted(p) for p in parts)
     assert sorted(sum(parts, [])) == sorted(r.wpno_i for r in features.collect())
+
+
+def test_written_master_view_is_not_built_again(spark, folder, tmp_path):
+    t, path = Tables(spark, folder), str(tmp_path / "master")
+    written = t.write_master(path)
+    assert written.count() == t.workpacks.count()
+    assert all(f.startswith(f"file://{path}/") for view in (t.master, t.master_saved) for f in view.inputFiles())
