@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -174,12 +174,28 @@ def forest_pipeline() -> Pipeline:
 
 
 def spread_rows(features: DataFrame) -> DataFrame:
-    """The training rows over as many tasks as their number needs.
+    """The training rows over as many tasks as their number needs, alike rows in one task.
 
-    Their order is fixed by the visit key, since the trees' samples are drawn in that order.
+    Growing a forest adds up statistics of every node in every task that has rows of it.  The
+    leaves of one shallow tree bring rows together that most trees keep together, so that few
+    tasks meet in a node.  Rows of a leaf too large for one task are dealt out by their key.
+    Places and order are fixed, since the trees' samples are drawn in that order.
     """
-    tasks = -(-features.count() // ROWS_PER_TASK)
-    return features.repartition(tasks, "wpno_i").sortWithinPartitions("wpno_i") if tasks > 1 else features
+    n = features.count()
+    tasks = -(-n // ROWS_PER_TASK)
+    if tasks <= 1:
+        return features
+    rows = features.repartition(tasks, "wpno_i").sortWithinPartitions("wpno_i")
+    tree = DecisionTreeRegressor(featuresCol="_v", labelCol="label", predictionCol="_leaf", maxDepth=8, seed=FOREST["seed"])
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="_v", handleInvalid="keep")
+    placed = Pipeline(stages=[assembler, tree]).fit(rows).transform(rows)
+    # one row per leaf, 256 at most
+    before = F.sum("_size").over(Window.orderBy("_leaf").rowsBetween(Window.unboundedPreceding, -1))
+    leaves = placed.groupBy("_leaf").agg(F.count(F.lit(1)).alias("_size")).withColumn("_before", F.coalesce(before, F.lit(0)))
+    within = F.pmod(F.xxhash64("wpno_i"), F.lit(1 << 20)) / F.lit(1 << 20)
+    task = F.floor((F.col("_before") + within * F.col("_size")) * tasks / n).cast("int")
+    return (placed.join(F.broadcast(leaves), "_leaf").repartitionById(tasks, task)
+            .sortWithinPartitions("wpno_i").select(*features.columns))
 
 
 def fit_forest(features: DataFrame) -> PipelineModel:

@@ -166,6 +166,15 @@ def test_training_rows_are_spread_over_tasks_in_a_fixed_order(spark, saved, monk
     assert sorted(sum(parts, [])) == sorted(r.wpno_i for r in features.collect())
 
 
+def test_alike_training_rows_share_a_task(spark, monkeypatch):
+    group = F.col("wpno_i") % 4
+    features = (spark.range(400).withColumnRenamed("id", "wpno_i").withColumn("label", (group * 100).cast("double"))
+                .withColumns({c: F.lit(1.0) for c in forecast.FEATURES}).withColumn("planned_parts_count", group))
+    monkeypatch.setattr(forecast, "ROWS_PER_TASK", 100)
+    labels = forecast.spread_rows(features).rdd.map(lambda r: r.label).glom().collect()
+    assert sorted(map(set, labels), key=min) == [{0.0}, {100.0}, {200.0}, {300.0}] and sum(map(len, labels)) == 400
+
+
 def test_written_master_view_is_not_built_again(spark, folder, tmp_path):
     t, path = Tables(spark, folder), str(tmp_path / "master")
     written = t.write_master(path)
