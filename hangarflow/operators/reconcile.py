@@ -2,7 +2,7 @@
 
 Both sides are aggregated to (visit, part) before the full outer join, so the
 join runs at part granularity and reuses the aggregation's partitioning on
-(wpno_i, partno).  The eligible checks are applied as semi joins before the
+(wpno_i, partno).  Its tasks grow in number with the lines, not in size.  The eligible checks are applied as semi joins before the
 aggregation, so lines of other visits never reach the shuffle.
 """
 
@@ -19,6 +19,9 @@ BOTH = "Both (Planned & Consumed)"
 PLANNED_ONLY = "Planned Only (Not Used)"
 USED_ONLY = "Used (Not Planned)"
 
+#: Lines that one task sorts to add up the parts of its visits.
+LINES_PER_TASK = 250_000
+
 PART_COLUMNS = ["wpno_i", "partno", "description", "tool", "mat_class", "ata_chapter",
                 "planned_qty", "planned_cost", "consumed_qty", "consumed_cost",
                 "qty_variance", "cost_variance", "category"]
@@ -42,8 +45,10 @@ def eligible_checks(workpacks: DataFrame, planned: DataFrame, kept: DataFrame) -
 def reconcile_parts(workpacks: DataFrame, planned: DataFrame, kept: DataFrame) -> DataFrame:
     """Per eligible check and part: planned against issued, classified."""
     eligible = eligible_checks(workpacks, planned, kept)
+    tasks = (planned.count() + kept.count()) // LINES_PER_TASK + 1
     plan = (planned.filter(F.col("partno").isNotNull())
             .join(eligible, "wpno_i", "left_semi")
+            .repartition(tasks, "wpno_i", "partno")
             .groupBy("wpno_i", "partno")
             .agg(F.sum("qty").alias("pq"), F.sum("average_price").alias("pc"),
                  _first_non_null("description", "plan_line_id"),
@@ -51,6 +56,7 @@ def reconcile_parts(workpacks: DataFrame, planned: DataFrame, kept: DataFrame) -
                  _first_non_null("mat_class", "plan_line_id")))
     used = (kept.filter((F.col("qty") < 0) & F.col("partno").isNotNull())
             .join(eligible, "wpno_i", "left_semi")
+            .repartition(tasks, "wpno_i", "partno")
             .groupBy("wpno_i", "partno")
             .agg(F.sum(F.abs("qty")).alias("uq"), F.sum("average_price").alias("uc"),
                  _first_non_null("ata_chapter", "movement_id")))
