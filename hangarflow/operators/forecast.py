@@ -12,7 +12,9 @@ or the historical mean, is used instead.
 from __future__ import annotations
 
 from itertools import combinations
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -50,6 +52,8 @@ MIN_TRAINING_ROWS = 10
 #: Training rows that one task handles.  They take few bytes but much time, as each row
 #: enters every tree, so file sizes would leave them all to one task.
 ROWS_PER_TASK = 20_000
+#: Folds trained side by side: one forest alone leaves cores idle between its levels.
+FOLDS_AT_ONCE = 3
 Z95 = 1.96
 CONFIDENT_ABOVE = 30.0
 
@@ -228,10 +232,13 @@ def cross_validate(features: DataFrame) -> DataFrame:
     folded = (fold_assignment(features, k).withColumn("label", F.col("label").cast("double"))
               .checkpoint())
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2")
-    scores = []
-    for fold in range(k):
+
+    def score(fold: int) -> float:
         model = forest_pipeline().fit(spread_rows(folded.filter(F.col("fold") != fold)))
-        scores.append(float(evaluator.evaluate(model.transform(folded.filter(F.col("fold") == fold)))))
+        return float(evaluator.evaluate(model.transform(folded.filter(F.col("fold") == fold))))
+
+    with ThreadPool(FOLDS_AT_ONCE) as pool:
+        scores = pool.map(inheritable_thread_target(spark)(score), range(k))
     frame = spark.createDataFrame([(k, s) for s in scores], "folds int, r2 double")
     return frame.groupBy("folds").agg(F.avg("r2").alias("r2_mean"),
                                       F.stddev_pop("r2").alias("r2_std"))
