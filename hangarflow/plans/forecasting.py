@@ -13,7 +13,9 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +90,10 @@ def fit_forecaster(spark: SparkSession, tables: Tables, model_path: str) -> Fore
     forecast.training_features(master, dictionaries, fills).write.parquet(f"{vdir}/training_rows")
     features = spark.read.parquet(f"{vdir}/training_rows")
 
-    model = forecast.fit_forest(features)
-    model.write().save(f"{vdir}/model")
-    cv = forecast.cross_validate(features)
+    with ThreadPool(1) as pool:  # the saved forest is trained beside those that judge it
+        judged = pool.apply_async(inheritable_thread_target(spark)(forecast.cross_validate), (features,))
+        forecast.fit_forest(features).write().save(f"{vdir}/model")
+        cv = judged.get()
     label = forecast.training_stats(features)
     factor = forecast.accuracy_factor(master)
     f, c = scalar_row(factor), scalar_row(cv)
